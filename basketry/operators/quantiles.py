@@ -42,12 +42,13 @@ def exact_quantiles(long_df: DataFrame, key: str, value: str, qs: Sequence[float
         key, "q", "__h", F.floor("__h").cast("bigint").alias("__lo"), F.ceil("__h").cast("bigint").alias("__hi")
     )
     def pick(rank_col: str, out: str) -> DataFrame:
-        t = targets.select(key, "q", F.col(rank_col).alias("__r"))
-        hit = ranged.join(
+        t = targets.select(F.col(key).alias("__tk"), F.col("q").alias("__tq"), F.col(rank_col).alias("__r"))
+        r = ranged.select(F.col(key).alias("__rk"), F.col(value).alias("__v"), "__start", "__end")
+        hit = r.join(
             F.broadcast(t),
-            (ranged[key] == t[key]) & (t["__r"] >= ranged["__start"]) & (t["__r"] < ranged["__end"]),
+            (F.col("__rk") == F.col("__tk")) & (F.col("__r") >= F.col("__start")) & (F.col("__r") < F.col("__end")),
         )
-        return hit.select(t[key].alias(key), t["q"].alias("q"), ranged[value].cast("double").alias(out))
+        return hit.select(F.col("__tk").alias(key), F.col("__tq").alias("q"), F.col("__v").cast("double").alias(out))
 
     lo = pick("__lo", "__vlo")
     hi = pick("__hi", "__vhi")

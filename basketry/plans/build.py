@@ -7,6 +7,8 @@ the previous version readable, and a rerun on the same feeds yields the same tab
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -185,3 +187,124 @@ def run_single_day_revenue(spark: SparkSession, feed_dir: str) -> DataFrame:
     store = store_for(spark, feed_dir)
     ensure_layout(store, feed_dir)
     return single_day_revenue(store)
+
+
+# ---------------------------------------------------------------------------
+# Single silver tables
+
+_log = logging.getLogger("basketry")
+
+
+def silver_table_job(store: LayerStore, wh: Warehouse, feed: str, processed_at: str) -> DataFrame:
+    """Clean one bronze feed, publish its silver table and return the table as written.
+
+    Rows read and written are observed during the write; the number of rows a cleaning
+    rule removed is logged.
+    """
+    table = silver.SILVER_TABLES[feed]
+    obs = Observation(f"silver_only_in_{table}")
+    bronze = wh.bronze(feed).observe(obs, F.count(F.lit(1)).alias("rows"))
+    kwargs = {"anchor": wh.anchor} if feed in ("transaction_data", "campaign_desc", "coupon_redempt") else {}
+    version, counts = store.write_version("silver", {table: silver.CLEANERS[feed](bronze, processed_at, **kwargs)})
+    dropped = int(obs.get["rows"]) - counts[table]
+    _log.info("silver %s: %d rows written, %d dropped", table, counts[table], dropped)
+    return store.read("silver", table, version)
+
+
+def _silver_job(feed: str):
+    def run(spark: SparkSession, feed_dir: str) -> DataFrame:
+        stamp = run_date()
+        return silver_table_job(store_for(spark, feed_dir), Warehouse.from_feeds(spark, feed_dir, loaded_at=stamp), feed, stamp)
+    return run
+
+
+def run_silver_transactions(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Clean the basket-line feed into the silver transactions table."""
+    return _silver_job("transaction_data")(spark, feed_dir)
+
+
+def run_silver_products(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Clean the catalogue into the silver products table."""
+    return _silver_job("product")(spark, feed_dir)
+
+
+def run_silver_households(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Clean the demographics into the silver households table."""
+    return _silver_job("hh_demographic")(spark, feed_dir)
+
+
+def run_silver_campaign_desc(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Clean the campaign descriptions into the silver campaign_desc table."""
+    return _silver_job("campaign_desc")(spark, feed_dir)
+
+
+def run_silver_campaign_table(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Clean the enrolments into the silver campaign_table table."""
+    return _silver_job("campaign_table")(spark, feed_dir)
+
+
+def run_silver_coupon(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Clean the coupon list into the silver coupon table, dropping identical rows."""
+    return _silver_job("coupon")(spark, feed_dir)
+
+
+def run_silver_coupon_redempt(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Clean the redemptions into the silver coupon_redempt table."""
+    return _silver_job("coupon_redempt")(spark, feed_dir)
+
+
+# ---------------------------------------------------------------------------
+# Single gold tables, derived from the feeds
+
+def _gold_table(spark: SparkSession, feed_dir: str, table: str) -> DataFrame:
+    return Warehouse.from_feeds(spark, feed_dir).gold_table(table)
+
+
+def run_dim_date(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Calendar dimension of dates seen in sales or redemptions."""
+    return _gold_table(spark, feed_dir, "dim_date")
+
+
+def run_dim_product(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Product dimension of the cleaned catalogue."""
+    return _gold_table(spark, feed_dir, "dim_product")
+
+
+def run_dim_household(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Household dimension of active households."""
+    return _gold_table(spark, feed_dir, "dim_household")
+
+
+def run_dim_store(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Store dimension of stores with kept sales."""
+    return _gold_table(spark, feed_dir, "dim_store")
+
+
+def run_dim_campaign(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Campaign dimension."""
+    return _gold_table(spark, feed_dir, "dim_campaign")
+
+
+def run_dim_coupon(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Coupon dimension of issued or redeemed coupons."""
+    return _gold_table(spark, feed_dir, "dim_coupon")
+
+
+def run_fact_sales(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Sales fact with surrogate sale ids."""
+    return _gold_table(spark, feed_dir, "fact_sales")
+
+
+def run_fact_coupon_redemption(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Redemption fact with surrogate ids."""
+    return _gold_table(spark, feed_dir, "fact_coupon_redemption")
+
+
+def run_bridge_campaign_household(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Enrolment bridge with surrogate ids."""
+    return _gold_table(spark, feed_dir, "bridge_campaign_household")
+
+
+def run_bridge_coupon_product(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Coupon-product bridge with surrogate ids."""
+    return _gold_table(spark, feed_dir, "bridge_coupon_product")

@@ -58,12 +58,17 @@ class Warehouse:
 
     @classmethod
     def from_store(cls, spark: SparkSession, store, **kwargs) -> Warehouse:
-        """Layers read from tables published by the build jobs in a ``LayerStore``."""
+        """Layers read from tables published by the build jobs in a ``LayerStore``.
+
+        The gold version is fixed when the warehouse is opened, so every gold table it
+        reads comes from the same build even if a new one is published meanwhile.
+        """
+        gold_version = store.current_version("gold")
         return cls(
             spark,
             lambda name: store.read("bronze", name),
             silver_reader=lambda name: store.read("silver", name),
-            gold_reader=lambda name: store.read_gold(name),
+            gold_reader=lambda name: store.read("gold", name, gold_version),
             **kwargs,
         )
 

@@ -1,10 +1,10 @@
 """Layered table storage with all-or-nothing publishing.
 
 Each layer (bronze, silver, gold, ...) is a folder of Parquet tables. A build writes
-all tables of a layer into a fresh version folder, runs its validation on what was
-written, and only then appends one row to the layer's ``_published`` log. Readers use
-the latest published version, so they never see a half-written or failed build, and a
-failed build leaves the previous version untouched. Publishing is a single small
+its tables into a fresh version folder, runs its validation on what was written, and
+only then appends the version's entries to the layer's ``_published`` log in one file.
+Readers use, per table, the latest published version holding it, so they never see a
+half-written or failed build, and a failed build leaves the previous version untouched. Publishing is a single small
 append committed by Spark's output committer.
 """
 
@@ -23,6 +23,8 @@ from basketry.session import path_join
 class LayerStore:
     """Versioned Parquet tables under one root folder."""
 
+    LOG_SCHEMA = "version string, table_name string, published_at string"
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -36,17 +38,19 @@ class LayerStore:
     def version_dir(self, layer: str, version: str) -> str:
         return path_join(self.layer_dir(layer), f"version={version}")
 
-    def current_version(self, layer: str) -> str | None:
-        """The latest published version of a layer, or None if nothing is published."""
+    def current_version(self, layer: str, table: str | None = None) -> str | None:
+        """The latest published version of a layer (holding ``table`` if given), or None."""
         try:
-            log = self.spark.read.schema("version string, published_at string").json(self._log_dir(layer))
+            log = self.spark.read.schema(self.LOG_SCHEMA).json(self._log_dir(layer))
         except Exception:
             return None
+        if table is not None:
+            log = log.where(F.col("table_name") == table)
         row = log.agg(F.max("version").alias("v")).first()
         return row["v"] if row else None
 
     def table_path(self, layer: str, table: str, version: str | None = None) -> str:
-        version = version or self.current_version(layer)
+        version = version or self.current_version(layer, table)
         if version is None:
             raise FileNotFoundError(f"layer {layer} has no published version under {self.root}")
         return path_join(self.version_dir(layer, version), table)
@@ -58,8 +62,8 @@ class LayerStore:
     def read_gold(self, table: str) -> DataFrame:
         return self.read("gold", table)
 
-    def has(self, layer: str) -> bool:
-        return self.current_version(layer) is not None
+    def has(self, layer: str, table: str | None = None) -> bool:
+        return self.current_version(layer, table) is not None
 
     @staticmethod
     def new_version() -> str:
@@ -92,11 +96,11 @@ class LayerStore:
             counts[name] = int(obs.get["rows"])
         if validate is not None:
             validate(version, counts)
-        self.publish(layer, version)
+        self.publish(layer, version, list(tables))
         return version, counts
 
-    def publish(self, layer: str, version: str) -> None:
-        """Make ``version`` the current one with a single committed append."""
+    def publish(self, layer: str, version: str, tables: list[str]) -> None:
+        """Make ``version`` current for ``tables`` with one committed append of one file."""
         stamp = datetime.now(timezone.utc).isoformat()
-        entry = self.spark.createDataFrame([(version, stamp)], "version string, published_at string")
+        entry = self.spark.createDataFrame([(version, t, stamp) for t in tables], self.LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").json(self._log_dir(layer))
