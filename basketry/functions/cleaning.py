@@ -20,9 +20,6 @@ DAY_ONE = "2012-01-01"
 # (tab, line feeds, separators, no-break and ideographic spaces, ...).
 UNICODE_WHITESPACE = "".join(chr(c) for c in range(sys.maxunicode + 1) if chr(c).isspace())
 
-# Plain integer text: optional sign, digits, optional surrounding white space.
-INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
-
 # Value written into blank product descriptors.
 UNKNOWN = "UNKNOWN"
 
@@ -37,14 +34,17 @@ def _fail(message: Column | str) -> Column:
 
 
 def strict_long(col: str | Column, name: str | None = None) -> Column:
-    """Parse text as a 64-bit integer; blank, decimal, overflowing or null text fails."""
+    """Parse text as a 64-bit integer; blank, decimal, overflowing or null text fails.
+
+    ``try_cast`` accepts only optional sign and digits (surrounding spaces allowed), so
+    one parse per value decides both the value and the failure.
+    """
     c = F.col(col) if isinstance(col, str) else col
     label = name or (col if isinstance(col, str) else "value")
-    parsed = c.try_cast("bigint")
-    ok = c.rlike(INTEGER_TEXT) & parsed.isNotNull()
-    return F.when(ok, parsed).otherwise(
-        _fail(F.concat(F.lit(f"cannot parse {label} as bigint: "), F.coalesce(c, F.lit("NULL"))))
-    ).cast("bigint")
+    return F.coalesce(
+        c.try_cast("bigint"),
+        _fail(F.concat(F.lit(f"cannot parse {label} as bigint: "), F.coalesce(c, F.lit("NULL")))).cast("bigint"),
+    )
 
 
 def strict_double(col: str | Column, name: str | None = None) -> Column:
@@ -52,17 +52,19 @@ def strict_double(col: str | Column, name: str | None = None) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     label = name or (col if isinstance(col, str) else "value")
     parsed = c.try_cast("double")
-    ok = parsed.isNotNull() & ~F.isnan(parsed) & (F.abs(parsed) < F.lit(float("inf")))
-    return F.when(ok, parsed).otherwise(
-        _fail(F.concat(F.lit(f"cannot parse {label} as a finite double: "), F.coalesce(c, F.lit("NULL"))))
-    ).cast("double")
+    # NaN, infinities and failed parses all fail the comparison.
+    finite = F.when(F.abs(parsed) < F.lit(float("inf")), parsed)
+    return F.coalesce(
+        finite,
+        _fail(F.concat(F.lit(f"cannot parse {label} as a finite double: "), F.coalesce(c, F.lit("NULL")))).cast("double"),
+    )
 
 
 def round_cents(col: str | Column) -> Column:
     """Round a double to cents: times 100, half to even, divided by 100; -0.0 becomes 0.0."""
     c = F.col(col) if isinstance(col, str) else col
-    r = F.rint(c * 100.0) / 100.0
-    return F.when(r == 0.0, F.lit(0.0)).otherwise(r)
+    # Adding +0.0 turns -0.0 into 0.0 and leaves every other value unchanged.
+    return F.rint(c * 100.0) / 100.0 + F.lit(0.0)
 
 
 def negate_positive(col: str | Column) -> Column:

@@ -11,9 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-INT_MIN, INT_MAX = -(2**31), 2**31 - 1
-
-
 def parse_ddl(ddl: str) -> list[tuple[str, str]]:
     """Split 'a bigint, b decimal(12,2)' into [(name, type)] pairs."""
     out, depth, current = [], 0, ""
@@ -36,17 +33,15 @@ def parse_ddl(ddl: str) -> list[tuple[str, str]]:
 
 
 def strict_cast(col: Column, dtype: str, label: str) -> Column:
-    """Cast ``col`` to ``dtype``; values that do not fit raise an error naming ``label``."""
-    if dtype == "int":
-        fits = col.between(INT_MIN, INT_MAX)
-    elif dtype.startswith("decimal("):
-        precision, scale = (int(x) for x in dtype[len("decimal("):-1].split(","))
-        limit = 10 ** (precision - scale)
-        fits = F.abs(F.round(col.cast("double"), scale)) < F.lit(float(limit))
-    else:
+    """Cast ``col`` to ``dtype``; a non-null value that does not fit raises an error naming ``label``."""
+    if dtype != "int" and not dtype.startswith("decimal("):
         return col.cast(dtype)
-    return F.when(col.isNull() | fits, col.cast(dtype)).otherwise(
-        F.raise_error(F.concat(F.lit(f"value of {label} does not fit {dtype}: "), col.cast("string")))
+    return F.coalesce(
+        col.try_cast(dtype),
+        F.when(
+            col.isNotNull(),
+            F.raise_error(F.concat(F.lit(f"value of {label} does not fit {dtype}: "), col.cast("string"))),
+        ).cast(dtype),
     )
 
 

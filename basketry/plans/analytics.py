@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketry.plans.build import published_warehouse
 from basketry.plans.warehouse import Warehouse
 
 REVENUE = "decimal(22,2)"
@@ -49,7 +50,7 @@ def revenue_by_department_month(wh: Warehouse, limit: int | None = 30) -> DataFr
 
 def run_revenue_by_department_month(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The thirty largest department-month revenues of the feeds in ``feed_dir``."""
-    return revenue_by_department_month(Warehouse.from_feeds(spark, feed_dir))
+    return revenue_by_department_month(published_warehouse(spark, feed_dir))
 
 
 # ---------------------------------------------------------------------------
@@ -80,7 +81,7 @@ def top_commodities(wh: Warehouse, per_department: int = 5, limit: int | None =
 
 def run_top_commodities(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The first thirty rows of the top-five commodities per department."""
-    return top_commodities(Warehouse.from_feeds(spark, feed_dir))
+    return top_commodities(published_warehouse(spark, feed_dir))
 
 
 # ---------------------------------------------------------------------------
@@ -109,7 +110,7 @@ def revenue_month_over_month(wh: Warehouse) -> DataFrame:
 
 def run_revenue_month_over_month(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Monthly revenue trend with month-over-month change."""
-    return revenue_month_over_month(Warehouse.from_feeds(spark, feed_dir))
+    return revenue_month_over_month(published_warehouse(spark, feed_dir))
 
 
 # ---------------------------------------------------------------------------
@@ -125,19 +126,19 @@ def _nth_smallest(df: DataFrame, col: str, n: int) -> Column:
 
 
 def top_sales_lines(wh: Warehouse, limit: int = 30) -> DataFrame:
-    """The largest sales lines described through the date, product, store and household dimensions.
+    """The largest sales lines described through the product and household dimensions.
 
     Only lines at or above the ``limit``-th largest value are joined to the dimensions,
-    so the joins touch a handful of rows instead of the whole fact. Ties are broken by
+    so the joins touch a handful of rows instead of the whole fact. Date and store are
+    the line's own keys. Ties are broken by
     the remaining output columns, ascending, nulls last.
     """
     lines = wh.sales.select("date_key", "product_id", "store_id", "household_key", "quantity", "sales_value")
     candidates = lines.where(F.col("sales_value") >= _nth_largest(lines, "sales_value", limit))
-    joined = (
-        candidates.join(wh.dim_date.select("date_key"), "date_key")
-        .join(wh.dim_product.select("product_id", "department", "commodity_desc"), "product_id")
-        .join(wh.dim_store, "store_id")
-        .join(wh.dim_household.select("household_key", "income_desc"), "household_key")
+    # Every line's date, store and household are in their dimensions by construction (and
+    # by validation once published); only the product join can drop a line.
+    joined = candidates.join(wh.dim_product.select("product_id", "department", "commodity_desc"), "product_id").join(
+        wh.household_attributes("income_desc"), "household_key", "left"
     )
     cols = ["date_key", "department", "commodity_desc", "store_id", "income_desc", "quantity"]
     ordered = joined.orderBy(F.desc_nulls_first("sales_value"), *[F.asc_nulls_last(c) for c in cols]).limit(limit)
@@ -146,7 +147,7 @@ def top_sales_lines(wh: Warehouse, limit: int = 30) -> DataFrame:
 
 def run_top_sales_lines(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The thirty largest sales lines with their dimension attributes."""
-    return top_sales_lines(Warehouse.from_feeds(spark, feed_dir))
+    return top_sales_lines(published_warehouse(spark, feed_dir))
 
 
 def redemption_detail(wh: Warehouse, limit: int = 30) -> DataFrame:
@@ -157,11 +158,9 @@ def redemption_detail(wh: Warehouse, limit: int = 30) -> DataFrame:
     """
     red = wh.redemptions.select("household_key", "coupon_upc", "campaign", "date_key")
     candidates = red.where(F.col("date_key") <= _nth_smallest(red, "date_key", limit))
-    joined = (
-        candidates.join(wh.dim_date.select("date_key"), "date_key")
-        .join(wh.dim_campaign, "campaign")
-        .join(wh.dim_coupon, "coupon_upc")
-        .join(wh.dim_household.select("household_key", "age_desc", "income_desc", "household_size_desc"), "household_key")
+    # Dates, coupons and households of redemptions are in their dimensions by construction.
+    joined = candidates.join(wh.dim_campaign, "campaign").join(
+        wh.household_attributes("age_desc", "income_desc", "household_size_desc"), "household_key", "left"
     )
     out = joined.select(
         "household_key",
@@ -180,7 +179,7 @@ def redemption_detail(wh: Warehouse, limit: int = 30) -> DataFrame:
 
 def run_redemption_detail(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The thirty earliest redemptions with campaign and household details."""
-    return redemption_detail(Warehouse.from_feeds(spark, feed_dir))
+    return redemption_detail(published_warehouse(spark, feed_dir))
 
 
 # ---------------------------------------------------------------------------

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.cleaning import UNKNOWN
 from basketry.operators.itemsets import basket_sets, frequent_itemsets
+from basketry.plans.build import published_warehouse
 from basketry.plans.warehouse import Warehouse
 
 
@@ -68,9 +69,9 @@ def commodity_pair_affinity(wh: Warehouse, min_support: float = 0.005) -> DataFr
 
 def run_frequent_commodity_sets(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Commodity sets in at least one percent of baskets."""
-    return frequent_commodity_sets(Warehouse.from_feeds(spark, feed_dir))
+    return frequent_commodity_sets(published_warehouse(spark, feed_dir))
 
 
 def run_commodity_pair_affinity(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Commodity pairs in at least half a percent of baskets, with confidence and lift."""
-    return commodity_pair_affinity(Warehouse.from_feeds(spark, feed_dir))
+    return commodity_pair_affinity(published_warehouse(spark, feed_dir))

@@ -117,6 +117,17 @@ def ensure_gold(store: LayerStore, feed_dir: str) -> None:
     gold_build(store)
 
 
+def published_warehouse(spark: SparkSession, feed_dir: str) -> Warehouse:
+    """The published model of the feeds, built first if it does not exist yet.
+
+    Reports read typed, validated Parquet instead of parsing the raw text again; the
+    gold version is fixed for the life of the returned warehouse.
+    """
+    store = store_for(spark, feed_dir)
+    ensure_gold(store, feed_dir)
+    return Warehouse.from_store(spark, store)
+
+
 def run_gold_build(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Refresh bronze and silver from the feeds, then rebuild and publish gold."""
     store = store_for(spark, feed_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.plans.analytics import REVENUE
+from basketry.plans.build import published_warehouse
 from basketry.plans.warehouse import Warehouse
 
 
@@ -67,14 +68,14 @@ def coupon_product_sales_in_campaign(wh: Warehouse) -> DataFrame:
 
 def run_redemptions_outside_window(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Redemptions dated outside their campaign's run, per campaign."""
-    return redemptions_outside_window(Warehouse.from_feeds(spark, feed_dir))
+    return redemptions_outside_window(published_warehouse(spark, feed_dir))
 
 
 def run_redemptions_without_enrolment(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Redemptions by households not enrolled in the campaign, per campaign."""
-    return redemptions_without_enrolment(Warehouse.from_feeds(spark, feed_dir))
+    return redemptions_without_enrolment(published_warehouse(spark, feed_dir))
 
 
 def run_coupon_product_sales_in_campaign(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Coupon-product sales to enrolled households during each campaign."""
-    return coupon_product_sales_in_campaign(Warehouse.from_feeds(spark, feed_dir))
+    return coupon_product_sales_in_campaign(published_warehouse(spark, feed_dir))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.plans.build import published_warehouse
 from basketry.plans.warehouse import Warehouse
 
 # Quantiles of basket value reported by default.
@@ -60,14 +61,14 @@ def approx_top_products(wh: Warehouse, share: float = 0.01) -> DataFrame:
 
 def run_approx_households_by_store_month(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Estimated shopping households per store and month."""
-    return approx_households_by_store_month(Warehouse.from_feeds(spark, feed_dir))
+    return approx_households_by_store_month(published_warehouse(spark, feed_dir))
 
 
 def run_approx_basket_value_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Estimated quantiles of basket value."""
-    return approx_basket_value_quantiles(Warehouse.from_feeds(spark, feed_dir))
+    return approx_basket_value_quantiles(published_warehouse(spark, feed_dir))
 
 
 def run_approx_top_products(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Products making up at least one percent of sales lines."""
-    return approx_top_products(Warehouse.from_feeds(spark, feed_dir))
+    return approx_top_products(published_warehouse(spark, feed_dir))

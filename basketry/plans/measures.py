@@ -16,7 +16,7 @@ from basketry.functions.bands import income_band
 from basketry.operators.keys import ordered_positions
 from basketry.operators.ordering import rank_by
 from basketry.plans.analytics import REVENUE, revenue_sum
-from basketry.plans.build import ensure_gold, store_for
+from basketry.plans.build import ensure_gold, published_warehouse, store_for
 from basketry.plans.warehouse import Warehouse
 
 
@@ -132,7 +132,7 @@ def campaign_type_effectiveness(wh: Warehouse) -> DataFrame:
 
 def response_by_income_band(wh: Warehouse, mapping: Mapping[str, str] | None = None) -> DataFrame:
     """Redemption rate of enrolled households per income band; unbanded households excluded."""
-    bands = wh.dim_household.select("household_key", income_band(F.col("income_desc"), mapping).alias("income_band")).where(
+    bands = wh.household_attributes("income_desc").select("household_key", income_band(F.col("income_desc"), mapping).alias("income_band")).where(
         F.col("income_band").isNotNull()
     )
     rates = _rate_columns(_responding(wh).join(bands, "household_key"), ["income_band"])
@@ -142,7 +142,7 @@ def response_by_income_band(wh: Warehouse, mapping: Mapping[str, str] | None = N
 def revenue_by_income_band(wh: Warehouse, mapping: Mapping[str, str] | None = None) -> DataFrame:
     """Revenue and shopping households per income band, among households with a band."""
     per_household = wh.sales.groupBy("household_key").agg(F.sum("sales_value").alias("revenue"))
-    bands = wh.dim_household.select("household_key", income_band(F.col("income_desc"), mapping).alias("income_band")).where(
+    bands = wh.household_attributes("income_desc").select("household_key", income_band(F.col("income_desc"), mapping).alias("income_band")).where(
         F.col("income_band").isNotNull()
     )
     joined = per_household.join(bands, "household_key")
@@ -205,7 +205,7 @@ def household_summary(wh: Warehouse) -> DataFrame:
 def household_value_ranking(wh: Warehouse) -> DataFrame:
     """Every shopping household ranked by revenue (1 + households with strictly higher revenue)."""
     summary = household_summary(wh)
-    income = wh.dim_household.select("household_key", "income_desc")
+    income = wh.household_attributes("income_desc")
     with_income = summary.join(income, "household_key", "left").withColumn(
         "income_desc", F.coalesce(F.col("income_desc"), F.lit("Unknown"))
     )
@@ -245,7 +245,7 @@ def household_rfm_scores(wh: Warehouse) -> DataFrame:
 # Entry points over a feed folder
 
 def _wh(spark: SparkSession, feed_dir: str) -> Warehouse:
-    return Warehouse.from_feeds(spark, feed_dir)
+    return published_warehouse(spark, feed_dir)
 
 
 def run_revenue_kpis(spark: SparkSession, feed_dir: str) -> DataFrame:

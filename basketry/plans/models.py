@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketry.plans.build import published_warehouse
 from basketry.plans.warehouse import Warehouse
 
 # Demographic descriptors used as categorical features.
@@ -87,7 +88,7 @@ def household_segments(wh: Warehouse, k: int = 4, seed: int = 7, max_iter: int =
 
 def run_household_segments(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Behavioural segments of the shopping households."""
-    return household_segments(Warehouse.from_feeds(spark, feed_dir))
+    return household_segments(published_warehouse(spark, feed_dir))
 
 
 # ---------------------------------------------------------------------------
@@ -181,4 +182,4 @@ def coupon_response_model(wh: Warehouse, held_out: int = 10) -> DataFrame:
 
 def run_coupon_response_model(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Redemption scores for enrolments of the ten latest campaigns."""
-    return coupon_response_model(Warehouse.from_feeds(spark, feed_dir))
+    return coupon_response_model(published_warehouse(spark, feed_dir))

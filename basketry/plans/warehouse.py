@@ -197,6 +197,20 @@ class Warehouse:
     def bridge_coupon_product(self) -> DataFrame:
         return self._gold("bridge_coupon_product", lambda: gold.bridge_coupon_product(self.coupon, self.dim_product))
 
+    def household_attributes(self, *columns: str) -> DataFrame:
+        """Descriptors of ``dim_household`` for joining from households known to be active.
+
+        Any household named by a sale, enrolment or redemption is in ``dim_household``
+        with its demographics or 'Unknown', so for those keys a left join to the cleaned
+        demographics gives the same values without rebuilding the set of active
+        households. A published model is read directly.
+        """
+        if self._gold_reader is not None:
+            return self.dim_household.select("household_key", *columns)
+        return self.households.select(
+            "household_key", *[F.coalesce(F.col(c), F.lit(gold.UNKNOWN_HOUSEHOLD)).alias(c) for c in columns]
+        )
+
     def gold_table(self, table: str) -> DataFrame:
         """A gold table by name, with its surrogate id where it has one."""
         return getattr(self, table)

@@ -72,14 +72,26 @@ def work_root(spark: SparkSession, feed_dir: str) -> str:
 
     ``spark.basketry.warehouse.dir`` wins when set; otherwise a folder under the
     checkpoint root, named by a digest of the feed folder, so reruns on the same feeds
-    replace their own tables and never touch those of other feeds.
+    reuse and replace their own tables and never touch those of other feeds.
     """
     base = spark.conf.get(WAREHOUSE_CONF, None)
     if not base:
         base = _join(checkpoint_root(spark), "basketry-warehouse")
-    digest = hashlib.sha1(os.path.abspath(feed_dir).encode()).hexdigest()[:12] if "://" not in feed_dir \
-        else hashlib.sha1(feed_dir.encode()).hexdigest()[:12]
-    return _join(base, f"feeds-{digest}")
+    return _join(base, f"feeds-{feed_fingerprint(feed_dir)}")
+
+
+def feed_fingerprint(feed_dir: str) -> str:
+    """A short digest naming a feed folder and, for local folders, the size and time of its files.
+
+    Replacing a local feed file therefore leads to a fresh warehouse folder instead of
+    reusing tables built from the old file.
+    """
+    parts = [feed_dir if "://" in feed_dir else os.path.abspath(feed_dir)]
+    if "://" not in feed_dir and os.path.isdir(feed_dir):
+        for name in sorted(os.listdir(feed_dir)):
+            st = os.stat(os.path.join(feed_dir, name))
+            parts.append(f"{name}:{st.st_size}:{int(st.st_mtime)}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
 
 
 def _join(base: str, *parts: str) -> str:
