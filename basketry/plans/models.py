@@ -7,7 +7,7 @@ before any join.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -174,9 +174,15 @@ def coupon_response_model(wh: Warehouse, held_out: int = 10) -> DataFrame:
         ]
     )
     model = pipeline.fit(ex.where(~F.col("held_out")))
-    scored = model.transform(ex.where(F.col("held_out")))
-    return scored.select(
-        F.col("campaign").cast("int"), "household_key", vector_to_array("probability")[1].alias("score")
+    # Score with the learned weights as a column expression: the fitted logistic model
+    # keeps its training summary, which cannot be shipped to tasks in every session.
+    features = PipelineModel(stages=model.stages[:-1]).transform(ex.where(F.col("held_out")))
+    lr = model.stages[-1]
+    weights = F.array(*[F.lit(float(w)) for w in lr.coefficients.toArray()])
+    products = F.zip_with(vector_to_array("features"), weights, lambda x, w: x * w)
+    margin = F.aggregate(products, F.lit(float(lr.intercept)), lambda acc, v: acc + v)
+    return features.select(
+        F.col("campaign").cast("int"), "household_key", (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("score")
     ).orderBy("campaign", "household_key")
 
 
