@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.plans.build import published_warehouse
+from basketry.plans.gold import DIM_PRODUCT_DUCKDB_CTE, FACT_SALES_DUCKDB_CTE
 from basketry.plans.warehouse import Warehouse
 
 REVENUE = "decimal(22,2)"
@@ -196,3 +197,14 @@ def single_day_revenue_from(fact: DataFrame, day: str = "2012-10-15", month_col:
     if month_col:
         cond = (F.col(month_col) == F.date_format(d, "yyyy-MM")) & cond
     return fact.where(cond).agg(revenue_sum().alias("revenue"))
+
+
+# DuckDB reference SQL: the thirty largest department-month revenues from the raw feeds.
+REVENUE_BY_DEPARTMENT_MONTH_SQL = f"""
+WITH {FACT_SALES_DUCKDB_CTE}, {DIM_PRODUCT_DUCKDB_CTE}
+SELECT department, CAST(year(date_key) AS INTEGER) AS year, strftime(min(date_key), '%b') AS month_name,
+       CAST(sum(sales_value) AS DECIMAL(22,2)) AS revenue
+FROM fact_sales JOIN dim_product USING (product_id)
+GROUP BY department, year(date_key), month(date_key)
+ORDER BY revenue DESC, department, year(date_key), month(date_key)
+LIMIT 30"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.functions.cleaning import UNICODE_WHITESPACE
 from basketry.operators.conform import conform
 from basketry.operators.keys import with_row_ids
 from basketry.plans.silver import HOUSEHOLD_TEXT, PRODUCT_TEXT
@@ -206,3 +207,38 @@ def bridge_coupon_product(coupon: DataFrame, dim_product_df: DataFrame) -> DataF
     return with_row_ids(
         bridge_coupon_product_triples(coupon, dim_product_df), "coupon_product_id", ["coupon_upc", "product_id", "campaign"]
     )
+
+
+# DuckDB SQL of the sales fact (without sale_id) over the raw feed view transaction_data,
+# as a WITH-clause body, for reference queries that check reports end to end.
+FACT_SALES_DUCKDB_CTE = """
+fact_sales AS (
+  SELECT household_key, product_id, store_id, date_key, basket_id, week_no, quantity,
+         CAST(sales AS DECIMAL(12,2)) AS sales_value,
+         CAST(CASE WHEN retail > 0 THEN -retail ELSE retail END AS DECIMAL(12,2)) AS retail_disc,
+         CAST(coupon AS DECIMAL(12,2)) AS coupon_disc,
+         CAST(match AS DECIMAL(12,2)) AS coupon_match_disc
+  FROM (
+    SELECT CAST(household_key AS BIGINT) AS household_key, CAST(PRODUCT_ID AS BIGINT) AS product_id,
+           CAST(STORE_ID AS BIGINT) AS store_id,
+           DATE '2012-01-01' + CAST(CAST(DAY AS BIGINT) - 1 AS INTEGER) AS date_key,
+           CAST(BASKET_ID AS BIGINT) AS basket_id, CAST(WEEK_NO AS INTEGER) AS week_no,
+           CAST(QUANTITY AS BIGINT) AS quantity,
+           round_even(CAST(SALES_VALUE AS DOUBLE) * 100, 0) / 100 AS sales,
+           round_even(CAST(RETAIL_DISC AS DOUBLE) * 100, 0) / 100 AS retail,
+           round_even(CAST(COUPON_DISC AS DOUBLE) * 100, 0) / 100 AS coupon,
+           round_even(CAST(COUPON_MATCH_DISC AS DOUBLE) * 100, 0) / 100 AS match
+    FROM transaction_data) t
+  WHERE NOT (quantity = 0 AND sales = 0))"""
+
+# DuckDB SQL of the product dimension over the raw feed view product, as a WITH-clause body.
+DIM_PRODUCT_DUCKDB_CTE = """
+dim_product AS (
+  SELECT CAST(PRODUCT_ID AS BIGINT) AS product_id, CAST(MANUFACTURER AS BIGINT) AS manufacturer,
+         {department} AS department, {commodity} AS commodity_desc
+  FROM product)""".format(
+    **{
+        name: "COALESCE(NULLIF(trim({col}, '{ws}'), ''), 'UNKNOWN')".format(col=col, ws=UNICODE_WHITESPACE)
+        for name, col in (("department", "DEPARTMENT"), ("commodity", "COMMODITY_DESC"))
+    }
+)

@@ -17,6 +17,7 @@ from basketry.operators.keys import ordered_positions
 from basketry.operators.ordering import rank_by
 from basketry.plans.analytics import REVENUE, revenue_sum
 from basketry.plans.build import ensure_gold, published_warehouse, store_for
+from basketry.plans.gold import FACT_SALES_DUCKDB_CTE
 from basketry.plans.warehouse import Warehouse
 
 
@@ -334,3 +335,27 @@ def run_dashboard_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
     store = store_for(spark, feed_dir)
     ensure_gold(store, feed_dir)
     return dashboard_refresh(store, Warehouse.from_store(spark, store))
+
+
+# DuckDB reference SQL: headline revenue figures from the raw feeds.
+REVENUE_KPIS_SQL = f"""
+WITH {FACT_SALES_DUCKDB_CTE}
+SELECT CAST(sum(sales_value) AS DECIMAL(22,2)) AS revenue, count(DISTINCT basket_id) AS baskets,
+       CAST(sum(sales_value) AS DOUBLE) / NULLIF(count(DISTINCT basket_id), 0) AS revenue_per_basket,
+       CAST(sum(quantity) AS BIGINT) AS units
+FROM fact_sales"""
+
+# DuckDB reference SQL: the ten stores with the highest revenue.
+TOP_STORES_SQL = f"""
+WITH {FACT_SALES_DUCKDB_CTE}
+SELECT store_id, CAST(sum(sales_value) AS DECIMAL(22,2)) AS revenue
+FROM fact_sales GROUP BY store_id ORDER BY revenue DESC, store_id LIMIT 10"""
+
+# DuckDB reference SQL: coupon and match discounts and the coupon share of revenue.
+COUPON_DISCOUNT_SHARE_SQL = f"""
+WITH {FACT_SALES_DUCKDB_CTE}
+SELECT CAST(sum(sales_value) AS DECIMAL(22,2)) AS revenue,
+       CAST(-sum(coupon_disc) AS DECIMAL(22,2)) AS coupon_discount,
+       CAST(-sum(coupon_match_disc) AS DECIMAL(22,2)) AS match_discount,
+       CAST(-sum(coupon_disc) AS DOUBLE) / NULLIF(CAST(sum(sales_value) AS DOUBLE), 0) AS coupon_share
+FROM fact_sales"""

@@ -281,3 +281,18 @@ def warehouse_refresh(store, feed_dir: str, stamp: str | None = None) -> DataFra
 def run_warehouse_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The full refresh of the feeds' warehouse; one row per table written."""
     return warehouse_refresh(store_for(spark, feed_dir), feed_dir)
+
+
+# DuckDB reference SQL: raw coupon rows, distinct text triples and surplus rows.
+DQ_BRONZE_DUPLICATES_SQL = """
+SELECT count(*) AS total_rows, count(DISTINCT (COUPON_UPC, PRODUCT_ID, CAMPAIGN)) AS distinct_rows,
+       count(*) - count(DISTINCT (COUPON_UPC, PRODUCT_ID, CAMPAIGN)) AS duplicate_rows
+FROM coupon"""
+
+# DuckDB reference SQL: catalogue values empty once U+0020 spaces are stripped.
+DQ_BRONZE_BLANKS_SQL = """
+SELECT count(*) FILTER (WHERE trim(DEPARTMENT, ' ') = '') AS blank_department,
+       count(*) FILTER (WHERE trim(COMMODITY_DESC, ' ') = '') AS blank_commodity,
+       count(*) FILTER (WHERE trim(SUB_COMMODITY_DESC, ' ') = '') AS blank_sub_commodity,
+       count(*) FILTER (WHERE trim(CURR_SIZE_OF_PRODUCT, ' ') = '') AS blank_size
+FROM product"""

@@ -1,0 +1,43 @@
+"""Reports compared with their DuckDB reference SQL over the raw feeds."""
+
+from decimal import Decimal
+
+import duckdb
+import pytest
+
+from basketry.plans import analytics, measures, quality
+from basketry.plans.warehouse import Warehouse
+from basketry.sources.feeds import FEEDS
+
+CASES = [
+    ("revenue_by_department_month", analytics.revenue_by_department_month, analytics.REVENUE_BY_DEPARTMENT_MONTH_SQL),
+    ("revenue_kpis", measures.revenue_kpis, measures.REVENUE_KPIS_SQL),
+    ("top_stores", measures.top_stores, measures.TOP_STORES_SQL),
+    ("coupon_discount_share", measures.coupon_discount_share, measures.COUPON_DISCOUNT_SHARE_SQL),
+    ("dq_bronze_duplicates", lambda wh: quality.dq_bronze_duplicates(wh.bronze("coupon")), quality.DQ_BRONZE_DUPLICATES_SQL),
+    ("dq_bronze_blanks", lambda wh: quality.dq_bronze_blanks(wh.bronze("product")), quality.DQ_BRONZE_BLANKS_SQL),
+]
+
+
+def normalise(row):
+    out = []
+    for v in row:
+        if isinstance(v, float):
+            out.append(pytest.approx(v, rel=1e-12))
+        elif isinstance(v, Decimal):
+            out.append(Decimal(v))
+        else:
+            out.append(v)
+    return tuple(out)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
+def test_report_matches_reference_sql(spark, data_dir, folder, name, query, sql):
+    feeds = f"{data_dir}/{folder}"
+    got = [tuple(r) for r in query(Warehouse.from_feeds(spark, feeds)).collect()]
+    con = duckdb.connect()
+    for feed in FEEDS:
+        con.execute(f"CREATE VIEW {feed} AS SELECT * FROM read_parquet('{feeds}/{feed}.parquet')")
+    want = [normalise(r) for r in con.execute(sql).fetchall()]
+    assert got == want

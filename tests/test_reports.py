@@ -1,7 +1,6 @@
 from datetime import date
 from decimal import Decimal
 
-import duckdb
 import pytest
 
 from basketry.plans import analytics, measures
@@ -87,30 +86,3 @@ def test_single_day_reads_null_for_a_day_without_sales(spark, warehouse_dir):
     assert single_day_revenue(store, "2012-10-15").first().revenue is None
     plan = single_day_revenue(store, "2012-01-01")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year_month" in plan
-
-
-SQL_REVENUE_BY_DEPARTMENT_MONTH = """
-WITH tx AS (
-  SELECT CAST(PRODUCT_ID AS BIGINT) AS product_id, CAST(QUANTITY AS BIGINT) AS quantity,
-         round_even(CAST(SALES_VALUE AS DOUBLE) * 100, 0) / 100 AS sales_value,
-         DATE '2012-01-01' + CAST(CAST(DAY AS INTEGER) - 1 AS INTEGER) AS d
-  FROM transaction_data),
-kept AS (SELECT * FROM tx WHERE NOT (quantity = 0 AND sales_value = 0)),
-prod AS (SELECT CAST(PRODUCT_ID AS BIGINT) AS product_id,
-                CASE WHEN trim(DEPARTMENT, ' \t\n\r') IS NULL OR trim(DEPARTMENT, ' \t\n\r') = '' THEN 'UNKNOWN'
-                     ELSE trim(DEPARTMENT, ' \t\n\r') END AS department FROM product)
-SELECT department, year(d) AS y, month(d) AS m, sum(CAST(sales_value AS DECIMAL(12,2))) AS revenue
-FROM kept JOIN prod USING (product_id) GROUP BY ALL ORDER BY revenue DESC, department, y, m LIMIT 30
-"""
-
-
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_revenue_by_department_month_matches_duckdb(spark, data_dir, folder):
-    from basketry.plans.warehouse import Warehouse
-
-    got = [(r.department, r.year, r.revenue) for r in analytics.revenue_by_department_month(Warehouse.from_feeds(spark, f"{data_dir}/{folder}")).collect()]
-    con = duckdb.connect()
-    for t in ("transaction_data", "product"):
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{folder}/{t}.parquet')")
-    want = [(d, y, Decimal(str(v))) for d, y, m, v in con.execute(SQL_REVENUE_BY_DEPARTMENT_MONTH).fetchall()]
-    assert got == want
