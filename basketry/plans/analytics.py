@@ -199,7 +199,7 @@ def single_day_revenue_from(fact: DataFrame, day: str = "2012-10-15", month_col:
     return fact.where(cond).agg(revenue_sum().alias("revenue"))
 
 
-# DuckDB reference SQL: the thirty largest department-month revenues from the raw feeds.
+# DuckDB check SQL: the thirty largest department-month revenues from the raw feeds.
 REVENUE_BY_DEPARTMENT_MONTH_SQL = f"""
 WITH {FACT_SALES_DUCKDB_CTE}, {DIM_PRODUCT_DUCKDB_CTE}
 SELECT department, CAST(year(date_key) AS INTEGER) AS year, strftime(min(date_key), '%b') AS month_name,

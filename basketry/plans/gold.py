@@ -210,7 +210,7 @@ def bridge_coupon_product(coupon: DataFrame, dim_product_df: DataFrame) -> DataF
 
 
 # DuckDB SQL of the sales fact (without sale_id) over the raw feed view transaction_data,
-# as a WITH-clause body, for reference queries that check reports end to end.
+# as a WITH-clause body, for check queries that test reports end to end.
 FACT_SALES_DUCKDB_CTE = """
 fact_sales AS (
   SELECT household_key, product_id, store_id, date_key, basket_id, week_no, quantity,

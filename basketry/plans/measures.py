@@ -337,7 +337,7 @@ def run_dashboard_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
     return dashboard_refresh(store, Warehouse.from_store(spark, store))
 
 
-# DuckDB reference SQL: headline revenue figures from the raw feeds.
+# DuckDB check SQL: headline revenue figures from the raw feeds.
 REVENUE_KPIS_SQL = f"""
 WITH {FACT_SALES_DUCKDB_CTE}
 SELECT CAST(sum(sales_value) AS DECIMAL(22,2)) AS revenue, count(DISTINCT basket_id) AS baskets,
@@ -345,13 +345,13 @@ SELECT CAST(sum(sales_value) AS DECIMAL(22,2)) AS revenue, count(DISTINCT basket
        CAST(sum(quantity) AS BIGINT) AS units
 FROM fact_sales"""
 
-# DuckDB reference SQL: the ten stores with the highest revenue.
+# DuckDB check SQL: the ten stores with the highest revenue.
 TOP_STORES_SQL = f"""
 WITH {FACT_SALES_DUCKDB_CTE}
 SELECT store_id, CAST(sum(sales_value) AS DECIMAL(22,2)) AS revenue
 FROM fact_sales GROUP BY store_id ORDER BY revenue DESC, store_id LIMIT 10"""
 
-# DuckDB reference SQL: coupon and match discounts and the coupon share of revenue.
+# DuckDB check SQL: coupon and match discounts and the coupon share of revenue.
 COUPON_DISCOUNT_SHARE_SQL = f"""
 WITH {FACT_SALES_DUCKDB_CTE}
 SELECT CAST(sum(sales_value) AS DECIMAL(22,2)) AS revenue,

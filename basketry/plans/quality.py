@@ -283,13 +283,13 @@ def run_warehouse_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
     return warehouse_refresh(store_for(spark, feed_dir), feed_dir)
 
 
-# DuckDB reference SQL: raw coupon rows, distinct text triples and surplus rows.
+# DuckDB check SQL: raw coupon rows, distinct text triples and surplus rows.
 DQ_BRONZE_DUPLICATES_SQL = """
 SELECT count(*) AS total_rows, count(DISTINCT (COUPON_UPC, PRODUCT_ID, CAMPAIGN)) AS distinct_rows,
        count(*) - count(DISTINCT (COUPON_UPC, PRODUCT_ID, CAMPAIGN)) AS duplicate_rows
 FROM coupon"""
 
-# DuckDB reference SQL: catalogue values empty once U+0020 spaces are stripped.
+# DuckDB check SQL: catalogue values empty once U+0020 spaces are stripped.
 DQ_BRONZE_BLANKS_SQL = """
 SELECT count(*) FILTER (WHERE trim(DEPARTMENT, ' ') = '') AS blank_department,
        count(*) FILTER (WHERE trim(COMMODITY_DESC, ' ') = '') AS blank_commodity,

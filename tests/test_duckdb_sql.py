@@ -1,4 +1,4 @@
-"""Reports compared with their DuckDB reference SQL over the raw feeds."""
+"""Reports compared with their DuckDB check SQL over the raw feeds."""
 
 from decimal import Decimal
 
@@ -33,7 +33,7 @@ def normalise(row):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_report_matches_reference_sql(spark, data_dir, folder, name, query, sql):
+def test_report_matches_duckdb_sql(spark, data_dir, folder, name, query, sql):
     feeds = f"{data_dir}/{folder}"
     got = [tuple(r) for r in query(Warehouse.from_feeds(spark, feeds)).collect()]
     con = duckdb.connect()
