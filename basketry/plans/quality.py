@@ -241,8 +241,10 @@ def run_dq_gold_report(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def run_quality_report(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Bronze, silver and gold quality checks in one report."""
-    return quality_report(_wh(spark, feed_dir))
+    """Bronze, silver and gold quality checks in one report, over the published layers."""
+    from basketry.plans.build import published_warehouse
+
+    return quality_report(published_warehouse(spark, feed_dir))
 
 
 def run_load_audit(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ append committed by Spark's output committer.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Mapping
 from datetime import datetime, timezone
 
@@ -25,9 +26,10 @@ class LayerStore:
 
     LOG_SCHEMA = "version string, table_name string, published_at string"
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, parallel_writes: int = 4):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.parallel_writes = parallel_writes
 
     def layer_dir(self, layer: str) -> str:
         return path_join(self.root, layer)
@@ -80,20 +82,26 @@ class LayerStore:
         """Write every table into a new version, validate it, then publish it.
 
         Row counts come from an ``Observation`` on each write, so no table is scanned
-        twice for counting. ``validate`` raises to abort;
+        twice for counting. Up to ``parallel_writes`` tables are written at once. ``validate`` raises to abort;
         it gets the version name and the row counts. The version is then never published.
         """
         version = self.new_version()
-        counts: dict[str, int] = {}
-        for name, df in tables.items():
-            obs = Observation(f"rows_{name}")
+
+        def write_one(name: str, df: DataFrame) -> int:
+            obs = Observation(f"rows_{name}_{version}")
             observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
             writer = observed.write.mode("overwrite")
             cols = (partition_by or {}).get(name)
             if cols:
                 writer = writer.partitionBy(*cols)
             writer.parquet(path_join(self.version_dir(layer, version), name))
-            counts[name] = int(obs.get["rows"])
+            return int(obs.get["rows"])
+
+        # Independent tables are written by concurrent jobs so small tables do not leave
+        # the cluster idle; any failure aborts the version before it is published.
+        with ThreadPoolExecutor(max_workers=max(1, min(self.parallel_writes, len(tables)))) as pool:
+            futures = {name: pool.submit(write_one, name, df) for name, df in tables.items()}
+            counts = {name: f.result() for name, f in futures.items()}
         if validate is not None:
             validate(version, counts)
         self.publish(layer, version, list(tables))
