@@ -48,17 +48,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     private folder, so tests run anywhere; a cluster must name a shared folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="basketry-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    current = spark.sparkContext.getCheckpointDir()
+    if root:
+        if not current:
+            spark.sparkContext.setCheckpointDir(root)
+        return root
+    if current:
+        # The session keeps its checkpoints in a folder of their own under the one it was given.
+        return current.rstrip("/").rpartition("/")[0]
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    root = tempfile.mkdtemp(prefix="basketry-")
+    spark.sparkContext.setCheckpointDir(root)
     return root
 
 
