@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.llm import bpe, mixing, token_counts, url_rules
+from basketry.llm import bpe, mixing, quality, token_counts, toxicity, url_rules
 
 URL_RULES = [
     ("com", "/", "allow"),
@@ -43,3 +43,16 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's BPE codes and of the text decoded from them."""
     return bpe.round_trip_digests(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, with its offending words; a fifth of the labels is held out."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    scored = toxicity.score_toxicity(docs, toxicity.train(docs, labels))
+    return scored.select("doc_id", toxicity.is_held_out().alias("held_out"), "score", "predicted", "spans")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality, by its content and its metadata."""
+    docs = _table(spark, folder, "documents")
+    return quality.score_quality(docs, quality.train(docs, _table(spark, folder, "labels")))

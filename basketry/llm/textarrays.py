@@ -7,7 +7,7 @@ separators are ASCII, so UTF-8 bytes can be classified without decoding.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,10 @@ import pyarrow as pa
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
+# For words without punctuation: every ASCII byte but letters and digits.
+NOT_LETTER = np.zeros(256, dtype=bool)
+NOT_LETTER[[b for b in range(128) if not chr(b).isalnum()]] = True
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX_A = np.uint64(0xFF51AFD7ED558CCD)
 _MIX_B = np.uint64(0xC4CEB9FE1A85EC53)
@@ -88,9 +92,12 @@ def blocks(offsets: np.ndarray, most_bytes: int = 1 << 20) -> Iterator[tuple[int
         first = last
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all words, and per text the number of words before it (n + 1 values)."""
-    inside = ~SPACE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all words, and per text the number of words before it (n + 1 values).
+
+    ``gaps`` says which bytes lie between words.
+    """
+    inside = ~gaps[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     edges = offsets[(offsets > 0) & (offsets < data.size)]
@@ -117,14 +124,9 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> Iterato
             own = np.sort(rolled[a : b - width + 1])
             yield own[np.concatenate(([True], own[1:] != own[:-1]))]
         elif b > a:
-            short = np.uint64(b - a)
-            for w in words[a:b]:
-                short = (short * _STEP + w).astype(np.uint64) if isinstance(short, np.ndarray) else np.uint64((int(short) * int(_STEP) + int(w)) & (2**64 - 1))
-            yield mix64(np.array([short], dtype=np.uint64))
+            whole = np.full(1, b - a, dtype=np.uint64)
+            for word in words[a:b]:
+                whole = whole * _STEP + word
+            yield mix64(whole)
         else:
             yield np.zeros(0, dtype=np.uint64)
-
-
-def batches_of(column: Iterable[str | None]) -> pa.Array:
-    """A string column from Python texts."""
-    return pa.array(list(column), type=pa.large_string())
