@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.llm import bpe, mixing, quality, token_counts, toxicity, url_rules
+from basketry.llm import bpe, mixing, quality, shingle_join, token_counts, toxicity, url_rules
 
 URL_RULES = [
     ("com", "/", "allow"),
@@ -56,3 +56,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is of good quality, by its content and its metadata."""
     docs = _table(spark, folder, "documents")
     return quality.score_quality(docs, quality.train(docs, _table(spark, folder, "labels")))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's component of near-duplicates, by word shingles."""
+    return shingle_join.link_documents(_table(spark, folder, "documents"))
