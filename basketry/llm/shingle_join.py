@@ -28,7 +28,16 @@ from pyspark.sql import functions as F
 
 from basketry.llm.components import connected_components
 from basketry.llm.storage import stored
-from basketry.llm.textarrays import FOLDED_CODES, blocks, shingle_hashes, span_hashes, text_bytes, word_spans
+from basketry.llm.textarrays import (
+    FOLDED_CODES,
+    blocks,
+    pack_integers,
+    shingle_hashes,
+    span_hashes,
+    text_bytes,
+    unpack_integers,
+    word_spans,
+)
 
 HASH_BITS = 48
 PARTS = 8
@@ -44,18 +53,6 @@ class ShingleJoin:
     pack_shingles: int = 1 << 20
 
 
-def pack_integers(values: np.ndarray, size: int) -> bytes:
-    """Unsigned integers in ``size`` bytes each, first all lowest bytes, then the next ones: sorted values compress well."""
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].T).tobytes()
-
-
-def unpack_integers(data: bytes, size: int) -> np.ndarray:
-    planes = np.frombuffer(data, dtype=np.uint8).reshape(size, -1)
-    out = np.zeros((planes.shape[1], 8), dtype=np.uint8)
-    out[:, :size] = planes.T
-    return out.reshape(-1).view("<u8")
-
-
 _PACKED = "range int, pack long, docs binary, hashes binary, ids array<long>, sizes array<long>, digests array<binary>"
 _PACKED_NAMES = ["range", "pack", "docs", "hashes", "ids", "sizes", "digests"]
 

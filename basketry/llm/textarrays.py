@@ -130,3 +130,43 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> Iterato
             yield mix64(whole)
         else:
             yield np.zeros(0, dtype=np.uint64)
+
+
+def pack_integers(values: np.ndarray, size: int) -> bytes:
+    """Unsigned integers in ``size`` bytes each, first all lowest bytes, then the next ones.
+
+    In this order, columns of small or similar numbers compress well.
+    """
+    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].T).tobytes()
+
+
+def unpack_integers(data: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(data, dtype=np.uint8).reshape(size, -1)
+    out = np.zeros((planes.shape[1], 8), dtype=np.uint8)
+    out[:, :size] = planes.T
+    return out.reshape(-1).view("<u8")
+
+
+def pack_records(columns: list[np.ndarray], sizes: tuple[int, ...]) -> bytes:
+    """Equally long columns of unsigned integers, one after the other."""
+    return b"".join(pack_integers(c, size) for c, size in zip(columns, sizes))
+
+
+def unpack_records(packed: list[bytes], sizes: tuple[int, ...]) -> list[np.ndarray]:
+    """The columns of many packed pieces, end to end."""
+    parts: list[list[np.ndarray]] = [[np.zeros(0, np.uint64)] for _ in sizes]
+    for data in packed:
+        n, at = len(data) // sum(sizes), 0
+        for column, size in zip(parts, sizes):
+            column.append(unpack_integers(data[at : at + n * size], size))
+            at += n * size
+    return [np.concatenate(c) for c in parts]
+
+
+def scatter(place: np.ndarray, columns: list[np.ndarray], sizes: tuple[int, ...]) -> list[tuple[int, bytes]]:
+    """Records packed by the place they go to."""
+    order = np.argsort(place, kind="stable")
+    place, columns = place[order], [c[order] for c in columns]
+    first = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1]))) if place.size else []
+    last = [*first[1:], place.size]
+    return [(int(place[a]), pack_records([c[a:b] for c in columns], sizes)) for a, b in zip(first, last)]
