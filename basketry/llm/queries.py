@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.llm import bpe, mixing, quality, repeats, shingle_join, token_counts, toxicity, url_rules
+from basketry.llm import bpe, mixing, nearest, quality, repeats, shingle_join, token_counts, toxicity, url_rules
 
 URL_RULES = [
     ("com", "/", "allow"),
@@ -60,9 +60,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's component of near-duplicates, by word shingles."""
-    return shingle_join.link_documents(_table(spark, folder, "documents"))
+    return shingle_join.link_documents(_table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the passages that stand earlier in the corpus."""
     return repeats.removal_digests(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return nearest.nearest_neighbours(_table(spark, folder, "embeddings"))

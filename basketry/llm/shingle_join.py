@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.components import connected_components
-from basketry.llm.storage import stored
+from basketry.llm.storage import row_key, stored
 from basketry.llm.textarrays import (
     FOLDED_CODES,
     blocks,
@@ -53,47 +53,47 @@ class ShingleJoin:
     pack_shingles: int = 1 << 20
 
 
-_PACKED = "range int, pack long, docs binary, hashes binary, ids array<long>, sizes array<long>, digests array<binary>"
-_PACKED_NAMES = ["range", "pack", "docs", "hashes", "ids", "sizes", "digests"]
+_PACKED = "range int, pack long, docs binary, hashes binary, ids array<long>, rows array<long>, sizes array<long>, digests array<binary>"
+_PACKED_NAMES = ["range", "pack", "docs", "hashes", "ids", "rows", "sizes", "digests"]
 
 
 def _pack(docs: DataFrame, ranges: int, plan: ShingleJoin) -> DataFrame:
     """Rows of hashes by range, and for each pack one row with its documents."""
 
-    def flush(pack: int, sets: list[np.ndarray], ids: list) -> pa.RecordBatch:
+    def flush(sets: list[np.ndarray], ids: list, rows_of: list[int]) -> pa.RecordBatch:
         hashes = np.concatenate(sets) >> np.uint64(64 - HASH_BITS)
         owner = np.repeat(np.arange(len(sets), dtype=np.uint64), [s.size for s in sets])
         order = np.argsort(hashes)
         hashes, owner = hashes[order], owner[order]
         place = (hashes * np.uint64(ranges)) >> np.uint64(HASH_BITS)
         cuts = np.searchsorted(place, np.arange(ranges + 1, dtype=np.uint64))
-        rows: list[tuple] = []
+        pack, rows = rows_of[0], []
         for k in np.flatnonzero(np.diff(cuts)).tolist():
             a, b = cuts[k], cuts[k + 1]
-            rows.append((k, pack, pack_integers(owner[a:b], 3), pack_integers(hashes[a:b], HASH_BITS // 8), None, None, None))
+            rows.append((k, pack, pack_integers(owner[a:b], 3), pack_integers(hashes[a:b], HASH_BITS // 8), None, None, None, None))
         digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
-        rows.append((pack % ranges, pack, None, None, ids, [s.size for s in sets], digests))
-        kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.binary())]
+        rows.append((pack % ranges, pack, None, None, ids, rows_of, [s.size for s in sets], digests))
+        kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), *[pa.list_(pa.int64())] * 3, pa.list_(pa.binary())]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], _PACKED_NAMES)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, sets, ids, held = None, [], [], 0
+        sets, ids, rows_of, held = [], [], [], 0
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
             doc_ids, rows = batch.column("doc_id").to_pylist(), batch.column("row").to_pylist()
             for a, b in blocks(offsets):
                 part, own = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
                 starts, ends, bounds = word_spans(part, own)
-                number = rows[a] if number is None else number
                 new = list(shingle_hashes(span_hashes(part, starts, ends, FOLDED_CODES), bounds, plan.width))
-                sets, ids, held = sets + new, ids + doc_ids[a:b], held + sum(s.size for s in new)
+                sets, ids, rows_of = sets + new, ids + doc_ids[a:b], rows_of + rows[a:b]
+                held += sum(s.size for s in new)
                 if held >= plan.pack_shingles or len(sets) >= 1 << 16:
-                    yield flush(number, sets, ids)
-                    number, sets, ids, held = None, [], [], 0
+                    yield flush(sets, ids, rows_of)
+                    sets, ids, rows_of, held = [], [], [], 0
         if sets:
-            yield flush(number, sets, ids)
+            yield flush(sets, ids, rows_of)
 
-    numbered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.monotonically_increasing_id().alias("row"))
+    numbered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", row_key().alias("row"))
     return numbered.mapInArrow(pack, _PACKED)
 
 
@@ -118,7 +118,7 @@ def _count_range(table: pa.Table) -> pa.Table:
             kept = own > 1
             if kept.any():
                 owner = unpack_integers(docs[k], 3)[kept]
-                rows.append((0, packs[k], pack_integers(owner, 3), pack_integers(part[kept], HASH_BITS // 8), None, None, None, pack_integers(own[kept], 5)))
+                rows.append((0, packs[k], pack_integers(owner, 3), pack_integers(part[kept], HASH_BITS // 8), None, None, None, None, pack_integers(own[kept], 5)))
         if rows:
             out.append(pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), out[0].schema.types)], names=out[0].column_names))
     return pa.concat_tables(out)
@@ -129,7 +129,7 @@ def _regroup(percent: int):
         """The documents of a pack with their shared shingles, rarest first; none for documents that cannot link."""
         columns = {c: table.column(c).to_pylist() for c in table.column_names}
         about = next(k for k, ids in enumerate(columns["ids"]) if ids is not None)
-        ids, sizes, digests = columns["ids"][about], columns["sizes"][about], columns["digests"][about]
+        ids, rows, sizes, digests = (columns[c][about] for c in ("ids", "rows", "sizes", "digests"))
         held = [k for k, h in enumerate(columns["hashes"]) if h is not None]
         empty = [np.zeros(0, np.uint64)]
         owner = np.concatenate(empty + [unpack_integers(columns["docs"][k], 3) for k in held]).astype(np.int64)
@@ -139,16 +139,16 @@ def _regroup(percent: int):
         hashes = hashes[order].astype(np.int64)
         bounds = np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=len(ids)))))
         shared = [hashes[a:b] if b > a and 100 * (b - a) >= percent * n else None for a, b, n in zip(bounds[:-1], bounds[1:], sizes)]
-        names = ["doc_id", "n_shingles", "digest", "shingles"]
+        names = ["row", "doc_id", "n_shingles", "digest", "shingles"]
         return pa.Table.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(shared, pa.list_(pa.int64()))], names=names
+            [*(pa.array(c, pa.int64()) for c in (rows, ids, sizes)), pa.array(digests, pa.binary()), pa.array(shared, pa.list_(pa.int64()))], names=names
         )
 
     return regroup
 
 
 def shared_shingles(docs: DataFrame, plan: ShingleJoin = ShingleJoin()) -> DataFrame:
-    """``doc_id, n_shingles, digest, shingles`` of each document row.
+    """``row, doc_id, n_shingles, digest, shingles`` of each document row.
 
     ``shingles`` holds the hashes that other documents have too, rarest first. It is null
     where so many are the document's own that it cannot link with any other.
@@ -156,7 +156,7 @@ def shared_shingles(docs: DataFrame, plan: ShingleJoin = ShingleJoin()) -> DataF
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     packed = _pack(docs, max(8, -(-size // plan.range_bytes)), plan)
     counted = packed.groupBy("range").applyInArrow(_count_range, _PACKED + ", counts binary")
-    schema = "doc_id long, n_shingles long, digest binary, shingles array<long>"
+    schema = "row long, doc_id long, n_shingles long, digest binary, shingles array<long>"
     return stored(counted.groupBy("pack").applyInArrow(_regroup(plan.percent), schema), "shingles")
 
 
@@ -184,14 +184,16 @@ def _checked(met: DataFrame, nodes: DataFrame, plan: ShingleJoin) -> DataFrame:
 
 
 def link_documents(docs: DataFrame, plan: ShingleJoin = ShingleJoin()) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` of each document row.
+    """``row, doc_id, n_shingles, component_id, first_row`` of each document row.
 
     Words end at ASCII white space and A-Z count as a-z. A document with fewer words than a
     shingle has one shingle, of all its words. Two documents link when their sets' Jaccard
     similarity reaches ``plan.percent``; ``component_id`` is the smallest id that can be
     reached by links, the own one included. Null, empty and blank texts have no shingles
     and no links. Repeated rows link like other equal texts; null ids are kept and never
-    name a component, unless no other id is there. Other columns are not read.
+    name a component. ``row`` numbers the rows of ``docs`` as `row_key` does, and
+    ``first_row`` is the row that stands for the component: the first with the smallest id.
+    Other columns are not read.
     """
     sets = shared_shingles(docs, plan)
     share = F.size("shingles") / F.col("n_shingles")
@@ -200,7 +202,7 @@ def link_documents(docs: DataFrame, plan: ShingleJoin = ShingleJoin()) -> DataFr
         lambda k: F.size(F.filter("shingles", lambda h: F.shiftright(h, HASH_BITS - 3) == k)),
     )
     nodes = sets.where("shingles is not null").groupBy("digest").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n"), F.first("shingles").alias("shingles")
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first"), F.count("*").alias("copies"), F.first("n_shingles").alias("n"), F.first("shingles").alias("shingles")
     )
     nodes = stored(nodes.withColumnRenamed("n", "n_shingles").withColumns({"share": share, "parts": parts}), "nodes")
 
@@ -239,9 +241,20 @@ def link_documents(docs: DataFrame, plan: ShingleJoin = ShingleJoin()) -> DataFr
     rest = stored(_checked(met, nodes, plan), "pairs")
     roots = connected_components(star.union(rest)) if rest.limit(1).count() else roots
 
-    grouped = nodes.select("digest", "doc_id").join(roots, F.col("digest") == F.col("node"), "left").withColumn("root", F.coalesce("root", "digest"))
-    smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = grouped.join(smallest, "root").select("digest", "component_id")
-    alone = sets.where("shingles is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    linked = sets.where("shingles is not null").select("doc_id", "n_shingles", "digest").join(named, "digest")
-    return alone.union(linked.select("doc_id", "n_shingles", "component_id"))
+    grouped = nodes.select("digest", "first").join(roots, F.col("digest") == F.col("node"), "left").withColumn("root", F.coalesce("root", "digest"))
+    smallest = grouped.groupBy("root").agg(F.min("first").alias("first"))
+    named = grouped.select("digest", "root").join(smallest, "root").select("digest", F.col("first.doc_id").alias("component_id"), F.col("first.row").alias("first_row"))
+    alone = sets.where("shingles is null").withColumns({"component_id": F.col("doc_id"), "first_row": F.col("row")})
+    linked = sets.where("shingles is not null").join(named, "digest")
+    columns = ["row", "doc_id", "n_shingles", "component_id", "first_row"]
+    return alone.select(columns).union(linked.select(columns))
+
+
+def keep_one_of_each(docs: DataFrame, plan: ShingleJoin = ShingleJoin()) -> DataFrame:
+    """The documents with one left of each component, the first with the smallest id, with all columns.
+
+    ``docs`` must be a stored table, whose rows keep their order. Blank documents stay.
+    """
+    kept = link_documents(docs, plan).where("row = first_row").select("row")
+    held = docs.select(row_key().alias("row"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    return held.join(kept, "row").select("document.*")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from basketry.llm.shingle_join import ShingleJoin, link_documents
+from basketry.llm.shingle_join import ShingleJoin, keep_one_of_each, link_documents
 
 
 def _shingles(text: str | None, width: int = 5) -> set:
@@ -61,3 +61,12 @@ def test_empty_table_and_repeated_rows(spark):
     found = sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in link_documents(docs).collect())
     assert found == [(0, 0, 0), (0, 2, 5), (5, 2, 5), (5, 2, 5)]
     assert link_documents(docs.limit(0)).count() == 0
+
+
+def test_one_document_of_each_component_stays(spark, tmp_path):
+    text = "one two three four five six seven eight"
+    rows = [(4, text, 1), (2, text, 2), (2, text, 2), (3, text + " nine", 3), (7, "other words", 4), (None, None, 5), (8, "", 6)]
+    spark.createDataFrame(rows, "doc_id long, text string, row long").coalesce(1).write.parquet(str(tmp_path / "d"))
+    kept = keep_one_of_each(spark.read.parquet(str(tmp_path / "d")))
+    assert kept.columns == ["doc_id", "text", "row"]
+    assert sorted(r["row"] for r in kept.collect()) == [2, 4, 5, 6]
