@@ -167,13 +167,10 @@ def _similar(n: Column, m: Column, overlap: Column, percent: int) -> Column:
 def _checked(met: DataFrame, nodes: DataFrame, plan: ShingleJoin) -> DataFrame:
     """The pairs ``a, b`` of ``met`` that are similar, each compared once.
 
-    ``met`` has a row for each shingle two documents met at, with its place in both. The
-    places bound the overlap that is still possible, then numbers of shingles by part of
-    the hash range do, and the sets themselves decide.
+    ``met`` has a row for each shingle two documents met at. Their numbers of shingles by
+    part of the hash range bound the overlap, and the sets themselves decide.
     """
-    pairs = met.groupBy("a", "b", "n", "m").agg(F.min("i").alias("i"), F.min("j").alias("j"))
-    rest = F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j"))
-    near = pairs.where(_similar(F.col("n"), F.col("m"), rest, plan.percent)).select("a", "b", "n", "m")
+    near = met.select("a", "b", "n", "m").distinct()
     side = lambda x, *columns: nodes.select(F.col("digest").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in columns])
     parted = near.join(side("a", "parts"), "a").join(side("b", "parts"), "b")
     both = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
@@ -219,9 +216,10 @@ def link_documents(docs: DataFrame, plan: ShingleJoin = ShingleJoin()) -> DataFr
     )
     centres = postings.groupBy("shingle").agg(F.max(F.struct("centre", "n", "at")).alias("c"), F.count("*").alias("met")).where("met > 1")
     centres = centres.select("shingle", F.col("c.centre.digest").alias("b"), F.col("c.n").alias("m"), F.col("c.at").alias("j"))
-    lengths = F.least("n", "m") * 100 >= F.greatest("n", "m") * plan.percent
-    with_centre = postings.join(centres, "shingle").where((F.col("digest") != F.col("b")) & lengths)
-    star = stored(_checked(with_centre.select(F.col("digest").alias("a"), "b", "n", "m", F.col("at").alias("i"), "j"), nodes, plan), "pairs")
+    # At their first common shingle, the rest of both documents bounds the overlap; later ones bound it lower.
+    possible = _similar(F.col("n"), F.col("m"), F.least(F.col("n") - F.col("at"), F.col("m") - F.col("j")), plan.percent)
+    with_centre = postings.join(centres, "shingle").where((F.col("digest") != F.col("b")) & possible)
+    star = stored(_checked(with_centre.select(F.col("digest").alias("a"), "b", "n", "m"), nodes, plan), "pairs")
 
     # Documents that share a shingle but not yet a component are compared with each other.
     roots = connected_components(star)
@@ -234,10 +232,10 @@ def link_documents(docs: DataFrame, plan: ShingleJoin = ShingleJoin()) -> DataFr
     centre_roots = placed.where("digest = b").select("shingle", F.col("root").alias("centre_root"))
     apart = placed.where("digest != b").join(centre_roots, "shingle").where("root != centre_root")
     others = placed.where("digest != b").select("shingle", F.col("digest").alias("b2"), F.col("n").alias("m"), F.col("at").alias("j"), F.col("root").alias("root2"))
-    met = apart.join(others, "shingle").where((F.col("root") != F.col("root2")) & lengths)
+    met = apart.join(others, "shingle").where((F.col("root") != F.col("root2")) & possible)
     swap = F.col("digest") > F.col("b2")
     pick = lambda x, y, name: F.when(swap, F.col(y)).otherwise(F.col(x)).alias(name)
-    met = met.select(pick("digest", "b2", "a"), pick("b2", "digest", "b"), pick("n", "m", "n"), pick("m", "n", "m"), pick("at", "j", "i"), pick("j", "at", "j"))
+    met = met.select(pick("digest", "b2", "a"), pick("b2", "digest", "b"), pick("n", "m", "n"), pick("m", "n", "m"))
     rest = stored(_checked(met, nodes, plan), "pairs")
     roots = connected_components(star.union(rest)) if rest.limit(1).count() else roots
 
