@@ -8,11 +8,12 @@ stops the job with the column named, whatever the session's ANSI setting.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketry.functions.inference import DECIMAL_PATTERN
+
 # Day 1 of the feeds' day index is this date.
 DAY_ONE = "2012-01-01"
 
@@ -51,7 +52,7 @@ def strict_double(col: str | Column, name: str | None = None) -> Column:
     """Parse text as a finite double; blank, malformed, non-finite or null text fails."""
     c = F.col(col) if isinstance(col, str) else col
     label = name or (col if isinstance(col, str) else "value")
-    parsed = c.try_cast("double")
+    parsed = F.when(F.btrim(c).rlike(DECIMAL_PATTERN), c.try_cast("double"))
     # NaN, infinities and failed parses all fail the comparison.
     finite = F.when(F.abs(parsed) < F.lit(float("inf")), parsed)
     return F.coalesce(
@@ -100,8 +101,3 @@ def is_blank_spaces(col: str | Column) -> Column:
     """True when only U+0020 spaces remain to strip, leaving ''. Null and tabs are not blank."""
     c = F.col(col) if isinstance(col, str) else col
     return F.coalesce(F.btrim(c, F.lit(" ")) == "", F.lit(False))
-
-
-def cast_columns(df: DataFrame, cols: Iterable[str], rule) -> DataFrame:
-    """Apply a column rule to each named column in place."""
-    return df.withColumns({c: rule(c) for c in cols})

@@ -35,11 +35,14 @@ def not_null_violations(df: DataFrame, table: str, columns: Iterable[str]) -> Da
 
 
 def foreign_key_violations(child: DataFrame, child_table: str, column: str, parent: DataFrame, parent_table: str) -> DataFrame:
-    """One row: child rows whose non-null value has no equal key in the parent (repeats counted)."""
-    orphans = child.select(column).where(F.col(column).isNotNull()).join(
-        parent.select(column).distinct(), column, "left_anti"
-    )
-    return orphans.agg(F.count(F.lit(1)).alias("orphan_rows")).select(
+    """One row: child rows whose non-null value has no equal key in the parent (repeats counted).
+
+    The child is reduced to one row per key with its count first, so a hot key costs the
+    join one row.
+    """
+    used = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+    orphans = used.join(parent.select(column), column, "left_anti")
+    return orphans.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("orphan_rows")).select(
         F.lit(child_table).alias("child_table"),
         F.lit(column).alias("column_name"),
         F.lit(parent_table).alias("parent_table"),

@@ -180,9 +180,10 @@ def run_date_layout(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def ensure_layout(store: LayerStore, feed_dir: str) -> None:
-    """Write the date layout unless one is already published."""
-    if not store.has("layout"):
-        ensure_gold(store, feed_dir)
+    """Write the date layout unless the published one is newer than the sales fact."""
+    ensure_gold(store, feed_dir)
+    layout = store.current_version("layout")
+    if layout is None or layout < store.current_version("gold", "fact_sales"):
         date_layout(store, store.read_gold("fact_sales"))
 
 

@@ -12,6 +12,7 @@ demographics row received, so the result does not depend on arrival order.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from basketry.operators.conform import conform
 from basketry.operators.keys import with_row_ids
 from basketry.plans import gold, silver
 from basketry.session import path_join, run_date
+from basketry.sources.store import LayerStore, is_missing_path
 
 UPLOAD = "upload_id"
 
@@ -42,10 +44,14 @@ class IncrementalSales:
         self.dates_path = path_join(self.root, "dim_date_parts")
 
     def _read(self, path: str, schema: str) -> DataFrame | None:
+        """A merged table without its marker rows, or None before the first upload."""
         try:
-            return self.spark.read.schema(schema).parquet(path)
-        except Exception:
-            return None
+            table = self.spark.read.schema(schema).parquet(path)
+        except AnalysisException as error:
+            if is_missing_path(error):
+                return None
+            raise
+        return table.where(F.col(table.columns[0]).isNotNull())
 
     def fact(self) -> DataFrame:
         """The merged fact with its sale ids and upload ids."""
@@ -75,15 +81,23 @@ class IncrementalSales:
         tagged = numbered.withColumn(UPLOAD, F.lit(upload_id))
         stores = tagged.select("store_id").distinct().withColumn(UPLOAD, F.lit(upload_id))
         dates = tagged.groupBy("date_key").agg(F.min("week_no").alias("week_no")).withColumn(UPLOAD, F.lit(upload_id))
-        self._write(stores, self.stores_path)
-        self._write(dates, self.dates_path)
+        self._write(stores, self.stores_path, upload_id)
+        self._write(dates, self.dates_path, upload_id)
         obs = Observation(f"merge_{upload_id}")
-        self._write(tagged.observe(obs, F.count(F.lit(1)).alias("rows")), self.fact_path)
+        self._write(tagged.observe(obs, F.count(F.lit(1)).alias("rows")), self.fact_path, upload_id)
         return int(obs.get["rows"])
 
     @staticmethod
-    def _write(df: DataFrame, path: str) -> None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(UPLOAD).parquet(path)
+    def _write(df: DataFrame, path: str, upload_id: str) -> None:
+        """Replace an upload's partition.
+
+        A marker row without values goes with it, so that an upload of which no line is
+        left still replaces its earlier delivery.
+        """
+        blank = [F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema if f.name != UPLOAD]
+        marker = df.sparkSession.range(1).select(*blank, F.lit(upload_id).alias(UPLOAD))
+        marked = df.unionByName(marker)
+        marked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(UPLOAD).parquet(path)
 
     def dim_store(self) -> DataFrame:
         parts = self._read(self.stores_path, f"store_id bigint, {UPLOAD} string")
@@ -115,8 +129,6 @@ def upsert_households(
     versions, then the dimension is their left join with 'Unknown' for null descriptors.
     Keys are never duplicated or deleted.
     """
-    from basketry.sources.store import LayerStore
-
     store = LayerStore(spark, root)
     keys = store.read("upsert", "keys") if store.has("upsert") else None
     demo = store.read("upsert", "demographics") if store.has("upsert") else None

@@ -28,11 +28,10 @@ DEMOGRAPHICS = [
 # ---------------------------------------------------------------------------
 # Segments
 
-def household_features(wh: Warehouse, top_departments: int = 8) -> DataFrame:
+def household_features(wh: Warehouse) -> DataFrame:
     """Spend, frequency, recency and department revenue mix per shopping household.
 
-    The mix is the share of the household's revenue in each of the overall top
-    departments (a bounded list taken from a small ranking of departments).
+    The mix is the share of the household's revenue in each department of the catalogue.
     """
     sales = wh.sales.select("household_key", "basket_id", "date_key", "product_id", "sales_value")
     as_of = sales.agg(F.max("date_key")).scalar()
@@ -44,16 +43,13 @@ def household_features(wh: Warehouse, top_departments: int = 8) -> DataFrame:
     by_product = sales.groupBy("household_key", "product_id").agg(F.sum("sales_value").alias("v"))
     with_dept = by_product.join(wh.dim_product.select("product_id", "department"), "product_id")
     dept_rev = with_dept.groupBy("household_key", "department").agg(F.sum("v").cast("double").alias("v"))
-    top = [
-        r["department"]
-        for r in dept_rev.groupBy("department").agg(F.sum("v").alias("t")).orderBy(F.desc("t"), "department").limit(top_departments).collect()
-    ]
-    mix = dept_rev.groupBy("household_key").pivot("department", top).agg(F.sum("v"))
-    mix = mix.select("household_key", *[F.coalesce(F.col(f"`{d}`"), F.lit(0.0)).alias(f"dept_{i}") for i, d in enumerate(top)])
+    departments = [r["department"] for r in wh.dim_product.select("department").distinct().orderBy("department").collect()]
+    in_department = [F.sum(F.when(F.col("department").eqNullSafe(d), F.col("v")).otherwise(0.0)).alias(f"dept_{i}") for i, d in enumerate(departments)]
+    mix = dept_rev.groupBy("household_key").agg(*in_department)
     feats = base.join(mix, "household_key", "left").na.fill(0.0)
     shares = [
         (F.col(f"dept_{i}") / F.when(F.col("revenue") > 0, F.col("revenue")).otherwise(F.lit(None))).alias(f"share_{i}")
-        for i in range(len(top))
+        for i in range(len(departments))
     ]
     return feats.select(
         "household_key", "revenue", "frequency", "recency_days",
@@ -108,9 +104,8 @@ def campaign_split(wh: Warehouse, held_out: int = 10) -> DataFrame:
 def response_examples(wh: Warehouse, held_out: int = 10) -> DataFrame:
     """One row per enrolment with its label and leakage-free features.
 
-    Features: demographics, campaign type, the household's sales before the campaign's
-    start, and its redemptions before that start in training campaigns only. The label
-    is whether the household redeemed in that campaign.
+    Features: demographics, campaign type and the household's sales before the campaign's
+    start. The label is whether the household redeemed in that campaign.
     """
     split = campaign_split(wh, held_out)
     enrol = wh.enrolments.join(split, "campaign")
@@ -131,20 +126,13 @@ def response_examples(wh: Warehouse, held_out: int = 10) -> DataFrame:
     recent = before.where(F.datediff(F.col("start_date"), F.col("date_key")) <= 90).groupBy("campaign", "household_key").agg(
         F.sum("rev").alias("recent_revenue"), F.sum("bsk").alias("recent_baskets")
     )
-    training_red = wh.redemptions.join(split.where(~F.col("held_out")).select("campaign"), "campaign").select(
-        "household_key", F.col("date_key").alias("red_date")
-    )
-    past_red = ex.select("campaign", "household_key", "start_date").join(training_red, "household_key").where(
-        F.col("red_date") < F.col("start_date")
-    ).groupBy("campaign", "household_key").agg(F.count(F.lit(1)).alias("past_redemptions"))
     demo = wh.dim_household.select("household_key", *DEMOGRAPHICS)
     out = (
         ex.join(history, ["campaign", "household_key"], "left")
         .join(recent, ["campaign", "household_key"], "left")
-        .join(past_red, ["campaign", "household_key"], "left")
         .join(demo, "household_key", "left")
     )
-    numeric = ["pre_revenue", "pre_baskets", "pre_lines", "pre_days", "recent_revenue", "recent_baskets", "past_redemptions"]
+    numeric = ["pre_revenue", "pre_baskets", "pre_lines", "pre_days", "recent_revenue", "recent_baskets"]
     out = out.na.fill(0, numeric).withColumn("pre_recency", F.coalesce(F.col("pre_recency"), F.lit(999)))
     out = out.withColumns({c: F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))) for c in numeric})
     out = out.na.fill("Unknown", DEMOGRAPHICS + ["campaign_type"])
@@ -155,12 +143,12 @@ def response_examples(wh: Warehouse, held_out: int = 10) -> DataFrame:
 def coupon_response_model(wh: Warehouse, held_out: int = 10) -> DataFrame:
     """Train on earlier campaigns' enrolments and score the held-out campaigns' enrolments.
 
-    Logistic regression over one-hot demographics and campaign type plus purchase and
-    redemption history; the score is the predicted probability of redeeming.
+    Logistic regression over one-hot demographics and campaign type plus purchase
+    history; the score is the predicted probability of redeeming.
     """
     ex = response_examples(wh, held_out)
     cats = DEMOGRAPHICS + ["campaign_type"]
-    numeric = ["pre_revenue", "pre_baskets", "pre_lines", "pre_days", "recent_revenue", "recent_baskets", "past_redemptions", "pre_recency"]
+    numeric = ["pre_revenue", "pre_baskets", "pre_lines", "pre_days", "recent_revenue", "recent_baskets", "pre_recency"]
     idx = [f"{c}_idx" for c in cats]
     vec = [f"{c}_vec" for c in cats]
     pipeline = Pipeline(

@@ -18,13 +18,6 @@ from basketry.plans.warehouse import Warehouse
 from basketry.session import run_date
 from basketry.sources.feeds import FEED_COLUMNS
 
-# Order of the gold integrity checks as reported.
-GOLD_CHECKS = [
-    "orphan_product_fk", "orphan_household_fk", "orphan_store_fk", "orphan_date_fk",
-    "orphan_redemption_coupon_fk", "orphan_redemption_campaign_fk", "orphan_couponproduct_product_fk",
-    "negative_sales", "negative_quantity", "positive_retail_disc", "unknown_dept_products",
-]
-
 
 # ---------------------------------------------------------------------------
 # Bronze
@@ -253,10 +246,11 @@ def run_load_audit(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def run_column_catalog(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Columns and types of the bronze and silver tables built from the feeds."""
-    wh = _wh(spark, feed_dir)
-    bronze = {name: wh.bronze(name) for name in FEED_COLUMNS}
-    silver_tables = {t: wh.silver_table(t) for t in silver.SILVER_TABLES.values()}
+    """Columns and types of the published bronze and silver tables, as stored."""
+    store = store_for(spark, feed_dir)
+    ensure_gold(store, feed_dir)
+    bronze = {name: store.read("bronze", name.lower()) for name in FEED_COLUMNS}
+    silver_tables = {t: store.read("silver", t) for t in silver.SILVER_TABLES.values()}
     return column_catalog(spark, bronze, silver_tables)
 
 

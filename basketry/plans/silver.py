@@ -134,12 +134,13 @@ def typed_coupon(bronze: DataFrame, processed_at: str) -> DataFrame:
 
 
 def silver_coupon(bronze: DataFrame, processed_at: str, lineage: bool = True) -> DataFrame:
-    """Integer keys; rows identical after casting (lineage included) are kept once.
+    """Integer keys; rows with the same three keys are kept once, with the first file's name.
 
-    ``dropDuplicates`` aggregates map-side first, so a hot repeated row is collapsed in
-    each task before the shuffle.
+    The aggregate runs map-side first, so a hot repeated row is collapsed in each task
+    before the shuffle.
     """
-    df = typed_coupon(bronze, processed_at).dropDuplicates()
+    keys = ["coupon_upc", "product_id", "campaign"]
+    df = typed_coupon(bronze, processed_at).groupBy(*keys).agg(*[F.min(c).alias(c) for c in LINEAGE])
     return _with_lineage(df, ["coupon_upc", "product_id", "campaign"], lineage)
 
 

@@ -85,21 +85,28 @@ def assert_valid(tables: TableGetter) -> None:
         raise ModelInvalid(f"gold model rejected: {problems}")
 
 
+def _published(spark: SparkSession, feed_dir: str) -> TableGetter:
+    """The tables of the published model, which is built first if there is none."""
+    from basketry.plans.build import published_warehouse
+
+    return published_warehouse(spark, feed_dir).gold_table
+
+
 def run_check_primary_key(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Primary-key validation of the gold model built from the feeds."""
-    return check_primary_key(Warehouse.from_feeds(spark, feed_dir).gold_table)
+    """Primary-key validation of the published gold model."""
+    return check_primary_key(_published(spark, feed_dir))
 
 
 def run_check_not_null(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Non-null validation of the gold model built from the feeds."""
-    return check_not_null(Warehouse.from_feeds(spark, feed_dir).gold_table)
+    """Non-null validation of the published gold model."""
+    return check_not_null(_published(spark, feed_dir))
 
 
 def run_check_foreign_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Foreign-key validation of the gold model built from the feeds."""
-    return check_foreign_keys(Warehouse.from_feeds(spark, feed_dir).gold_table)
+    """Foreign-key validation of the published gold model."""
+    return check_foreign_keys(_published(spark, feed_dir))
 
 
 def run_surrogate_key(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Surrogate-id report of the gold model built from the feeds."""
-    return surrogate_key_report(Warehouse.from_feeds(spark, feed_dir).gold_table)
+    """Surrogate-id report of the published gold model."""
+    return surrogate_key_report(_published(spark, feed_dir))

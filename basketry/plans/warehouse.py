@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from basketry.functions.cleaning import DAY_ONE
 from basketry.plans import gold, silver
 from basketry.session import configure, run_date
-from basketry.sources.feeds import feed_path, read_feed, source_file_name
+from basketry.sources.feeds import read_feed
 
 
 class Warehouse:
@@ -47,12 +47,7 @@ class Warehouse:
         stamp = loaded_at or run_date()
 
         def bronze(name: str) -> DataFrame:
-            return read_feed(spark, feed_dir, name, fmt).withColumns(
-                {
-                    "_source_file": F.lit(source_file_name(feed_path(feed_dir, name, fmt))),
-                    "_loaded_at": F.lit(stamp),
-                }
-            )
+            return read_feed(spark, feed_dir, name, fmt, "_source_file").withColumn("_loaded_at", F.lit(stamp))
 
         return cls(spark, bronze, processed_at=kwargs.pop("processed_at", stamp), **kwargs)
 

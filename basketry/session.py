@@ -8,11 +8,11 @@ shared folder for written tables and checkpoints, taken from ``spark.checkpoint.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Options the jobs rely on: strict casts, UTC dates and adaptive execution
 # (runtime broadcast of small join sides, partition coalescing and skew splitting).
@@ -78,21 +78,21 @@ def work_root(spark: SparkSession, feed_dir: str) -> str:
     base = spark.conf.get(WAREHOUSE_CONF, None)
     if not base:
         base = _join(checkpoint_root(spark), "basketry-warehouse")
-    return _join(base, f"feeds-{feed_fingerprint(feed_dir)}")
+    return _join(base, f"feeds-{feed_fingerprint(spark, feed_dir)}")
 
 
-def feed_fingerprint(feed_dir: str) -> str:
-    """A short digest naming a feed folder and, for local folders, the size and time of its files.
+def feed_fingerprint(spark: SparkSession, feed_dir: str) -> str:
+    """A short digest naming a feed folder and the size and time of its files, in any file system.
 
-    Replacing a local feed file therefore leads to a fresh warehouse folder instead of
-    reusing tables built from the old file.
+    Replacing a feed file therefore leads to a fresh warehouse folder instead of reusing
+    tables built from the old file. Spark lists the files; their content is not read.
     """
-    parts = [feed_dir if "://" in feed_dir else os.path.abspath(feed_dir)]
-    if "://" not in feed_dir and os.path.isdir(feed_dir):
-        for name in sorted(os.listdir(feed_dir)):
-            st = os.stat(os.path.join(feed_dir, name))
-            parts.append(f"{name}:{st.st_size}:{int(st.st_mtime)}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(feed_dir)
+    state = files.agg(
+        F.count(F.lit(1)), F.sum("length"), F.max("modificationTime").cast("string"),
+        F.bit_xor(F.xxhash64("path", "length", "modificationTime")),
+    ).first()
+    return hashlib.sha1(f"{feed_dir.rstrip('/')}|{tuple(state)}".encode()).hexdigest()[:12]
 
 
 def _join(base: str, *parts: str) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.sources.feeds import FEEDS, feed_path, read_feed, source_file_name
+from basketry.sources.feeds import FEEDS, read_feed
 from basketry.sources.store import LayerStore
 
 
@@ -13,18 +13,10 @@ class EmptyFeed(Exception):
     """A feed had no rows."""
 
 
-def with_ingest_lineage(df: DataFrame, source_file: str, loaded_at: str) -> DataFrame:
-    """Add the base name of the file read and the UTC load date."""
-    return df.withColumns({"_source_file": F.lit(source_file), "_loaded_at": F.lit(loaded_at)})
-
-
 def bronze_tables(spark: SparkSession, feed_dir: str, loaded_at: str, fmt: str = "parquet", feeds=FEEDS) -> dict[str, DataFrame]:
-    """Each feed as text plus lineage, keyed by its lower-cased name."""
+    """Each feed as text plus the name of each row's file and the UTC load date, keyed by its lower-cased name."""
     return {
-        name.lower(): with_ingest_lineage(
-            read_feed(spark, feed_dir, name, fmt), source_file_name(feed_path(feed_dir, name, fmt)), loaded_at
-        )
-        for name in feeds
+        name.lower(): read_feed(spark, feed_dir, name, fmt, "_source_file").withColumn("_loaded_at", F.lit(loaded_at)) for name in feeds
     }
 
 

@@ -7,8 +7,6 @@ Feeds may be Parquet files (the default) or headed CSV files.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,9 +33,6 @@ FEED_COLUMNS: dict[str, list[str]] = {
 
 FEEDS = list(FEED_COLUMNS)
 
-# Feeds present in the raw drop that are never landed.
-SKIPPED_FEEDS = {"causal_data"}
-
 # Declared unique keys of the feeds that should have one.
 FEED_KEYS: dict[str, list[str]] = {
     "product": ["PRODUCT_ID"],
@@ -57,23 +52,21 @@ def feed_path(feed_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{feed_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def source_file_name(path: str) -> str:
-    """Base name of the file or folder a feed is read from."""
-    return os.path.basename(path.rstrip("/"))
-
-
-def read_feed(spark: SparkSession, feed_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_feed(spark: SparkSession, feed_dir: str, name: str, fmt: str = "parquet", source_file: str | None = None) -> DataFrame:
     """Scan one feed as text with its declared schema.
 
     Parquet feeds are projected onto the declared names and cast to string; CSV feeds are
-    parsed with the raw-text options of ``read_csv_text``. A missing feed fails the scan.
+    parsed with the raw-text options of ``read_csv_text``. A missing feed or column fails
+    the scan. With ``source_file``, a column of that name holds the name of each row's file.
     """
     path = feed_path(feed_dir, name, fmt)
     columns = FEED_COLUMNS[name]
+    df = read_csv_text(spark, path, columns) if fmt == "csv" else spark.read.parquet(path)
     if fmt == "csv":
-        return read_csv_text(spark, path, columns)
-    df = spark.read.schema(text_schema(columns)).parquet(path)
-    return df.select(*[F.col(c).cast("string").alias(c) for c in columns])
+        # The reader gives null for an empty field; CSV has no other null.
+        df = df.select(*[F.coalesce(c, F.lit("")).alias(c) for c in columns], "_metadata")
+    file = [F.col("_metadata.file_name").alias(source_file)] if source_file else []
+    return df.select(*[F.col(c).cast("string").alias(c) for c in columns], *file)
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
@@ -85,6 +78,7 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = No
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("multiLine", True)
         .option("nullValue", "\u0000")
         .option("emptyValue", "")
     )

@@ -15,12 +15,18 @@ from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Mapping
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.session import path_join
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing was written there yet, not because storage failed."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 class LayerStore:
     """Versioned Parquet tables under one root folder."""
 
@@ -44,8 +50,10 @@ class LayerStore:
         """The latest published version of a layer (holding ``table`` if given), or None."""
         try:
             log = self.spark.read.schema(self.LOG_SCHEMA).json(self._log_dir(layer))
-        except Exception:
-            return None
+        except AnalysisException as error:
+            if is_missing_path(error):
+                return None
+            raise
         if table is not None:
             log = log.where(F.col("table_name") == table)
         row = log.agg(F.max("version").alias("v")).first()

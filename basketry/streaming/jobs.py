@@ -22,7 +22,7 @@ from basketry.functions.cleaning import DAY_ONE, day_to_date, strict_long, strip
 from basketry.plans import silver
 from basketry.plans.analytics import REVENUE
 from basketry.session import configure, path_join, run_date, work_root
-from basketry.sources.feeds import FEED_COLUMNS, read_feed, text_schema
+from basketry.sources.feeds import FEED_COLUMNS, feed_path, read_feed, text_schema
 
 BATCH = "batch_id"
 
@@ -146,7 +146,9 @@ def _stream_dirs(spark: SparkSession, feed_dir: str, name: str) -> tuple[str, st
 
 
 def _feed_stream(spark: SparkSession, feed_dir: str, feed: str) -> DataFrame:
-    return read_feed_stream(configure(spark), feed_dir, feed, file_glob=f"{feed}.parquet")
+    # As a pattern, the path may be a single file or a folder of part files.
+    path = feed_path(feed_dir, feed)
+    return read_feed_stream(configure(spark), f"{path[:-1]}[{path[-1]}]", feed)
 
 
 def run_stream_land_transactions(spark: SparkSession, feed_dir: str) -> DataFrame:
