@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.plans.analytics import REVENUE
@@ -66,6 +66,53 @@ def coupon_product_sales_in_campaign(wh: Warehouse) -> DataFrame:
     ).orderBy("campaign")
 
 
+def campaign_incremental_lift(wh: Warehouse) -> DataFrame:
+    """Revenue of each campaign's households during its run against an equally long time just before.
+
+    Both periods are cut to the dates that the sales cover, and the earlier revenue is
+    scaled to the days left in the campaign. Sales are summed per household and day before
+    they meet the enrolments.
+    """
+    covered = wh.sales.agg(F.min("date_key").alias("first"), F.max("date_key").alias("last"))
+    first, last = covered.select("first").scalar(), covered.select("last").scalar()
+    run = F.datediff("end_date", "start_date") + 1
+
+    def days(start: Column, end: Column) -> Column:
+        return F.greatest(F.lit(0), F.datediff(F.least(end, last), F.greatest(start, first)) + 1)
+
+    campaigns = wh.dim_campaign.select("campaign", "campaign_type", "start_date", "end_date").withColumn(
+        "baseline_start", F.date_sub("start_date", run)
+    )
+    daily = wh.sales.groupBy("household_key", "date_key").agg(F.sum("sales_value").alias("revenue"))
+    enrolled = wh.enrolments.select("campaign", "household_key").join(
+        campaigns.select("campaign", "baseline_start", "start_date", "end_date"), "campaign"
+    )
+    during = F.col("date_key") >= F.col("start_date")
+    revenue = enrolled.join(daily, "household_key").where(F.col("date_key").between(F.col("baseline_start"), F.col("end_date")))
+    revenue = revenue.groupBy("campaign").agg(
+        F.sum(F.when(during, F.col("revenue"))).alias("campaign_revenue"),
+        F.sum(F.when(~during, F.col("revenue"))).alias("baseline_revenue"),
+    )
+    households = wh.enrolments.groupBy("campaign").agg(F.count(F.lit(1)).alias("households"))
+    sums = campaigns.join(households, "campaign", "left").join(revenue, "campaign", "left").select(
+        "campaign", "campaign_type", F.coalesce("households", F.lit(0)).cast("bigint").alias("households"),
+        days(F.col("start_date"), F.col("end_date")).alias("campaign_days"),
+        days(F.col("baseline_start"), F.date_sub("start_date", 1)).alias("baseline_days"),
+        *[F.coalesce(c, F.lit(0)).cast(REVENUE).alias(c) for c in ("campaign_revenue", "baseline_revenue")],
+    )
+    expected = F.col("baseline_revenue").cast("double") * F.col("campaign_days") / F.nullif("baseline_days", F.lit(0))
+    gained = sums.withColumn("expected_revenue", expected).withColumn(
+        "incremental_revenue", F.col("campaign_revenue").cast("double") - F.col("expected_revenue")
+    )
+    lift = F.when(F.col("expected_revenue") > 0, F.col("incremental_revenue") / F.col("expected_revenue"))
+    return gained.withColumn("lift", lift).orderBy("campaign")
+
+
+def run_campaign_incremental_lift(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """What each campaign added to its households' revenue."""
+    return campaign_incremental_lift(published_warehouse(spark, feed_dir))
+
+
 def run_redemptions_outside_window(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Redemptions dated outside their campaign's run, per campaign."""
     return redemptions_outside_window(published_warehouse(spark, feed_dir))

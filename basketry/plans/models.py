@@ -8,21 +8,31 @@ before any join.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.plans.build import published_warehouse
+from basketry.plans.silver import HOUSEHOLD_TEXT
 from basketry.plans.warehouse import Warehouse
 
 # Demographic descriptors used as categorical features.
-DEMOGRAPHICS = [
-    "age_desc", "marital_status_code", "income_desc", "homeowner_desc", "hh_comp_desc",
-    "household_size_desc", "kid_category_desc",
-]
+DEMOGRAPHICS = HOUSEHOLD_TEXT
+
+
+def logistic_score(model: LogisticRegressionModel, features: str = "features") -> Column:
+    """Probability of label 1 as a column expression over a feature vector.
+
+    The fitted model keeps its training summary, which cannot be shipped to tasks in every
+    session; its weights can.
+    """
+    weights = F.array(*[F.lit(float(w)) for w in model.coefficients.toArray()])
+    products = F.zip_with(vector_to_array(features), weights, lambda x, w: x * w)
+    margin = F.aggregate(products, F.lit(float(model.intercept)), lambda acc, v: acc + v)
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
 
 # ---------------------------------------------------------------------------
@@ -162,15 +172,9 @@ def coupon_response_model(wh: Warehouse, held_out: int = 10) -> DataFrame:
         ]
     )
     model = pipeline.fit(ex.where(~F.col("held_out")))
-    # Score with the learned weights as a column expression: the fitted logistic model
-    # keeps its training summary, which cannot be shipped to tasks in every session.
     features = PipelineModel(stages=model.stages[:-1]).transform(ex.where(F.col("held_out")))
-    lr = model.stages[-1]
-    weights = F.array(*[F.lit(float(w)) for w in lr.coefficients.toArray()])
-    products = F.zip_with(vector_to_array("features"), weights, lambda x, w: x * w)
-    margin = F.aggregate(products, F.lit(float(lr.intercept)), lambda acc, v: acc + v)
     return features.select(
-        F.col("campaign").cast("int"), "household_key", (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("score")
+        F.col("campaign").cast("int"), "household_key", logistic_score(model.stages[-1]).alias("score")
     ).orderBy("campaign", "household_key")
 
 

@@ -5,7 +5,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from basketry.plans import analytics, measures, quality
+from basketry.plans import analytics, measures, quality, trading
 from basketry.plans.warehouse import Warehouse
 from basketry.sources.feeds import FEEDS
 
@@ -13,6 +13,7 @@ CASES = [
     ("revenue_by_department_month", analytics.revenue_by_department_month, analytics.REVENUE_BY_DEPARTMENT_MONTH_SQL),
     ("revenue_kpis", measures.revenue_kpis, measures.REVENUE_KPIS_SQL),
     ("top_stores", measures.top_stores, measures.TOP_STORES_SQL),
+    ("store_week_basket_trend", trading.store_week_basket_trend, trading.STORE_WEEK_BASKET_TREND_SQL),
     ("coupon_discount_share", measures.coupon_discount_share, measures.COUPON_DISCOUNT_SHARE_SQL),
     ("dq_bronze_duplicates", lambda wh: quality.dq_bronze_duplicates(wh.bronze("coupon")), quality.DQ_BRONZE_DUPLICATES_SQL),
     ("dq_bronze_blanks", lambda wh: quality.dq_bronze_blanks(wh.bronze("product")), quality.DQ_BRONZE_BLANKS_SQL),
