@@ -94,7 +94,7 @@ def product_recommendations(wh: Warehouse, n: int = 10, half_life: int = 60) ->
     weight = F.pow(F.lit(0.5), F.datediff(start, F.col("date_key")) / F.lit(half_life))
     own = days.groupBy("household_key", "product_id").agg(F.sum(weight).alias("weight"))
     sellers = own.groupBy("product_id").agg(F.sum("weight").alias("sold")).join(
-        wh.dim_product.select("product_id", "commodity_desc"), "product_id"
+        wh.dim_product.select("product_id", "commodity_desc"), "product_id", "left"
     )
 
     def best(df: DataFrame, key: str, *order: Column) -> DataFrame:

@@ -60,7 +60,7 @@ def test_recommendations_start_with_own_products_and_fill_up(spark):
     products = [dict(PRODUCT, PRODUCT_ID=100 + i, COMMODITY_DESC=f"C{i // 6}") for i in range(12)]
     lines = [dict(LINE, household_key=1, PRODUCT_ID=100 + i, DAY=d) for i in range(12) for d in range(1, 3 + i)]
     lines += [dict(LINE, household_key=2, PRODUCT_ID=101, DAY=5), dict(LINE, household_key=2, PRODUCT_ID=111, DAY=60)]
-    rows = predictions.product_recommendations(tiny_warehouse(spark, transaction_data=lines)).collect()
+    rows = predictions.product_recommendations(tiny_warehouse(spark, transaction_data=lines, product=products)).collect()
     lists = {h: [r.product_id for r in rows if r.household_key == h] for h in (1, 2)}
     assert lists[1] == list(range(111, 101, -1))
     assert lists[2] == [101, 105, 104, 103, 102, 100, 111, 110, 109, 108]
