@@ -1,149 +1,102 @@
-"""Incremental maintenance of the published model between full rebuilds.
+"""Merging arrivals into the published model between full rebuilds.
 
-Transaction uploads are merged into the sales fact one upload at a time. The fact and
-the per-upload pieces of its store and date dimensions are partitioned by upload id
-and written with dynamic partition overwrite, so merging an upload touches only its
-own partition and re-sending an upload replaces its earlier lines instead of adding
-them twice. The dimensions are re-aggregated from their small per-upload pieces.
-
-Households are kept current by an upsert that keeps every key ever seen and every
-demographics row received, so the result does not depend on arrival order.
+An upload's lines are written once, beside the sales fact that is there, and published
+together with the dimensions that they extend by one entry of the store's log. Readers see
+all of a merge or nothing of it. An upload sent again takes the place of its earlier lines.
+A full rebuild gathers the uploads into one table again. Only one merge may run at a time.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+import hashlib
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.cleaning import DAY_ONE
+from basketry.operators.checks import foreign_key_violations, union_all
 from basketry.operators.conform import conform
 from basketry.operators.keys import with_row_ids
 from basketry.plans import gold, silver
-from basketry.session import path_join, run_date
-from basketry.sources.store import LayerStore, is_missing_path
+from basketry.session import run_date
+from basketry.sources.store import LayerStore
+
 
-UPLOAD = "upload_id"
+class ForeignKeyViolation(Exception):
+    """An upload names a row that a dimension does not have."""
 
-# Fact columns other than the surrogate id.
-FACT_COLUMNS = [c.split()[0] for c in gold.GOLD_SCHEMAS["fact_sales"].split(", ")][1:]
 
+def merge_upload(
+    store: LayerStore, bronze_upload: DataFrame, upload_id: str, processed_at: str | None = None, anchor: str = DAY_ONE
+) -> int:
+    """Clean an upload of basket lines and merge it into the published sales fact.
 
-class ForeignKeyViolation(Exception):
-    """An upload names a product that the catalogue does not have."""
-
-
-class IncrementalSales:
-    """The sales fact with its store and date dimensions, maintained upload by upload."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.fact_path = path_join(self.root, "fact_sales")
-        self.stores_path = path_join(self.root, "dim_store_parts")
-        self.dates_path = path_join(self.root, "dim_date_parts")
-
-    def _read(self, path: str, schema: str) -> DataFrame | None:
-        """A merged table without its marker rows, or None before the first upload."""
-        try:
-            table = self.spark.read.schema(schema).parquet(path)
-        except AnalysisException as error:
-            if is_missing_path(error):
-                return None
-            raise
-        return table.where(F.col(table.columns[0]).isNotNull())
-
-    def fact(self) -> DataFrame:
-        """The merged fact with its sale ids and upload ids."""
-        df = self._read(self.fact_path, gold.GOLD_SCHEMAS["fact_sales"] + f", {UPLOAD} string")
-        if df is None:
-            raise FileNotFoundError(f"no upload merged under {self.root}")
-        return df
-
-    def merge_upload(
-        self, bronze_upload: DataFrame, upload_id: str, dim_product: DataFrame, processed_at: str | None = None, anchor: str = DAY_ONE
-    ) -> int:
-        """Clean an upload and merge it, replacing any earlier delivery of the same upload.
-
-        Product references are checked before anything is written. New lines are
-        numbered after the largest sale id of the other uploads. Returns the lines merged.
-        """
-        lines = gold.fact_sales_lines(silver.silver_transactions(bronze_upload, processed_at or run_date(), anchor, lineage=False))
-        orphans = lines.select("product_id").join(dim_product.select("product_id"), "product_id", "left_anti").limit(1).count()
-        if orphans:
-            raise ForeignKeyViolation(f"upload {upload_id} names products missing from the catalogue")
-        existing = self._read(self.fact_path, f"sale_id bigint, {UPLOAD} string")
-        offset = 0
-        if existing is not None:
-            top = existing.where(F.col(UPLOAD) != upload_id).agg(F.max("sale_id")).first()[0]
-            offset = int(top or 0)
-        numbered = with_row_ids(lines, "sale_id").withColumn("sale_id", F.col("sale_id") + F.lit(offset))
-        tagged = numbered.withColumn(UPLOAD, F.lit(upload_id))
-        stores = tagged.select("store_id").distinct().withColumn(UPLOAD, F.lit(upload_id))
-        dates = tagged.groupBy("date_key").agg(F.min("week_no").alias("week_no")).withColumn(UPLOAD, F.lit(upload_id))
-        self._write(stores, self.stores_path, upload_id)
-        self._write(dates, self.dates_path, upload_id)
-        obs = Observation(f"merge_{upload_id}")
-        self._write(tagged.observe(obs, F.count(F.lit(1)).alias("rows")), self.fact_path, upload_id)
-        return int(obs.get["rows"])
-
-    @staticmethod
-    def _write(df: DataFrame, path: str, upload_id: str) -> None:
-        """Replace an upload's partition.
-
-        A marker row without values goes with it, so that an upload of which no line is
-        left still replaces its earlier delivery.
-        """
-        blank = [F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema if f.name != UPLOAD]
-        marker = df.sparkSession.range(1).select(*blank, F.lit(upload_id).alias(UPLOAD))
-        marked = df.unionByName(marker)
-        marked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(UPLOAD).parquet(path)
-
-    def dim_store(self) -> DataFrame:
-        parts = self._read(self.stores_path, f"store_id bigint, {UPLOAD} string")
-        return parts.select("store_id").distinct()
-
-    def dim_date(self, redemption_dates: DataFrame | None = None) -> DataFrame:
-        """Dates of all merged lines (and of redemptions), week_no the minimum over all lines."""
-        parts = self._read(self.dates_path, f"date_key date, week_no int, {UPLOAD} string").select("date_key", F.col("week_no").cast("bigint"))
-        if redemption_dates is not None:
-            parts = parts.unionByName(redemption_dates.select("date_key", F.lit(None).cast("bigint").alias("week_no")))
-        per_date = parts.groupBy("date_key").agg(F.min("week_no").alias("week_no"))
-        return conform(
-            per_date.select(
-                "date_key", F.year("date_key").alias("year"), F.month("date_key").alias("month"),
-                F.date_format("date_key", "MMM").alias("month_name"), F.quarter("date_key").alias("quarter"), "week_no",
-            ),
-            gold.GOLD_SCHEMAS["dim_date"],
-            "dim_date",
-        )
-
-
-def upsert_households(
-    spark: SparkSession, root: str, active_keys: DataFrame | None = None, demographics: DataFrame | None = None
-) -> DataFrame:
-    """Insert newly active households and apply arriving demographics; return the dimension.
-
-    State is two tables under ``root``: every household key seen active, and the latest
-    demographics row received per key (silver form). Each call writes both as new
-    versions, then the dimension is their left join with 'Unknown' for null descriptors.
-    Keys are never duplicated or deleted.
+    The store, date and household dimensions gain what the lines name; products must be in
+    the catalogue. All references are checked before the merge is published. New lines are
+    numbered after the largest sale id of the others. Returns the lines merged.
+    """
+    parts = store.parts("gold")
+    version = store.new_version()
+    table = f"fact_sales-{hashlib.sha1(upload_id.encode()).hexdigest()[:16]}"
+    others = [part for part in parts["fact_sales"] if not part.endswith(f"/{table}")]
+    resent = len(others) < len(parts["fact_sales"])
+
+    def current(name: str) -> DataFrame:
+        return store.read_parts("gold", parts[name])
+
+    fact = store.read_parts("gold", others) if others else current("fact_sales").limit(0)
+    last_id = fact.agg(F.max("sale_id")).first()[0] or 0
+    lines = gold.fact_sales_lines(silver.silver_transactions(bronze_upload, processed_at or run_date(), anchor, lineage=False))
+    numbered = with_row_ids(lines, "sale_id").withColumn("sale_id", F.col("sale_id") + F.lit(last_id))
+    merged = store.write_tables("gold", version, {table: numbered})[table]
+    new = store.read("gold", table, version)
+
+    # What the replaced lines alone had brought goes, so a re-sent upload looks at all other lines.
+    stores = (fact if resent else current("dim_store")).select("store_id").unionByName(new.select("store_id"))
+    dates = (fact if resent else current("dim_date")).select("date_key", "week_no").unionByName(new.select("date_key", "week_no"))
+    redeemed = current("fact_coupon_redemption").select(F.col("date_key").alias("redemption_date"))
+    dimensions = {
+        "dim_store": gold.dim_store(stores),
+        "dim_date": gold.dim_date(dates.withColumnRenamed("date_key", "transaction_date"), redeemed),
+        "dim_household": _with_households(store, current("dim_household"), new),
+    }
+    store.write_tables("gold", version, dimensions)
+
+    def parent(name: str) -> DataFrame:
+        return store.read("gold", name, version) if name in dimensions else current(name)
+
+    references = [(column, name) for child, column, name in gold.FOREIGN_KEYS if child == "fact_sales"]
+    checks = union_all(foreign_key_violations(new, "fact_sales", column, parent(name), name) for column, name in references)
+    orphans = checks.where(F.col("orphan_rows") > 0).collect()
+    if orphans:
+        raise ForeignKeyViolation(f"upload {upload_id} rejected: {[r.asDict() for r in orphans]}")
+    store.publish("gold", version, ["fact_sales", *dimensions], {"fact_sales": [*others, f"version={version}/{table}"]})
+    return merged
+
+
+def _with_households(store: LayerStore, dimension: DataFrame, active: DataFrame) -> DataFrame:
+    """The household dimension with the households of ``active`` that it lacks."""
+    missing = active.select("household_key").distinct().join(dimension, "household_key", "left_anti")
+    return dimension.unionByName(household_dimension(missing, store.read("silver", "households")))
+
+
+def upsert_households(store: LayerStore, active: DataFrame | None = None, demographics: DataFrame | None = None) -> DataFrame:
+    """Insert newly active households and apply arriving demographics; return the published dimension.
+
+    ``demographics`` are cleaned rows. They replace those of the same households in the
+    silver table first, which also keeps them for households that become active later. Keys
+    are never repeated or removed.
     """
-    store = LayerStore(spark, root)
-    keys = store.read("upsert", "keys") if store.has("upsert") else None
-    demo = store.read("upsert", "demographics") if store.has("upsert") else None
-    demo_schema = "household_key bigint, " + ", ".join(f"{c} string" for c in silver.HOUSEHOLD_TEXT)
-    if keys is None:
-        keys = spark.createDataFrame([], "household_key bigint")
-        demo = spark.createDataFrame([], demo_schema)
-    if active_keys is not None:
-        keys = keys.unionByName(active_keys.select(F.col("household_key").cast("bigint")))
-    keys = keys.distinct()
+    dimension = store.read("gold", "dim_household")
     if demographics is not None:
-        incoming = demographics.select("household_key", *silver.HOUSEHOLD_TEXT)
-        demo = demo.join(incoming.select("household_key"), "household_key", "left_anti").unionByName(incoming)
-    store.write_version("upsert", {"keys": keys, "demographics": demo})
-    return household_dimension(store.read("upsert", "keys"), store.read("upsert", "demographics"))
+        known = store.read("silver", "households")
+        kept = known.join(demographics.select("household_key"), "household_key", "left_anti")
+        store.write_version("silver", {"households": kept.unionByName(demographics.select(*known.columns))})
+        dimension = household_dimension(dimension.select("household_key"), store.read("silver", "households"))
+    if active is not None:
+        dimension = _with_households(store, dimension, active)
+    store.write_version("gold", {"dim_household": dimension})
+    return store.read("gold", "dim_household")
 
 
 def household_dimension(keys: DataFrame, demographics: DataFrame) -> DataFrame:

@@ -55,15 +55,15 @@ class Warehouse:
     def from_store(cls, spark: SparkSession, store, **kwargs) -> Warehouse:
         """Layers read from tables published by the build jobs in a ``LayerStore``.
 
-        The gold version is fixed when the warehouse is opened, so every gold table it
-        reads comes from the same build even if a new one is published meanwhile.
+        The folders of the gold tables are fixed when the warehouse is opened, so all of
+        them fit together even if a new build or merge is published meanwhile.
         """
-        gold_version = store.current_version("gold")
+        gold_parts = store.parts("gold")
         return cls(
             spark,
             lambda name: store.read("bronze", name),
             silver_reader=lambda name: store.read("silver", name),
-            gold_reader=lambda name: store.read("gold", name, gold_version),
+            gold_reader=lambda name: store.read_parts("gold", gold_parts[name]),
             **kwargs,
         )
 

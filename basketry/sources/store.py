@@ -4,8 +4,11 @@ Each layer (bronze, silver, gold, ...) is a folder of Parquet tables. A build wr
 its tables into a fresh version folder, runs its validation on what was written, and
 only then appends the version's entries to the layer's ``_published`` log in one file.
 Readers use, per table, the latest published version holding it, so they never see a
-half-written or failed build, and a failed build leaves the previous version untouched. Publishing is a single small
-append committed by Spark's output committer.
+half-written or failed build, and a failed build leaves the previous
+version untouched. Publishing is a single small append committed by Spark's output committer.
+
+A published table is one or more folders, so a merge can publish new rows beside folders of
+earlier versions without copying them.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ def is_missing_path(error: AnalysisException) -> bool:
 class LayerStore:
     """Versioned Parquet tables under one root folder."""
 
-    LOG_SCHEMA = "version string, table_name string, published_at string"
+    LOG_SCHEMA = "version string, table_name string, published_at string, parts array<string>"
 
     def __init__(self, spark: SparkSession, root: str, parallel_writes: int = 4):
         self.spark = spark
@@ -46,19 +49,39 @@ class LayerStore:
     def version_dir(self, layer: str, version: str) -> str:
         return path_join(self.layer_dir(layer), f"version={version}")
 
-    def current_version(self, layer: str, table: str | None = None) -> str | None:
-        """The latest published version of a layer (holding ``table`` if given), or None."""
+    def _log(self, layer: str) -> DataFrame | None:
         try:
-            log = self.spark.read.schema(self.LOG_SCHEMA).json(self._log_dir(layer))
+            return self.spark.read.schema(self.LOG_SCHEMA).json(self._log_dir(layer))
         except AnalysisException as error:
             if is_missing_path(error):
                 return None
             raise
+
+    def current_version(self, layer: str, table: str | None = None) -> str | None:
+        """The latest published version of a layer (holding ``table`` if given), or None."""
+        log = self._log(layer)
+        if log is None:
+            return None
         if table is not None:
             log = log.where(F.col("table_name") == table)
         row = log.agg(F.max("version").alias("v")).first()
         return row["v"] if row else None
 
+    def parts(self, layer: str) -> dict[str, list[str]]:
+        """The folders, relative to the layer, that hold each published table now."""
+        log = self._log(layer)
+        if log is None:
+            return {}
+        latest = log.groupBy("table_name").agg(F.max_by(F.struct("version", "parts"), "version").alias("at"))
+        return {
+            r["table_name"]: list(r["at"]["parts"] or [path_join(f"version={r['at']['version']}", r["table_name"])])
+            for r in latest.collect()
+        }
+
+    def read_parts(self, layer: str, parts: list[str]) -> DataFrame:
+        """The rows of some folders of a layer."""
+        return self.spark.read.parquet(*[path_join(self.layer_dir(layer), part) for part in parts])
+
     def table_path(self, layer: str, table: str, version: str | None = None) -> str:
         version = version or self.current_version(layer, table)
         if version is None:
@@ -66,8 +89,13 @@ class LayerStore:
         return path_join(self.version_dir(layer, version), table)
 
     def read(self, layer: str, table: str, version: str | None = None) -> DataFrame:
-        """A published table of a layer."""
-        return self.spark.read.parquet(self.table_path(layer, table, version))
+        """A published table of a layer, or the table that a build wrote as ``version``."""
+        if version is not None:
+            return self.spark.read.parquet(self.table_path(layer, table, version))
+        parts = self.parts(layer)
+        if table not in parts:
+            raise FileNotFoundError(f"layer {layer} has no published {table} under {self.root}")
+        return self.read_parts(layer, parts[table])
 
     def read_gold(self, table: str) -> DataFrame:
         return self.read("gold", table)
@@ -94,7 +122,16 @@ class LayerStore:
         it gets the version name and the row counts. The version is then never published.
         """
         version = self.new_version()
+        counts = self.write_tables(layer, version, tables, partition_by)
+        if validate is not None:
+            validate(version, counts)
+        self.publish(layer, version, list(tables))
+        return version, counts
 
+    def write_tables(
+        self, layer: str, version: str, tables: Mapping[str, DataFrame], partition_by: Mapping[str, list[str]] | None = None
+    ) -> dict[str, int]:
+        """Write tables into a version that is not published yet; returns their row counts."""
         def write_one(name: str, df: DataFrame) -> int:
             obs = Observation(f"rows_{name}_{version}")
             observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
@@ -109,14 +146,14 @@ class LayerStore:
         # the cluster idle; any failure aborts the version before it is published.
         with ThreadPoolExecutor(max_workers=max(1, min(self.parallel_writes, len(tables)))) as pool:
             futures = {name: pool.submit(write_one, name, df) for name, df in tables.items()}
-            counts = {name: f.result() for name, f in futures.items()}
-        if validate is not None:
-            validate(version, counts)
-        self.publish(layer, version, list(tables))
-        return version, counts
+            return {name: f.result() for name, f in futures.items()}
 
-    def publish(self, layer: str, version: str, tables: list[str]) -> None:
-        """Make ``version`` current for ``tables`` with one committed append of one file."""
+    def publish(self, layer: str, version: str, tables: list[str], parts: Mapping[str, list[str]] | None = None) -> None:
+        """Make ``version`` current for ``tables`` with one committed append of one file.
+
+        ``parts`` names the folders of tables that are not simply this version's own.
+        """
         stamp = datetime.now(timezone.utc).isoformat()
-        entry = self.spark.createDataFrame([(version, t, stamp) for t in tables], self.LOG_SCHEMA)
+        rows = [(version, t, stamp, (parts or {}).get(t)) for t in tables]
+        entry = self.spark.createDataFrame(rows, self.LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").json(self._log_dir(layer))

@@ -6,10 +6,13 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from basketry.functions.cleaning import strict_double
-from basketry.plans import build, measures
-from basketry.plans.incremental import IncrementalSales
+from basketry.plans import build, gold, measures
+from basketry.plans.incremental import ForeignKeyViolation, merge_upload, upsert_households
+from basketry.plans.validation import assert_valid
+from basketry.plans.warehouse import Warehouse
 from basketry.sources.bronze import bronze_tables
 from basketry.sources.feeds import FEED_COLUMNS, read_feed
 from basketry.sources.store import LayerStore
@@ -62,18 +65,49 @@ def test_csv_keeps_empty_fields_and_line_breaks(spark, tmp_path):
     assert row == ("1", "2", "A\nB", "National", "", "null", " 16 OZ")
 
 
+def _published_model(spark, folder: str, **feeds) -> LayerStore:
+    store = LayerStore(spark, folder)
+    wh = tiny_warehouse(spark, **feeds)
+    store.write_version("silver", {"households": wh.households})
+    store.write_version("gold", build.gold_tables(wh))
+    return store
+
+
+def _upload(spark, **changes):
+    upload = text_frame(spark, "transaction_data", [dict(DEFAULT_ROWS["transaction_data"][0], **changes)])
+    return upload.withColumns({"_source_file": F.lit("u"), "_loaded_at": F.lit("2024-01-01")})
+
+
 def test_resent_upload_without_lines_removes_the_earlier_ones(spark, tmp_path):
-    wh = tiny_warehouse(spark)
-    sales = IncrementalSales(spark, str(tmp_path / "fact"))
-    line = DEFAULT_ROWS["transaction_data"][0]
-    lineage = {"_source_file": "u1", "_loaded_at": "2024-01-01"}
-    upload = lambda **changes: spark.createDataFrame(
-        text_frame(spark, "transaction_data", [dict(line, **changes)]).toPandas().assign(**lineage)
-    )
-    sales.merge_upload(upload(), "u1", wh.dim_product)
-    assert sales.fact().count() == 1
-    sales.merge_upload(upload(QUANTITY=0, SALES_VALUE="0"), "u1", wh.dim_product)
-    assert sales.fact().count() == 0 and sales.dim_store().count() == 0
+    store = _published_model(spark, str(tmp_path), transaction_data=[])
+    merge_upload(store, _upload(spark), "u1")
+    assert store.read_gold("fact_sales").count() == 1
+    merge_upload(store, _upload(spark, QUANTITY=0, SALES_VALUE="0"), "u1")
+    assert store.read_gold("fact_sales").count() == 0 and store.read_gold("dim_store").count() == 0
+
+
+def test_reports_follow_a_merge_and_a_rejected_merge_changes_nothing(spark, tmp_path):
+    store = _published_model(spark, str(tmp_path))
+    merge_upload(store, _upload(spark, household_key=9, STORE_ID=8, DAY=20, SALES_VALUE="4"), "u1")
+
+    def state():
+        wh = Warehouse.from_store(spark, store)
+        assert_valid(wh.gold_table)
+        return float(measures.revenue_kpis(wh).first()[0]), *[wh.gold_table(t).count() for t in gold.GOLD_TABLES]
+
+    before = state()
+    assert before[0] == 6.5 and {r[0] for r in store.read_gold("fact_sales").select("sale_id").collect()} == {1, 2}
+    with pytest.raises(ForeignKeyViolation):
+        merge_upload(store, _upload(spark, PRODUCT_ID=999, STORE_ID=11), "u2")
+    assert state() == before
+
+
+def test_demographics_update_households_in_place(spark, tmp_path):
+    store = _published_model(spark, str(tmp_path), hh_demographic=[])
+    late = tiny_warehouse(spark, hh_demographic=[dict(DEFAULT_ROWS["hh_demographic"][0], household_key=h) for h in (1, 2)])
+    upsert_households(store, demographics=late.households)
+    rows = upsert_households(store, active=spark.createDataFrame([(1,), (2,), (3,)], "household_key bigint"))
+    assert {(r.household_key, r.age_desc) for r in rows.collect()} == {(1, "35-44"), (2, "35-44"), (3, "Unknown")}
 
 
 def test_storage_errors_are_not_taken_for_an_empty_layer(spark, tmp_path):
