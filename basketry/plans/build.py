@@ -12,11 +12,13 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.operators.checks import union_all
 from basketry.plans import gold, silver
 from basketry.plans.validation import assert_valid, conform_schema_report
 from basketry.plans.warehouse import Warehouse
 from basketry.session import configure, run_date, work_root
 from basketry.sources.bronze import land_bronze
+from basketry.sources.feeds import FEED_COLUMNS
 from basketry.sources.store import LayerStore
 
 # Column that names the month partition of the date layout.
@@ -46,6 +48,26 @@ def run_bronze_load(spark: SparkSession, feed_dir: str) -> DataFrame:
     return bronze_load(store_for(spark, feed_dir), feed_dir)
 
 
+def landed_columns(store: LayerStore) -> DataFrame:
+    """Rows, empty and distinct values and characters of every feed column in bronze.
+
+    Comparing it with the same figures of the files shows whether landing altered a value.
+    Equal values are counted together first, so the lengths of repeated ones are added up
+    without moving their rows.
+    """
+    reports = []
+    for feed, columns in FEED_COLUMNS.items():
+        values = store.read("bronze", feed.lower()).select(*columns).unpivot([], columns, "column_name", "value")
+        counted = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+        reports.append(counted.groupBy("column_name").agg(
+            F.sum("n").alias("rows"),
+            F.sum(F.when(F.col("value") == "", F.col("n")).otherwise(0)).alias("empty_values"),
+            F.count("value").alias("distinct_values"),
+            F.coalesce(F.sum(F.length("value") * F.col("n")), F.lit(0)).alias("characters"),
+        ).select(F.lit(feed.lower()).alias("table_name"), "*"))
+    return union_all(reports).orderBy("table_name", "column_name")
+
+
 # ---------------------------------------------------------------------------
 # Silver
 
