@@ -7,7 +7,9 @@ documents that meet there are compared.
 
 Counting shingles is the large part. Tasks pack the hashes of many documents into one row
 for each range of hashes, a few bytes a shingle, and get back only the shingles that other
-documents have too. Documents with too many shingles of their own cannot link and drop out.
+documents have too. A shingle that many documents of a pack share is counted there and
+travels once for all of them, so the most common one costs its range a few bytes a pack.
+Documents with too many shingles of their own cannot link and drop out.
 
 In a group that shares a shingle, every document is first compared with one centre, the
 document with the smallest share of shingles of its own. Only documents that this leaves in
@@ -23,6 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,36 +48,65 @@ PARTS = 8
 
 @dataclass(frozen=True)
 class ShingleJoin:
-    """Shingle width, least similarity in percent, and sizes of the exchange between tasks."""
+    """Shingle width, least similarity in percent, and sizes of the exchange between tasks.
+
+    Shingles that ``pack_common`` documents of a pack share are counted inside the pack.
+    """
 
     width: int = 5
     percent: int = 75
     range_bytes: int = 16 << 20
     pack_shingles: int = 1 << 20
+    pack_common: int = 4
+
+
+_PACKED = "range int, pack long, docs binary, hashes binary, counts binary, ids array<long>, rows array<long>, sizes array<long>, digests array<binary>"
+_PACKED_SCHEMA = pa.schema(
+    [("range", pa.int32()), ("pack", pa.int64()), *[(c, pa.binary()) for c in ("docs", "hashes", "counts")],
+     *[(c, pa.list_(pa.int64())) for c in ("ids", "rows", "sizes")], ("digests", pa.list_(pa.binary()))]
+)
+HASH_BYTES, DOC_BYTES, COUNT_BYTES = HASH_BITS // 8, 3, 5
 
 
-_PACKED = "range int, pack long, docs binary, hashes binary, ids array<long>, rows array<long>, sizes array<long>, digests array<binary>"
-_PACKED_NAMES = ["range", "pack", "docs", "hashes", "ids", "rows", "sizes", "digests"]
+def _packed_rows(rows: list[tuple]) -> pa.Table:
+    """Rows of the exchange; those that end early have nulls in the columns about documents."""
+    full = [(*r, *[None] * (len(_PACKED_SCHEMA) - len(r))) for r in rows]
+    return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*full), _PACKED_SCHEMA)], schema=_PACKED_SCHEMA)
+
+
+def _runs(ranked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and length of each run of equal values."""
+    first = np.flatnonzero(np.concatenate(([ranked.size > 0], ranked[1:] != ranked[:-1])))
+    return first, np.diff(np.append(first, ranked.size))
 
 
 def _pack(docs: DataFrame, ranges: int, plan: ShingleJoin) -> DataFrame:
-    """Rows of hashes by range, and for each pack one row with its documents."""
+    """Rows of hashes by range, and for each pack one row with its documents and common shingles."""
+    edges = np.arange(ranges + 1, dtype=np.uint64) * np.uint64(-(-(1 << HASH_BITS) // ranges))
+
+    def by_range(hashes: np.ndarray) -> Iterator[tuple[int, slice]]:
+        cuts = np.searchsorted(hashes, edges)
+        return ((k, slice(cuts[k], cuts[k + 1])) for k in np.flatnonzero(np.diff(cuts)).tolist())
 
-    def flush(sets: list[np.ndarray], ids: list, rows_of: list[int]) -> pa.RecordBatch:
+    def flush(sets: list[np.ndarray], ids: list, rows_of: list[int]) -> list[pa.RecordBatch]:
         hashes = np.concatenate(sets) >> np.uint64(64 - HASH_BITS)
         owner = np.repeat(np.arange(len(sets), dtype=np.uint64), [s.size for s in sets])
         order = np.argsort(hashes)
         hashes, owner = hashes[order], owner[order]
-        place = (hashes * np.uint64(ranges)) >> np.uint64(HASH_BITS)
-        cuts = np.searchsorted(place, np.arange(ranges + 1, dtype=np.uint64))
+        first, sizes = _runs(hashes)
+        many = sizes >= plan.pack_common
+        here = np.repeat(many, sizes)
         pack, rows = rows_of[0], []
-        for k in np.flatnonzero(np.diff(cuts)).tolist():
-            a, b = cuts[k], cuts[k + 1]
-            rows.append((k, pack, pack_integers(owner[a:b], 3), pack_integers(hashes[a:b], HASH_BITS // 8), None, None, None, None))
+        alone, owners = hashes[~here], owner[~here]
+        for k, at in by_range(alone):
+            rows.append((k, pack, pack_integers(owners[at], DOC_BYTES), pack_integers(alone[at], HASH_BYTES)))
+        common, counts = hashes[first[many]], sizes[many].astype(np.uint64)
+        for k, at in by_range(common):
+            rows.append((k, pack, None, pack_integers(common[at], HASH_BYTES), pack_integers(counts[at], COUNT_BYTES)))
         digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
-        rows.append((pack % ranges, pack, None, None, ids, rows_of, [s.size for s in sets], digests))
-        kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), *[pa.list_(pa.int64())] * 3, pa.list_(pa.binary())]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], _PACKED_NAMES)
+        own = pack_integers(owner[here], DOC_BYTES), pack_integers(hashes[here], HASH_BYTES)
+        rows.append((pack % ranges, pack, *own, None, ids, rows_of, [s.size for s in sets], digests))
+        return _packed_rows(rows).to_batches()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets, ids, rows_of, held = [], [], [], 0
@@ -88,10 +120,10 @@ def _pack(docs: DataFrame, ranges: int, plan: ShingleJoin) -> DataFrame:
                 sets, ids, rows_of = sets + new, ids + doc_ids[a:b], rows_of + rows[a:b]
                 held += sum(s.size for s in new)
                 if held >= plan.pack_shingles or len(sets) >= 1 << 16:
-                    yield flush(sets, ids, rows_of)
+                    yield from flush(sets, ids, rows_of)
                     sets, ids, rows_of, held = [], [], [], 0
         if sets:
-            yield flush(sets, ids, rows_of)
+            yield from flush(sets, ids, rows_of)
 
     numbered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", row_key().alias("row"))
     return numbered.mapInArrow(pack, _PACKED)
@@ -99,50 +131,55 @@ def _pack(docs: DataFrame, ranges: int, plan: ShingleJoin) -> DataFrame:
 
 def _count_range(table: pa.Table) -> pa.Table:
     """Keep the shingles of a range that more than one document has, with their numbers of documents."""
-    packs, docs, hashes = (table.column(c).to_pylist() for c in ("pack", "docs", "hashes"))
-    held = [k for k, h in enumerate(hashes) if h is not None]
-    out = [table.filter(pa.array([h is None for h in hashes])).append_column("counts", pa.nulls(len(hashes) - len(held), pa.binary()))]
-    if held:
-        parts = [unpack_integers(hashes[k], HASH_BITS // 8) for k in held]
+    about = pc.is_valid(table.column("ids"))
+    out, sent = [table.filter(about).cast(_PACKED_SCHEMA)], table.filter(pc.invert(about))
+    packs, docs, hashes, counts = (sent.column(c).to_pylist() for c in ("pack", "docs", "hashes", "counts"))
+    if packs:
+        parts = [unpack_integers(h, HASH_BYTES) for h in hashes]
         every = np.concatenate(parts)
+        times = np.concatenate([np.ones(p.size, np.uint64) if c is None else unpack_integers(c, COUNT_BYTES) for p, c in zip(parts, counts)])
         order = np.argsort(every)
-        ranked = every[order]
-        first = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
-        sizes = np.diff(np.append(first, ranked.size))
-        count = np.empty(every.size, dtype=np.uint64)
-        count[order] = np.repeat(sizes, sizes).astype(np.uint64)
+        first, sizes = _runs(every[order])
+        total = np.empty(every.size, dtype=np.uint64)
+        total[order] = np.repeat(np.add.reduceat(times[order], first), sizes)
         rows, at = [], 0
-        for k, part in zip(held, parts):
-            own = count[at : at + part.size]
+        for pack, owners, part in zip(packs, docs, parts):
+            of_all = total[at : at + part.size]
             at += part.size
-            kept = own > 1
+            kept = of_all > 1
             if kept.any():
-                owner = unpack_integers(docs[k], 3)[kept]
-                rows.append((0, packs[k], pack_integers(owner, 3), pack_integers(part[kept], HASH_BITS // 8), None, None, None, None, pack_integers(own[kept], 5)))
+                owners = owners and pack_integers(unpack_integers(owners, DOC_BYTES)[kept], DOC_BYTES)
+                rows.append((0, pack, owners, pack_integers(part[kept], HASH_BYTES), pack_integers(of_all[kept], COUNT_BYTES)))
         if rows:
-            out.append(pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), out[0].schema.types)], names=out[0].column_names))
+            out.append(_packed_rows(rows))
     return pa.concat_tables(out)
 
 
+def _joined(packed: list[bytes], size: int) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *[unpack_integers(p, size) for p in packed]])
+
+
 def _regroup(percent: int):
     def regroup(table: pa.Table) -> pa.Table:
         """The documents of a pack with their shared shingles, rarest first; none for documents that cannot link."""
-        columns = {c: table.column(c).to_pylist() for c in table.column_names}
-        about = next(k for k, ids in enumerate(columns["ids"]) if ids is not None)
-        ids, rows, sizes, digests = (columns[c][about] for c in ("ids", "rows", "sizes", "digests"))
-        held = [k for k, h in enumerate(columns["hashes"]) if h is not None]
-        empty = [np.zeros(0, np.uint64)]
-        owner = np.concatenate(empty + [unpack_integers(columns["docs"][k], 3) for k in held]).astype(np.int64)
-        hashes = np.concatenate(empty + [unpack_integers(columns["hashes"][k], HASH_BITS // 8) for k in held])
-        count = np.concatenate(empty + [unpack_integers(columns["counts"][k], 5) for k in held])
+        rows_in = table.to_pylist()
+        about = next(r for r in rows_in if r["ids"] is not None)
+        single = [r for r in rows_in if r["ids"] is None and r["docs"] is not None]
+        common = [r for r in rows_in if r["docs"] is None]
+        names, totals = _joined([r["hashes"] for r in common], HASH_BYTES), _joined([r["counts"] for r in common], COUNT_BYTES)
+        by_name = np.argsort(names)
+        here = unpack_integers(about["hashes"], HASH_BYTES)
+        counts_here = totals[by_name[np.searchsorted(names, here, sorter=by_name)]]
+        owner = _joined([r["docs"] for r in [*single, about]], DOC_BYTES).astype(np.int64)
+        hashes = np.concatenate([_joined([r["hashes"] for r in single], HASH_BYTES), here])
+        count = np.concatenate([_joined([r["counts"] for r in single], COUNT_BYTES), counts_here])
         order = np.lexsort((hashes, count, owner))
         hashes = hashes[order].astype(np.int64)
-        bounds = np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=len(ids)))))
+        sizes = about["sizes"]
+        bounds = np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=len(sizes)))))
         shared = [hashes[a:b] if b > a and 100 * (b - a) >= percent * n else None for a, b, n in zip(bounds[:-1], bounds[1:], sizes)]
-        names = ["row", "doc_id", "n_shingles", "digest", "shingles"]
-        return pa.Table.from_arrays(
-            [*(pa.array(c, pa.int64()) for c in (rows, ids, sizes)), pa.array(digests, pa.binary()), pa.array(shared, pa.list_(pa.int64()))], names=names
-        )
+        columns = [*(pa.array(about[c], pa.int64()) for c in ("rows", "ids", "sizes")), pa.array(about["digests"], pa.binary())]
+        return pa.Table.from_arrays([*columns, pa.array(shared, pa.list_(pa.int64()))], names=["row", "doc_id", "n_shingles", "digest", "shingles"])
 
     return regroup
 
@@ -155,7 +192,7 @@ def shared_shingles(docs: DataFrame, plan: ShingleJoin = ShingleJoin()) -> DataF
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     packed = _pack(docs, max(8, -(-size // plan.range_bytes)), plan)
-    counted = packed.groupBy("range").applyInArrow(_count_range, _PACKED + ", counts binary")
+    counted = packed.groupBy("range").applyInArrow(_count_range, _PACKED)
     schema = "row long, doc_id long, n_shingles long, digest binary, shingles array<long>"
     return stored(counted.groupBy("pack").applyInArrow(_regroup(plan.percent), schema), "shingles")
 
