@@ -42,16 +42,17 @@ def frequent_commodity_sets(wh: Warehouse, min_support: float = 0.01) -> DataFra
 def commodity_pair_affinity(wh: Warehouse, min_support: float = 0.005) -> DataFrame:
     """Commodity pairs bought together in at least ``min_support`` of baskets.
 
-    Support, confidence both ways and lift come from the frequent pairs and the
-    supports of their single commodities (all frequent, since their pair is).
+    Commodities too rare for any such pair are left out before the pairs of each basket
+    are counted. At most (commodities per basket / ``min_support``) remain.
     """
     baskets = commodity_baskets(wh)
     total = baskets.agg(F.count(F.lit(1))).scalar()
-    sets = frequent_itemsets(baskets, min_support)
-    singles = sets.where(F.col("size") == 1).select(F.col("items")[0].alias("c"), F.col("baskets").alias("n"))
-    pairs = sets.where(F.col("size") == 2).select(
-        F.col("items")[0].alias("commodity_a"), F.col("items")[1].alias("commodity_b"), F.col("baskets").alias("baskets_ab")
-    )
+    enough = F.col("n") >= F.lit(min_support) * total
+    singles = baskets.select(F.explode("items").alias("c")).groupBy("c").agg(F.count(F.lit(1)).alias("n")).where(enough)
+    common = baskets.select(F.array_intersect("items", singles.agg(F.collect_list("c")).scalar()).alias("items"))
+    firsts = common.select("items", F.posexplode("items").alias("at", "commodity_a"))
+    both = firsts.select("commodity_a", F.explode(F.expr("slice(items, at + 2, size(items))")).alias("commodity_b"))
+    pairs = both.groupBy("commodity_a", "commodity_b").agg(F.count(F.lit(1)).alias("n")).where(enough).withColumnRenamed("n", "baskets_ab")
     a = singles.select(F.col("c").alias("commodity_a"), F.col("n").alias("n_a"))
     b = singles.select(F.col("c").alias("commodity_b"), F.col("n").alias("n_b"))
     joined = pairs.join(a, "commodity_a").join(b, "commodity_b")

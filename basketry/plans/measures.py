@@ -8,6 +8,7 @@ household keys only) and join dimensions to that reduced table.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from copy import copy
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -155,19 +156,32 @@ def revenue_by_income_band(wh: Warehouse, mapping: Mapping[str, str] | None = No
 # ---------------------------------------------------------------------------
 # Slicers
 
-def slice_sales(wh: Warehouse, filters: Mapping[str, Column]) -> DataFrame:
-    """Sales lines whose dimension rows satisfy every filter, as report slicers do.
+# The dimensions that each fact can be sliced by, with their keys.
+SLICERS = {
+    "sales": {"dim_date": "date_key", "dim_product": "product_id", "dim_store": "store_id", "dim_household": "household_key"},
+    "redemptions": {"dim_date": "date_key", "dim_household": "household_key", "dim_campaign": "campaign", "dim_coupon": "coupon_upc"},
+    "enrolments": {"dim_household": "household_key", "dim_campaign": "campaign"},
+}
+
 
-    ``filters`` maps a dimension (dim_date, dim_product, dim_store, dim_household) to a
-    predicate on its columns. Each becomes a semi join on the dimension's key, so the
-    fact keeps its own columns and is never widened.
+def slice_warehouse(wh: Warehouse, filters: Mapping[str, Column]) -> Warehouse:
+    """The same warehouse with only the fact rows whose dimension rows satisfy every filter.
+
+    ``filters`` maps a dimension to a predicate on its columns, as report slicers do. Any
+    measure can be computed on the result: ``top_stores(slice_warehouse(wh, filters))``. A
+    fact without a key to a filtered dimension is not filtered by it. Each filter becomes a
+    semi join on the key, so facts are never widened.
     """
-    keys = {"dim_date": "date_key", "dim_product": "product_id", "dim_store": "store_id", "dim_household": "household_key"}
-    sales = wh.sales
-    for dim, predicate in filters.items():
-        key = keys[dim]
-        sales = sales.join(wh.gold_table(dim).where(predicate).select(key), key, "left_semi")
-    return sales
+    unknown = set(filters) - {dim for keys in SLICERS.values() for dim in keys}
+    if unknown:
+        raise ValueError(f"no fact can be sliced by {sorted(unknown)}")
+    sliced = copy(wh)
+    for fact, keys in SLICERS.items():
+        rows = getattr(wh, fact)
+        for dim in filters.keys() & keys.keys():
+            rows = rows.join(wh.gold_table(dim).where(filters[dim]).select(keys[dim]), keys[dim], "left_semi")
+        setattr(sliced, fact, rows)
+    return sliced
 
 
 def sliced_measures(wh: Warehouse, filters: Mapping[str, Column] | None = None) -> DataFrame:
@@ -178,8 +192,7 @@ def sliced_measures(wh: Warehouse, filters: Mapping[str, Column] | None = None)
     """
     if filters is None:
         filters = {"dim_date": F.col("quarter") == 4, "dim_household": F.col("income_desc") != "Unknown"}
-    sliced = slice_sales(wh, filters)
-    agg = sliced.agg(
+    agg = slice_warehouse(wh, filters).sales.agg(
         revenue_sum().alias("revenue"),
         F.count_distinct("basket_id").alias("baskets"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),

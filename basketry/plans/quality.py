@@ -77,49 +77,38 @@ def dq_silver_positive_discount(silver_transactions: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Gold
 
-def _flag_missing(child: DataFrame, key: str, parent: DataFrame, flag: str) -> DataFrame:
-    """Left join to the parent's distinct keys, flagging rows with no parent."""
-    keys = parent.select(key).distinct().withColumn(flag, F.lit(False))
-    joined = child.join(keys, key, "left")
-    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(True)))
+def _orphans(child: DataFrame, key: str, parent: DataFrame, check: str) -> DataFrame:
+    """Rows of ``child`` whose key is null or not in the parent, from one row per key with its count."""
+    used = child.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    return used.join(parent.select(key), key, "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias(check))
 
 
 def dq_gold_report(wh: Warehouse) -> DataFrame:
     """The eleven gold integrity checks with issue counts, most issues first.
 
-    The sales fact is scanned once: its four reference checks are left joins to the
-    dimensions' distinct keys (broadcast by adaptive execution when small) and all
-    seven sales checks are counted in one aggregate.
+    Fact rows are counted per key before their keys are looked up, so a busy store or
+    product costs the join one row.
     """
-    sales = wh.sales.select("product_id", "household_key", "store_id", "date_key", "sales_value", "quantity", "retail_disc")
-    sales = _flag_missing(sales, "product_id", wh.dim_product, "no_product")
-    sales = _flag_missing(sales, "household_key", wh.dim_household, "no_household")
-    sales = _flag_missing(sales, "store_id", wh.dim_store, "no_store")
-    sales = _flag_missing(sales, "date_key", wh.dim_date, "no_date")
-    sales_counts = sales.agg(
-        F.count_if("no_product").alias("orphan_product_fk"),
-        F.count_if("no_household").alias("orphan_household_fk"),
-        F.count_if("no_store").alias("orphan_store_fk"),
-        F.count_if("no_date").alias("orphan_date_fk"),
+    sales_counts = wh.sales.agg(
         F.count_if(F.col("sales_value") < 0).alias("negative_sales"),
         F.count_if(F.col("quantity") < 0).alias("negative_quantity"),
         F.count_if(F.col("retail_disc") > 0).alias("positive_retail_disc"),
     )
-    red = wh.redemptions.select("coupon_upc", "campaign")
-    red = _flag_missing(red, "coupon_upc", wh.dim_coupon, "no_coupon")
-    red = _flag_missing(red, "campaign", wh.dim_campaign, "no_campaign")
-    red_counts = red.agg(
-        F.count_if("no_coupon").alias("orphan_redemption_coupon_fk"),
-        F.count_if("no_campaign").alias("orphan_redemption_campaign_fk"),
-    )
-    bridge = _flag_missing(wh.coupon_products.select("product_id"), "product_id", wh.dim_product, "no_product")
-    bridge_counts = bridge.agg(F.count_if("no_product").alias("orphan_couponproduct_product_fk"))
+    references = [
+        _orphans(wh.sales, "product_id", wh.dim_product, "orphan_product_fk"),
+        _orphans(wh.sales, "household_key", wh.dim_household, "orphan_household_fk"),
+        _orphans(wh.sales, "store_id", wh.dim_store, "orphan_store_fk"),
+        _orphans(wh.sales, "date_key", wh.dim_date, "orphan_date_fk"),
+        _orphans(wh.redemptions, "coupon_upc", wh.dim_coupon, "orphan_redemption_coupon_fk"),
+        _orphans(wh.redemptions, "campaign", wh.dim_campaign, "orphan_redemption_campaign_fk"),
+        _orphans(wh.coupon_products, "product_id", wh.dim_product, "orphan_couponproduct_product_fk"),
+    ]
     product_counts = wh.dim_product.agg(F.count_if(F.col("department") == UNKNOWN).alias("unknown_dept_products"))
 
     def long(df: DataFrame) -> DataFrame:
         return df.unpivot([], df.columns, "check_name", "issues")
 
-    report = union_all([long(sales_counts), long(red_counts), long(bridge_counts), long(product_counts)])
+    report = union_all(map(long, [sales_counts, *references, product_counts]))
     return report.select("check_name", F.col("issues").cast("bigint")).orderBy(F.desc("issues"), "check_name")
 
 
