@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.llm.storage import row_key, stored
+from basketry.llm.storage import stored, with_row_numbers
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -124,9 +124,9 @@ def word_blocks(sizes: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """Words per document row, written once: ``row, doc_id, source, size``; a null text has none."""
+    """Words per row of ``row, doc_id, source, text``, written once: ``row, doc_id, source, size``; a null text has none."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    return stored(docs.select(row_key().alias("row"), "doc_id", "source", size.alias("size")), "sizes")
+    return stored(docs.select("row", "doc_id", "source", size.alias("size")), "sizes")
 
 
 def mix_sources(docs: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
@@ -138,7 +138,12 @@ def mix_sources(docs: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
     is a source like any other, and repeated rows are documents of their own. The order is
     a hash of the documents, so reruns agree. Other columns are not read.
     """
-    sizes = document_sizes(docs)
+    return _mix_rows(docs.select("doc_id", "source", "text", F.monotonically_increasing_id().alias("row")), plan)
+
+
+def _mix_rows(rows: DataFrame, plan: MixPlan) -> DataFrame:
+    """`mix_sources` for rows that have their number in ``row``."""
+    sizes = document_sizes(rows)
     targets = stored(source_targets(sizes, plan), "targets")
     numbered = sizes.join(targets.withColumnRenamed("source", "named"), F.col("source").eqNullSafe(F.col("named"))).drop("named")
     blocks = word_blocks(numbered.select("row", "doc_id", "size", "source_no"), plan)
@@ -152,11 +157,11 @@ def mixed_documents(docs: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
     """The documents of the mix, whole: each as often as the mix takes it, with the columns of ``docs``.
 
     A document taken 1.4 times appears once or twice, decided by a hash of its id, so that
-    sources keep their shares. ``docs`` must be a stored table, whose rows keep their order.
+    sources keep their shares.
     """
-    taken = mix_sources(docs, plan).where("taken > 0")
+    held = with_row_numbers(docs)
+    taken = _mix_rows(held.select("row", "document.doc_id", "document.source", "document.text"), plan).where("taken > 0")
     chance = F.pmod(F.xxhash64("doc_id", "row", F.lit(plan.seed)), F.lit(1 << 20)) / (1 << 20)
     copies = taken.select("row", F.floor(F.col("taken") / F.col("size") + chance).cast("int").alias("copies")).where("copies > 0")
-    held = docs.select(row_key().alias("row"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
     repeated = held.join(copies, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select("doc.*")
+    return repeated.select("document.*")

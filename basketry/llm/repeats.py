@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.storage import row_key, stored
+from basketry.llm.storage import stored, with_row_numbers
 from basketry.llm.suffixes import same_prefix, suffix_order
 from basketry.llm.textarrays import BYTE_CODES, blocks, mix64, scatter, span_hashes, text_bytes, unpack_records
 
@@ -180,7 +180,7 @@ def _repeated(data, offsets, part, row, start, strings, ids, length) -> list[np.
 def repeated_spans(docs: DataFrame, plan: RepeatSearch = RepeatSearch()) -> tuple[DataFrame, int]:
     """The starts of repeated strings as packed spans by group of rows, and the number of groups.
 
-    ``docs`` must be a stored table, whose rows keep their order from one read to the next.
+    ``docs`` must be a stored table with ``row, doc_id, text``.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(8, -(-size // plan.group_bytes))
@@ -219,7 +219,7 @@ def repeated_spans(docs: DataFrame, plan: RepeatSearch = RepeatSearch()) -> tupl
             out.append((target, records, b"".join(data[i : i + n].tobytes() for i, n in zip(begins[a:b], sizes[a:b]))))
         return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.binary(), pa.binary()))], names=["place", "records", "content"])
 
-    numbered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", row_key().alias("row"))
+    numbered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "row")
     settled = stored(numbered.mapInArrow(cut, _PACKED).groupBy("place").applyInArrow(_settle(groups), _PACKED), "stretches")
     texts = numbered.where(F.octet_length("text") >= plan.length).select("row", "text", _group_column(groups).alias("place"))
     asked = settled.where(F.col("kind") == _ASKED)
@@ -228,8 +228,11 @@ def repeated_spans(docs: DataFrame, plan: RepeatSearch = RepeatSearch()) -> tupl
     return stored(settled.where(F.col("kind") == _MARKED).union(found), "repeats"), groups
 
 
-def _with_repeats(docs: DataFrame, plan: RepeatSearch, columns: list[str], finish: Callable, schema) -> DataFrame:
-    """Bring each document row together with its spans; ``finish`` gets the table, its texts and their spans."""
+def _with_repeats(docs: DataFrame, plan: RepeatSearch, finish: Callable, schema) -> DataFrame:
+    """Bring each row of a stored table with ``row, doc_id, text`` together with its spans.
+
+    ``finish`` gets the table, what is left of its texts, and the numbers of bytes and spans removed.
+    """
     spans, groups = repeated_spans(docs, plan)
 
     def meet(rows: pa.Table, packed: pa.Table) -> pa.Table:
@@ -247,8 +250,7 @@ def _with_repeats(docs: DataFrame, plan: RepeatSearch, columns: list[str], finis
             runs.append(count)
         return finish(rows, kept, removed, runs)
 
-    numbered = docs.select(row_key().alias("row"), *columns)
-    texts = numbered.withColumn("place", _group_column(groups))
+    texts = docs.withColumn("place", _group_column(groups))
     return texts.groupBy("place").cogroup(spans.groupBy("place")).applyInArrow(meet, schema)
 
 
@@ -270,7 +272,8 @@ def removal_digests(docs: DataFrame, plan: RepeatSearch = RepeatSearch()) -> Dat
         )
 
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-    return _with_repeats(docs, plan, ["doc_id", "text"], finish, schema)
+    rows = with_row_numbers(docs.select("doc_id", "text")).select("row", "document.doc_id", "document.text")
+    return _with_repeats(rows, plan, finish, schema)
 
 
 def remove_repeats(docs: DataFrame, plan: RepeatSearch = RepeatSearch()) -> DataFrame:
@@ -280,7 +283,7 @@ def remove_repeats(docs: DataFrame, plan: RepeatSearch = RepeatSearch()) -> Data
     but white space is left go, unless they were blank before.
     """
     names = docs.columns
-    held = docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in names]).alias("document"))
+    held = with_row_numbers(docs).select("row", "document.doc_id", "document.text", F.col("document").dropFields("text").alias("document"))
 
     def finish(rows: pa.Table, kept: list[bytes], removed: list[int], runs: list[int]) -> pa.Table:
         texts = [k.decode("utf-8", "ignore") if r else t.as_py() for k, r, t in zip(kept, removed, rows.column("text"))]
@@ -289,7 +292,7 @@ def remove_repeats(docs: DataFrame, plan: RepeatSearch = RepeatSearch()) -> Data
         return out.filter(stays)
 
     schema = held.select("document", "text").schema
-    left = _with_repeats(held, plan, ["doc_id", "text", "document"], finish, schema)
+    left = _with_repeats(held, plan, finish, schema)
     current = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return left.select(*[current[c].alias(c) if c in current else F.col("document")[c].alias(c) for c in names])
 

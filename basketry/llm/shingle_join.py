@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.components import connected_components
-from basketry.llm.storage import row_key, stored
+from basketry.llm.storage import stored, with_row_numbers
 from basketry.llm.textarrays import (
     FOLDED_CODES,
     blocks,
@@ -125,8 +125,7 @@ def _pack(docs: DataFrame, ranges: int, plan: ShingleJoin) -> DataFrame:
         if sets:
             yield from flush(sets, ids, rows_of)
 
-    numbered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", row_key().alias("row"))
-    return numbered.mapInArrow(pack, _PACKED)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "row").mapInArrow(pack, _PACKED)
 
 
 def _count_range(table: pa.Table) -> pa.Table:
@@ -185,7 +184,7 @@ def _regroup(percent: int):
 
 
 def shared_shingles(docs: DataFrame, plan: ShingleJoin = ShingleJoin()) -> DataFrame:
-    """``row, doc_id, n_shingles, digest, shingles`` of each document row.
+    """``row, doc_id, n_shingles, digest, shingles`` of each row of ``row, doc_id, text``.
 
     ``shingles`` holds the hashes that other documents have too, rarest first. It is null
     where so many are the document's own that it cannot link with any other.
@@ -225,11 +224,15 @@ def link_documents(docs: DataFrame, plan: ShingleJoin = ShingleJoin()) -> DataFr
     similarity reaches ``plan.percent``; ``component_id`` is the smallest id that can be
     reached by links, the own one included. Null, empty and blank texts have no shingles
     and no links. Repeated rows link like other equal texts; null ids are kept and never
-    name a component. ``row`` numbers the rows of ``docs`` as `row_key` does, and
-    ``first_row`` is the row that stands for the component: the first with the smallest id.
-    Other columns are not read.
+    name a component. ``row`` numbers the rows, and ``first_row`` is the row that stands for
+    the component: the first with the smallest id. Other columns are not read.
     """
-    sets = shared_shingles(docs, plan)
+    return _link_rows(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")), plan)
+
+
+def _link_rows(rows: DataFrame, plan: ShingleJoin) -> DataFrame:
+    """`link_documents` for rows that have their number in ``row``."""
+    sets = shared_shingles(rows, plan)
     share = F.size("shingles") / F.col("n_shingles")
     parts = F.transform(
         F.sequence(F.lit(0), F.lit(PARTS - 1)),
@@ -288,8 +291,8 @@ def link_documents(docs: DataFrame, plan: ShingleJoin = ShingleJoin()) -> DataFr
 def keep_one_of_each(docs: DataFrame, plan: ShingleJoin = ShingleJoin()) -> DataFrame:
     """The documents with one left of each component, the first with the smallest id, with all columns.
 
-    ``docs`` must be a stored table, whose rows keep their order. Blank documents stay.
+    Blank documents stay.
     """
-    kept = link_documents(docs, plan).where("row = first_row").select("row")
-    held = docs.select(row_key().alias("row"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    held = with_row_numbers(docs)
+    kept = _link_rows(held.select("row", "document.doc_id", "document.text"), plan).where("row = first_row").select("row")
     return held.join(kept, "row").select("document.*")

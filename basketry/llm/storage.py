@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.session import checkpoint_root, path_join
@@ -22,6 +22,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def row_key() -> Column:
-    """A number for each row of a stored table, the same in every read of the same files."""
-    return F.monotonically_increasing_id()
+def with_row_numbers(df: DataFrame) -> DataFrame:
+    """``row, document``: every row of ``df`` as a struct, written once together with its number.
+
+    Steps that match rows must all read this table. Numbering ``df`` again in each of them
+    would not do: Spark cuts a table into partitions by the cores it has at that moment, and
+    the numbers follow the partitions.
+    """
+    document = F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("document")
+    return stored(df.select(F.monotonically_increasing_id().alias("row"), document), "rows")
