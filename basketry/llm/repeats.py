@@ -86,22 +86,38 @@ _PACKED = "kind int, place int, records binary"
 _MARKED, _ASKED = 0, 1
 
 
+def _earliest(columns: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The earliest of equal stretches, ordered by anchor, and the spans of the others.
+
+    Spans that touch are joined, so a long run of one character has one span.
+    """
+    anchor, own, ids, row, start, _ = columns
+    order = np.lexsort((start, row, ids, own, anchor))
+    first = np.ones(anchor.size, dtype=bool)
+    first[1:] = (anchor[order][1:] != anchor[order][:-1]) | (own[order][1:] != own[order][:-1])
+    row, start, strings = (c[order[~first]] for c in columns[3:])
+    by_place = np.lexsort((start, row))
+    row, start, end = row[by_place], start[by_place], (start + strings)[by_place]
+    opens = np.ones(row.size, dtype=bool)
+    opens[1:] = (row[1:] != row[:-1]) | (start[1:] != end[:-1])
+    return [c[order[first]] for c in columns], [row[opens], start[opens], end[np.roll(opens, -1)]]
+
+
 def _settle(groups: int) -> Callable[[pa.Table], pa.Table]:
     def settle(table: pa.Table) -> pa.Table:
-        """Of the stretches with the same anchor: spans repeated as a whole, and stretches to look into."""
-        anchor, own, ids, row, start, strings = unpack_records(table.column("records").to_pylist(), STRETCH)
-        order = np.lexsort((start, row, ids, own, anchor))
-        anchor, own, ids, row, start, strings = (c[order] for c in (anchor, own, ids, row, start, strings))
-        new_anchor = np.ones(anchor.size, dtype=bool)
-        new_anchor[1:] = anchor[1:] != anchor[:-1]
-        first = new_anchor.copy()
-        first[1:] |= own[1:] != own[:-1]
-        group = np.cumsum(new_anchor) - 1
-        doubtful = first & (np.bincount(group[first], minlength=group[-1] + 1)[group] > 1)
-        again = ~first
-        spans = [row[again], start[again], start[again] + strings[again]]
+        """Of the stretches with the same anchor: spans repeated as a whole, and stretches to look into.
+
+        Spans that were marked before pass through.
+        """
+        sent = list(zip(*(table.column(c).to_pylist() for c in ("kind", "place", "records"))))
+        rows = [r for r in sent if r[0] == _MARKED]
+        if len(rows) == len(sent):
+            return _packed(rows)
+        (anchor, _, ids, row, start, strings), spans = _earliest(unpack_records([r[2] for r in sent if r[0] == _ASKED], STRETCH))
+        group = np.cumsum(np.concatenate(([False], anchor[1:] != anchor[:-1])))
+        doubtful = np.bincount(group)[group] > 1
         wanted = [c[doubtful] for c in (row, start, strings, anchor, ids)]
-        rows = [(_MARKED, *r) for r in scatter(_group_of(spans[0], groups), spans, SPAN)]
+        rows += [(_MARKED, *r) for r in scatter(_group_of(spans[0], groups), spans, SPAN)]
         return _packed(rows + [(_ASKED, *r) for r in scatter(_group_of(wanted[0], groups), wanted, WANTED)])
 
     return settle
@@ -195,9 +211,11 @@ def repeated_spans(docs: DataFrame, plan: RepeatSearch = RepeatSearch()) -> tupl
                     text, start, strings, anchor, own = _stretches(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], plan)
                     held.append([anchor >> np.uint64(16), own >> np.uint64(16), ids[a:b][text], rows[a:b][text], start, strings])
                 if held and (a is None or len(held) == 8):
-                    columns = [np.concatenate(c) for c in zip(*held)]
+                    # Later ones of equal stretches are settled here, so a common anchor's task gets few from each other task.
+                    columns, spans = _earliest([np.concatenate(c) for c in zip(*held)])
                     place = (columns[0] % np.uint64(groups)).astype(np.int64)
-                    yield from _packed([(_ASKED, *r) for r in scatter(place, columns, STRETCH)]).to_batches()
+                    marked = [(_MARKED, *r) for r in scatter(_group_of(spans[0], groups), spans, SPAN)]
+                    yield from _packed(marked + [(_ASKED, *r) for r in scatter(place, columns, STRETCH)]).to_batches()
                     held = []
 
     def fetch(texts: pa.Table, asked: pa.Table) -> pa.Table:

@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from basketry.llm.repeats import RepeatSearch, remove_repeats, removal_digests
+from basketry.llm.repeats import RepeatSearch, remove_repeats, removal_digests, repeated_spans
 from basketry.llm.suffixes import suffix_order
 
 
@@ -66,3 +66,10 @@ def test_documents_without_repeats(spark, tmp_path):
     assert left.columns == docs.columns
     assert sorted((r.doc_id or 0, r.text or "") for r in left.collect()) == [(0, ""), (1, text), (2, "before  after"), (3, "")]
     assert removal_digests(docs.limit(0)).count() == 0
+
+
+def test_padding_costs_few_records(spark, tmp_path):
+    rows = [(k, k, f"page {k} " + "-" * 20_000) for k in range(3)]
+    spark.createDataFrame(rows, "row long, doc_id long, text string").coalesce(1).write.parquet(str(tmp_path / "d"))
+    spans, _ = repeated_spans(spark.read.parquet(str(tmp_path / "d")))
+    assert sum(len(r.records) for r in spans.collect()) < 1000
