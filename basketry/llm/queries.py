@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.llm import bpe, mixing, nearest, quality, repeats, shingle_join, token_counts, toxicity, url_rules
+from basketry.llm import bpe, mixing, nearest, phrases, quality, repeats, shingle_join, token_counts, toxicity, url_rules
 
 URL_RULES = [
     ("com", "/", "allow"),
@@ -71,3 +71,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     return nearest.nearest_neighbours(_table(spark, folder, "embeddings"))
+
+
+def fixed_expressions(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words hold together best."""
+    return phrases.collocations(_table(spark, folder, "documents"))
