@@ -6,7 +6,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.llm import bpe, mixing, nearest, phrases, quality, repeats, shingle_join, token_counts, toxicity, url_rules
+from basketry.llm import (
+    bpe,
+    license_notices,
+    mixing,
+    nearest,
+    phrases,
+    quality,
+    repeats,
+    shingle_join,
+    token_counts,
+    toxicity,
+    url_rules,
+)
 
 URL_RULES = [
     ("com", "/", "allow"),
@@ -76,3 +88,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def fixed_expressions(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 phrases of each language whose words hold together best."""
     return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that each document names, in set phrases or notices with typing errors."""
+    return license_notices.license_labels(_table(spark, folder, "documents"))
