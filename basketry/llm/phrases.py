@@ -6,8 +6,8 @@ document. Where the border turns out to hold a phrase that is frequent after all
 extensions have not been counted yet, so another pass over the documents counts those. No
 such phrase is left at the end, and every count is exact whatever the sample held.
 
-Tasks know the phrases found so far by a bitmap of hashed names, which has the same size for
-any corpus. A false hit there only means that one phrase more is counted.
+Tasks know the phrases found so far by a bitmap of hashed names, whose size has an upper
+bound. A false hit there only means that one phrase more is counted.
 """
 
 from __future__ import annotations
@@ -45,7 +45,8 @@ class PhraseRule:
     A phrase inside a longer one goes when the longer one has ``covered`` percent of its
     places or more. ``top`` phrases are returned for each language. One document in
     ``sample_of`` proposes phrases, those that stand ``sample_least`` times in the sample.
-    The bitmap has 2^``bitmap_bits`` bits; tasks count up to about ``pack_words`` words together.
+    The bitmap has a bit for every 32 bytes of text, 2^``bitmap_bits`` bits at most. Tasks count
+    up to about ``pack_words`` words together.
     """
 
     longest: int = 3
@@ -204,7 +205,9 @@ def frequent_phrases(docs: DataFrame, rule: PhraseRule = PhraseRule()) -> DataFr
     ``words`` holds the numbers of a phrase's words. ``lang`` and ``text`` are given for
     single words only. An empty phrase for each language counts all its words.
     """
-    known = np.zeros(1 << (rule.bitmap_bits - 6), dtype=np.uint64)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(rule.bitmap_bits, max(16, (size // 32).bit_length()))
+    known = np.zeros(1 << (bits - 6), dtype=np.uint64)
     sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(rule.sample_of)) == 0)
     proposed = _count(sample, rule, rule.longest - 1).where(F.col("n") >= rule.sample_least)
     added = _bitmap(proposed, rule, known)
