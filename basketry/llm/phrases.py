@@ -6,6 +6,10 @@ document. Where the border turns out to hold a phrase that is frequent after all
 extensions have not been counted yet, so another pass over the documents counts those. No
 such phrase is left at the end, and every count is exact whatever the sample held.
 
+Most phrases of the border stand only once or twice. The first pass therefore adds up its
+counts by hashed names, a few bytes each, and only phrases whose name reaches the least
+count are counted with their words.
+
 Tasks know the phrases found so far by a bitmap of hashed names, whose size has an upper
 bound. A false hit there only means that one phrase more is counted.
 """
@@ -22,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.storage import stored
-from basketry.llm.textarrays import blocks, mix64, span_hashes, text_bytes, word_spans
+from basketry.llm.textarrays import blocks, mix64, scatter, span_hashes, text_bytes, unpack_records, word_spans
 
 # Line ends and the marks between clauses end a piece of text; spaces and tabs separate its words.
 PIECE_END = np.zeros(256, dtype=bool)
@@ -46,7 +50,7 @@ class PhraseRule:
     places or more. ``top`` phrases are returned for each language. One document in
     ``sample_of`` proposes phrases, those that stand ``sample_least`` times in the sample.
     The bitmap has a bit for every 32 bytes of text, 2^``bitmap_bits`` bits at most. Tasks count
-    up to about ``pack_words`` words together.
+    up to about ``pack_words`` words together, and hashed names in shares of ``range_bytes`` of text.
     """
 
     longest: int = 3
@@ -54,9 +58,14 @@ class PhraseRule:
     covered: int = 50
     top: int = 2000
     sample_of: int = 8
-    sample_least: int = 2
+    sample_least: int = 3
     bitmap_bits: int = 27
-    pack_words: int = 1 << 21
+    pack_words: int = 1 << 20
+    range_bytes: int = 12 << 20
+
+
+# Bytes of a hashed name and of its count between tasks.
+_NAME_BYTES = 6, 4
 
 
 def _has(bitmap: np.ndarray, names: np.ndarray) -> np.ndarray:
@@ -64,6 +73,29 @@ def _has(bitmap: np.ndarray, names: np.ndarray) -> np.ndarray:
     return (bitmap[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
+def _cells(names: np.ndarray, bitmap: np.ndarray) -> pa.RecordBatch:
+    """The bits that ``names`` set in a bitmap of that size."""
+    names = names & np.uint64(bitmap.size * 64 - 1)
+    bits = np.uint64(1) << (names & np.uint64(63))
+    return pa.RecordBatch.from_arrays([pa.array((names >> np.uint64(6)).astype(np.int32)), pa.array(bits.view(np.int64))], names=["cell", "bits"])
+
+
+def _gathered(cells: DataFrame, like: np.ndarray) -> np.ndarray:
+    """A bitmap from the cells that tasks filled; its size bounds what the driver gets."""
+    table = cells.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
+    bitmap = np.zeros_like(like)
+    bitmap[table.column("cell").to_numpy()] = table.column("bits").to_numpy().view(np.uint64)
+    return bitmap
+
+
+def _distinct(names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct values with one place and the number of each."""
+    order = np.argsort(names)
+    ranked = names[order]
+    first = np.flatnonzero(np.concatenate(([ranked.size > 0], ranked[1:] != ranked[:-1])))
+    return ranked[first], order[first], np.diff(np.append(first, ranked.size))
+
+
 def _lists(values: np.ndarray) -> pa.Array:
     """One list for each row of a table of integers."""
     rows, width = values.shape
@@ -111,70 +143,111 @@ class _Pack:
             for lang, size in zip(langs, sizes.tolist()):
                 self.totals[lang] = self.totals.get(lang, 0) + size
 
-    def counts(self, longest: int, known: np.ndarray | None, added: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-        """Counts of the pack's phrases of up to ``longest`` words.
+    def phrases(self, longest: int, known: np.ndarray | None, added: np.ndarray | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each width from 2 to ``longest``: the width, and the names and places of the pack's phrases.
 
-        With bitmaps, only those longer than a word whose parts are all in ``known`` or
-        ``added``, but not all in ``known``.
+        With bitmaps, only of those whose parts are all in ``known`` or ``added``, but not all in ``known``.
         """
-        words, linked = np.concatenate(self.words), np.concatenate(self.linked)
-        if self.with_texts or known is None:
-            names, n = np.unique(words, return_counts=True)
-            about = zip(*[self.about[name] for name in names.tolist()]) if self.with_texts else (None, None)
-            yield _batch(names[:, None], n, *about)
-        if self.with_texts:
-            yield _batch(np.zeros((len(self.totals), 0), np.uint64), np.array(list(self.totals.values())), list(self.totals))
+        self.joined = words = np.concatenate(self.words)
+        linked = np.concatenate(self.linked)
         # Names and places of the phrases with one word less.
         names, at = words, np.arange(words.size)
         for width in range(2, longest + 1):
             follows = linked[at + width - 2]
             if width > 2:
-                # The rest of the phrase must be left too, at the next place.
+                # The rest of the phrase must be a phrase too, at the next place.
                 follows[:-1] &= at[1:] == at[:-1] + 1
                 follows[-1:] = False
             first = np.flatnonzero(follows)
-            if known is not None:
-                old, new = _has(known, names), _has(added, names)
-                every = old | new
-                new_here = every[first] & every[first + 1] & ~(old[first] & old[first + 1])
-            names_here = mix64(names[first] * _STEP + words[at[first] + width - 1])
-            chosen = slice(None) if known is None else new_here
-            unique, place, n = np.unique(names_here[chosen], return_index=True, return_counts=True)
-            if unique.size:
-                place = at[first][chosen][place]
-                yield _batch(np.stack([words[place + k] for k in range(width)], axis=1), n)
-            names, at = names_here, at[first]
+            longer = mix64(names[first] * _STEP + words[at[first] + width - 1])
+            if known is None:
+                yield width, longer, at[first]
+            else:
+                old = _has(known, names)
+                every = old | _has(added, names)
+                chosen = every[first] & every[first + 1] & ~(old[first] & old[first + 1])
+                yield width, longer[chosen], at[first[chosen]]
+            names, at = longer, at[first]
+
+    def word_counts(self) -> Iterator[pa.RecordBatch]:
+        names, _, n = _distinct(np.concatenate(self.words))
+        if self.with_texts:
+            yield _batch(names[:, None], n, *zip(*[self.about[name] for name in names.tolist()]))
+            yield _batch(np.zeros((len(self.totals), 0), np.uint64), np.array(list(self.totals.values())), list(self.totals))
+        else:
+            yield _batch(names[:, None], n)
+
+
+def _packs(batches: Iterator[pa.RecordBatch], size: int, with_texts: bool) -> Iterator[_Pack]:
+    pack = _Pack(with_texts)
+    for batch in batches:
+        data, offsets = text_bytes(batch.column("text"))
+        langs = batch.column("lang").to_pylist()
+        for a, b in blocks(offsets):
+            pack.add(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], langs[a:b])
+            if pack.size >= size:
+                yield pack
+                pack = _Pack(with_texts)
+    if pack.size:
+        yield pack
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select("text", F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
+
+
+def _likely(docs: DataFrame, rule: PhraseRule, added: np.ndarray, ranges: int) -> np.ndarray:
+    """A bitmap of all phrases with parts in ``added`` whose hashed names stand ``rule.least`` times or more."""
+    none = np.zeros_like(added)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pack in _packs(batches, rule.pack_words, False):
+            for _, names, _ in pack.phrases(rule.longest, none, added):
+                names, _, n = _distinct(names & np.uint64((1 << 48) - 1))
+                place = (names >> np.uint64(27)) % np.uint64(ranges)
+                rows = scatter(place, [names, n.astype(np.uint64)], _NAME_BYTES)
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["range", "counts"])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        names, n = unpack_records(table.column("counts").to_pylist(), _NAME_BYTES)
+        order = np.argsort(names)
+        names, n = names[order], n[order]
+        first = np.flatnonzero(np.concatenate(([True], names[1:] != names[:-1])))
+        often = np.add.reduceat(n, first) >= rule.least
+        return pa.Table.from_batches([_cells(names[first[often]], added)])
+
+    sent = _texts(docs).mapInArrow(send, "range long, counts binary")
+    return _gathered(sent.groupBy("range").applyInArrow(add_up, "cell int, bits long"), added)
 
 
 def _count(
-    docs: DataFrame, rule: PhraseRule, longest: int, known: np.ndarray | None = None, added: np.ndarray | None = None, with_texts: bool = False
+    docs: DataFrame, rule: PhraseRule, longest: int, known: np.ndarray | None = None, added: np.ndarray | None = None,
+    likely: np.ndarray | None = None,
 ) -> DataFrame:
-    """Exact counts, in all of ``docs``, of the phrases that `_Pack.counts` lets through.
+    """Exact counts, in all of ``docs``, of the phrases that `_Pack.phrases` lets through.
 
-    ``with_texts`` adds all single words with their texts, and each language's number of words.
+    With ``likely``, only of phrases in that bitmap, and also of all single words with their
+    texts, and of each language's words together. Without any bitmap, single words count too.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = _Pack(with_texts)
-        for batch in batches:
-            data, offsets = text_bytes(batch.column("text"))
-            langs = batch.column("lang").to_pylist()
-            for a, b in blocks(offsets):
-                pack.add(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], langs[a:b])
-                if pack.size >= rule.pack_words:
-                    yield from pack.counts(longest, known, added)
-                    pack = _Pack(with_texts)
-        if pack.size:
-            yield from pack.counts(longest, known, added)
+        for pack in _packs(batches, rule.pack_words, likely is not None):
+            if likely is not None or known is None:
+                yield from pack.word_counts()
+            for width, names, at in pack.phrases(longest, known, added):
+                if likely is not None:
+                    chosen = _has(likely, names)
+                    names, at = names[chosen], at[chosen]
+                _, place, n = _distinct(names)
+                if place.size:
+                    yield _batch(np.stack([pack.joined[at[place] + k] for k in range(width)], axis=1), n)
 
-    texts = docs.select("text", F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
-    key = ["words", "lang", "text"]
-    # Packs are counted already, so another count before the exchange would gain little.
-    return texts.mapInArrow(count, _COUNTS).repartition(*key).groupBy(*key).agg(F.sum("n").alias("n"))
+    return _texts(docs).mapInArrow(count, _COUNTS).groupBy("words", "lang", "text").agg(F.sum("n").alias("n"))
 
 
-def _bitmap(phrases: DataFrame, rule: PhraseRule, known: np.ndarray) -> np.ndarray:
-    """The phrases that ``known`` lacks, as a bitmap of the same size. Tasks send its filled cells only."""
+def _missing(phrases: DataFrame, known: np.ndarray) -> np.ndarray:
+    """The phrases that ``known`` lacks, as a bitmap of the same size."""
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,17 +259,9 @@ def _bitmap(phrases: DataFrame, rule: PhraseRule, known: np.ndarray) -> np.ndarr
                 names = values[at]
                 for k in range(1, width):
                     names = mix64(names * _STEP + values[at + k])
-                names = names[~_has(known, names)] & np.uint64(known.size * 64 - 1)
-                bits = np.uint64(1) << (names & np.uint64(63))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array((names >> np.uint64(6)).astype(np.int32)), pa.array(bits.view(np.int64))], names=["cell", "bits"]
-                )
-
-    filled = phrases.select("words").mapInArrow(cells, "cell int, bits long").groupBy("cell").agg(F.bit_or("bits").alias("bits"))
-    table = filled.toArrow()
-    bitmap = np.zeros_like(known)
-    bitmap[table.column("cell").to_numpy()] = table.column("bits").to_numpy().view(np.uint64)
-    return bitmap
+                yield _cells(names[~_has(known, names)], known)
+
+    return _gathered(phrases.select("words").mapInArrow(cells, "cell int, bits long"), known)
 
 
 def frequent_phrases(docs: DataFrame, rule: PhraseRule = PhraseRule()) -> DataFrame:
@@ -209,14 +274,14 @@ def frequent_phrases(docs: DataFrame, rule: PhraseRule = PhraseRule()) -> DataFr
     bits = min(rule.bitmap_bits, max(16, (size // 32).bit_length()))
     known = np.zeros(1 << (bits - 6), dtype=np.uint64)
     sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(rule.sample_of)) == 0)
-    proposed = _count(sample, rule, rule.longest - 1).where(F.col("n") >= rule.sample_least)
-    added = _bitmap(proposed, rule, known)
+    added = _missing(_count(sample, rule, rule.longest - 1).where(F.col("n") >= rule.sample_least), known)
+    likely = _likely(docs, rule, added, max(8, -(-size // rule.range_bytes)))
     found = None
     while found is None or added.any():
-        counted = stored(_count(docs, rule, rule.longest, known, added, found is None).where(F.col("n") >= rule.least), "phrases")
+        counted = stored(_count(docs, rule, rule.longest, known, added, likely).where(F.col("n") >= rule.least), "phrases")
         found = counted if found is None else found.union(counted)
-        known = known | added
-        added = _bitmap(counted.where(F.size("words") < rule.longest), rule, known)
+        known, likely = known | added, None
+        added = _missing(counted.where(F.size("words") < rule.longest), known)
     return found
 
 
