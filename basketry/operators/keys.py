@@ -1,16 +1,15 @@
 """Gapless surrogate ids (1..N) without funnelling rows through one task.
 
 Spark's ``monotonically_increasing_id`` is unique but leaves gaps, and a global
-``row_number()`` over an unpartitioned window sends every row to a single task. Here
-each partition counts its rows, a tiny table of per-partition offsets (one row per
-partition) is broadcast, and each row's id is its partition's offset plus its index in
-the partition. The big data is never shuffled for numbering.
-
-Repeatability: with ``order_by`` the rows are first sorted on those columns and the
-sorted result is checkpointed, so the numbering follows the value order and a rebuild
-from the same input gives the same ids whatever the input partitioning. Without
-``order_by`` the numbering follows scan order, which is stable for the same files when
-the lineage has no shuffle (scan, project, filter).
+``row_number()`` over an unpartitioned window sends every row to a single task.
+
+Stored rows are numbered by where they stand: the rows of the files before, plus the row's
+index in its own file. How Spark cuts the files into tasks does not matter, so ids stay the
+same when cores join or leave between two reads. Other rows are written out first.
+
+With ``order_by`` the rows are sorted on those columns and the sorted result is
+checkpointed, so the numbering follows the value order and a rebuild from the same input
+gives the same ids whatever the input partitioning.
 """
 
 from __future__ import annotations
@@ -20,13 +19,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.session import ensure_checkpoint_dir
+from basketry.session import ensure_checkpoint_dir, stored
 
 _PID = "__pid"
 _MONO = "__mono"
+_FILE = "__file"
+_ROW = "__row"
+
+
+def number_stored_rows(scan: DataFrame, id_col: str) -> DataFrame:
+    """Prepend ``id_col`` to a table as read from its Parquet files, numbering the rows 1..N by file and place.
+
+    ``scan`` must be the unfiltered read. The files are counted from their row indexes alone.
+    """
+    placed = scan.select(F.col("_metadata.file_path").alias(_FILE), F.col("_metadata.row_index").alias(_ROW), "*")
+    sizes = placed.groupBy(_FILE).agg((F.max(_ROW) + 1).alias("__n"))
+    before = Window.orderBy(_FILE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(_FILE, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    # One row for each file; a scan's list of files is held by every driver anyway.
+    numbered = placed.join(F.broadcast(offsets), _FILE)
+    row_id = F.col("__offset") + F.col(_ROW) + 1
+    return numbered.select(row_id.cast("bigint").alias(id_col), *[F.col(f"`{c}`") for c in scan.columns])
 
 
 def _zip_index(df: DataFrame, id_col: str) -> DataFrame:
+    """Number the rows of a checkpoint, whose partitions are fixed."""
     tagged = df.withColumns({_PID: F.spark_partition_id(), _MONO: F.monotonically_increasing_id()})
     # One row per partition: its row count and its first index.
     sizes = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"), F.min(_MONO).alias("__first"))
@@ -43,8 +60,8 @@ def with_row_ids(df: DataFrame, id_col: str, order_by: Sequence[str | Column] |
     """Prepend ``id_col`` numbering the rows 1..N without gaps or repeats."""
     if order_by:
         ensure_checkpoint_dir(df.sparkSession)
-        df = df.orderBy(*order_by).checkpoint(eager=True)
-    return _zip_index(df, id_col)
+        return _zip_index(df.orderBy(*order_by).checkpoint(eager=True), id_col)
+    return number_stored_rows(stored(df, "numbered"), id_col)
 
 
 def ordered_positions(df: DataFrame, order_by: Sequence[str | Column], pos_col: str = "position") -> DataFrame:

@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 
 from basketry.operators.checks import union_all
 from basketry.plans import gold, silver
-from basketry.plans.validation import assert_valid, conform_schema_report
+from basketry.plans.uploads import MONTH_PARTITION, current_deliveries, month_of, read_deliveries
+from basketry.plans.validation import ModelInvalid, assert_valid, conform_schema_report
 from basketry.plans.warehouse import Warehouse
 from basketry.session import configure, run_date, work_root
 from basketry.sources.bronze import land_bronze
 from basketry.sources.feeds import FEED_COLUMNS
 from basketry.sources.store import LayerStore
 
-# Column that names the month partition of the date layout.
-MONTH_PARTITION = "year_month"
+
+_log = logging.getLogger("basketry")
 
 
 def store_for(spark: SparkSession, feed_dir: str) -> LayerStore:
@@ -116,27 +117,42 @@ def gold_build(store: LayerStore) -> DataFrame:
     """Rebuild the ten gold tables from published silver, validate, then publish all at once.
 
     Validation reads the written tables: unique non-null primary keys, filled non-null
-    columns and resolvable foreign keys. Any violation (or an overflowing cast during
-    the write) raises and the previous gold version stays current.
+    columns and resolvable foreign keys, and as many facts as silver rows. Any violation
+    (or an overflowing cast during the write) raises and the previous gold version stays
+    current. What was written stays as a candidate for the checks to read.
     """
     spark = store.spark
     wh = Warehouse(spark, lambda name: store.read("bronze", name), silver_reader=lambda t: store.read("silver", t))
 
-    def validate(version: str, _counts: dict[str, int]) -> None:
+    kept = {"fact_sales": wh.transactions, "fact_coupon_redemption": wh.coupon_redempt, "dim_product": wh.products}
+
+    def validate(version: str, counts: dict[str, int]) -> None:
+        # Parquet files know their numbers of rows, so this reads no data.
+        expected = {name: df.count() for name, df in kept.items()}
+        wrong = {name: (counts[name], rows) for name, rows in expected.items() if counts[name] != rows}
+        if wrong:
+            raise ModelInvalid(f"rows written and expected differ: {wrong}")
         assert_valid(lambda t: store.read("gold", t, version))
 
     _, counts = store.write_version("gold", gold_tables(wh), validate=validate)
     return _rows(spark, [(t, counts[t]) for t in gold.GOLD_TABLES], "table_name string, rows bigint")
 
 
-def ensure_gold(store: LayerStore, feed_dir: str) -> None:
-    """Build bronze, silver and gold for the feeds unless gold is already published."""
-    if store.has("gold"):
-        return
+def build_all(store: LayerStore, feed_dir: str) -> DataFrame:
+    """Bronze, silver and gold from the feeds, with one date on all of them."""
     stamp = run_date()
     bronze_load(store, feed_dir, stamp)
     silver_build(store, stamp)
-    gold_build(store)
+    return gold_build(store)
+
+
+def ensure_gold(store: LayerStore, feed_dir: str) -> dict[str, str]:
+    """The published versions of the gold tables; all layers are built first if there are none."""
+    versions = store.versions("gold")
+    if not versions:
+        build_all(store, feed_dir)
+        versions = store.versions("gold")
+    return versions
 
 
 def published_warehouse(spark: SparkSession, feed_dir: str) -> Warehouse:
@@ -146,24 +162,33 @@ def published_warehouse(spark: SparkSession, feed_dir: str) -> Warehouse:
     gold version is fixed for the life of the returned warehouse.
     """
     store = store_for(spark, feed_dir)
-    ensure_gold(store, feed_dir)
-    return Warehouse.from_store(spark, store)
+    return Warehouse.from_store(spark, store, ensure_gold(store, feed_dir))
+
+
+def last_built(store: LayerStore) -> Warehouse:
+    """The model built last: a candidate that was refused, else the published one."""
+    return Warehouse.from_store(store.spark, store, version=store.candidate("gold"))
+
+
+def built_warehouse(spark: SparkSession, feed_dir: str) -> Warehouse:
+    """The model last built from the feeds, also when it was refused; built first if there is none."""
+    store = store_for(spark, feed_dir)
+    if store.candidate("gold") is None:
+        try:
+            ensure_gold(store, feed_dir)
+        except ModelInvalid as refused:
+            _log.warning("%s", refused)
+    return last_built(store)
 
 
 def run_gold_build(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Refresh bronze and silver from the feeds, then rebuild and publish gold."""
-    store = store_for(spark, feed_dir)
-    stamp = run_date()
-    bronze_load(store, feed_dir, stamp)
-    silver_build(store, stamp)
-    return gold_build(store)
+    return build_all(store_for(spark, feed_dir), feed_dir)
 
 
 def run_conform_schema(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Declared against written types of every gold column, from the published model."""
-    store = store_for(spark, feed_dir)
-    ensure_gold(store, feed_dir)
-    return conform_schema_report(store.read_gold)
+    return conform_schema_report(published_warehouse(spark, feed_dir).gold_table)
 
 
 # ---------------------------------------------------------------------------
@@ -177,7 +202,7 @@ def date_layout(store: LayerStore, fact_sales: DataFrame) -> DataFrame:
     row-group statistics selective. A filter on the month column prunes other months'
     folders; a date filter then skips row groups by statistics.
     """
-    laid = fact_sales.withColumn(MONTH_PARTITION, F.date_format("date_key", "yyyy-MM"))
+    laid = fact_sales.withColumn(MONTH_PARTITION, month_of("date_key"))
     laid = laid.repartitionByRange(MONTH_PARTITION, "date_key", "sale_id").sortWithinPartitions(
         MONTH_PARTITION, "date_key", "sale_id"
     )
@@ -189,24 +214,29 @@ def date_layout(store: LayerStore, fact_sales: DataFrame) -> DataFrame:
 
 
 def read_layout(store: LayerStore) -> DataFrame:
-    """The month-partitioned sales fact, with the month column read as text."""
+    """The month-partitioned sales fact, with the month column read as text.
+
+    Uploads merged since are partitioned by month as they arrive and are read beside it.
+    """
     schema = gold.GOLD_SCHEMAS["fact_sales"] + f", {MONTH_PARTITION} string"
-    return store.spark.read.schema(schema).parquet(store.table_path("layout", "fact_sales"))
+    layout = store.versions("layout")["fact_sales"]
+    laid = store.spark.read.schema(schema).parquet(store.table_path("layout", "fact_sales", layout))
+    since = [delivery for delivery, lines in current_deliveries(store, store.versions("gold")).values() if lines]
+    return laid.unionByName(read_deliveries(store, since)) if since else laid
 
 
 def run_date_layout(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Lay out the published sales fact by month and report rows and dates per month."""
     store = store_for(spark, feed_dir)
-    ensure_gold(store, feed_dir)
-    return date_layout(store, store.read_gold("fact_sales"))
+    return date_layout(store, store.read("gold", "fact_sales", ensure_gold(store, feed_dir)["fact_sales"]))
 
 
 def ensure_layout(store: LayerStore, feed_dir: str) -> None:
-    """Write the date layout unless the published one is newer than the sales fact."""
-    ensure_gold(store, feed_dir)
+    """Write the date layout unless the published one is newer than the last rebuild of the sales fact."""
+    rebuilt = ensure_gold(store, feed_dir)["fact_sales"]
     layout = store.current_version("layout")
-    if layout is None or layout < store.current_version("gold", "fact_sales"):
-        date_layout(store, store.read_gold("fact_sales"))
+    if layout is None or layout < rebuilt:
+        date_layout(store, store.read("gold", "fact_sales", rebuilt))
 
 
 def single_day_revenue(store: LayerStore, day: str = "2012-10-15") -> DataFrame:
@@ -226,9 +256,6 @@ def run_single_day_revenue(spark: SparkSession, feed_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Single silver tables
 
-_log = logging.getLogger("basketry")
-
-
 def silver_table_job(store: LayerStore, wh: Warehouse, feed: str, processed_at: str) -> DataFrame:
     """Clean one bronze feed, publish its silver table and return the table as written.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.cleaning import UNICODE_WHITESPACE
 from basketry.operators.conform import conform
-from basketry.operators.keys import with_row_ids
+from basketry.operators.keys import number_stored_rows, with_row_ids
 from basketry.plans.silver import HOUSEHOLD_TEXT, PRODUCT_TEXT
 
 # Declared gold schemas; the first column is the primary key.
@@ -166,9 +166,16 @@ def fact_sales_lines(transactions: DataFrame) -> DataFrame:
     return conform(df, _ddl_without("fact_sales", "sale_id"), "fact_sales")
 
 
-def fact_sales(transactions: DataFrame) -> DataFrame:
-    """Sales fact with ``sale_id`` numbering the lines 1..N in scan order."""
-    return with_row_ids(fact_sales_lines(transactions), "sale_id")
+def fact_sales(transactions: DataFrame, stored: bool = False) -> DataFrame:
+    """Sales fact with ``sale_id`` numbering the lines 1..N in the order of their files.
+
+    ``stored`` says that ``transactions`` is a table as read from its files; its lines are
+    then numbered where they stand instead of being written once more.
+    """
+    if not stored:
+        return with_row_ids(fact_sales_lines(transactions), "sale_id")
+    numbered = number_stored_rows(transactions, "sale_id").withColumnRenamed("transaction_date", "date_key")
+    return conform(numbered, GOLD_SCHEMAS["fact_sales"], "fact_sales")
 
 
 def fact_coupon_redemption_rows(coupon_redempt: DataFrame) -> DataFrame:
@@ -177,9 +184,12 @@ def fact_coupon_redemption_rows(coupon_redempt: DataFrame) -> DataFrame:
     return conform(df, _ddl_without("fact_coupon_redemption", "redemption_id"), "fact_coupon_redemption")
 
 
-def fact_coupon_redemption(coupon_redempt: DataFrame) -> DataFrame:
-    """Redemption fact with ``redemption_id`` numbering the rows 1..N in scan order."""
-    return with_row_ids(fact_coupon_redemption_rows(coupon_redempt), "redemption_id")
+def fact_coupon_redemption(coupon_redempt: DataFrame, stored: bool = False) -> DataFrame:
+    """Redemption fact with ``redemption_id`` numbering the rows 1..N in the order of their files."""
+    if not stored:
+        return with_row_ids(fact_coupon_redemption_rows(coupon_redempt), "redemption_id")
+    numbered = number_stored_rows(coupon_redempt, "redemption_id").withColumnRenamed("redemption_date", "date_key")
+    return conform(numbered, GOLD_SCHEMAS["fact_coupon_redemption"], "fact_coupon_redemption")
 
 
 def bridge_campaign_household_pairs(campaign_table: DataFrame) -> DataFrame:

@@ -1,15 +1,14 @@
 """Merging arrivals into the published model between full rebuilds.
 
-An upload's lines are written once, beside the sales fact that is there, and published
-together with the dimensions that they extend by one entry of the store's log. Readers see
-all of a merge or nothing of it. An upload sent again takes the place of its earlier lines.
-A full rebuild gathers the uploads into one table again. Only one merge may run at a time.
+An upload's lines are written as a delivery beside the sales fact that is there, and
+published together with the dimensions that they extend by one entry of the store's log.
+Readers see all of a merge or nothing of it. An upload sent again takes the place of its
+earlier lines. A full rebuild gathers the uploads into one table again. Only one merge may
+run at a time.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from basketry.operators.checks import foreign_key_violations, union_all
 from basketry.operators.conform import conform
 from basketry.operators.keys import with_row_ids
 from basketry.plans import gold, silver
+from basketry.plans.uploads import DELIVERIES, current_deliveries, read_deliveries, with_deliveries, write_delivery
 from basketry.session import run_date
 from basketry.sources.store import LayerStore
 
@@ -35,21 +35,20 @@ def merge_upload(
     the catalogue. All references are checked before the merge is published. New lines are
     numbered after the largest sale id of the others. Returns the lines merged.
     """
-    parts = store.parts("gold")
+    versions = store.versions("gold")
     version = store.new_version()
-    table = f"fact_sales-{hashlib.sha1(upload_id.encode()).hexdigest()[:16]}"
-    others = [part for part in parts["fact_sales"] if not part.endswith(f"/{table}")]
-    resent = len(others) < len(parts["fact_sales"])
+    others = current_deliveries(store, versions)
+    resent = others.pop(upload_id, None) is not None
 
     def current(name: str) -> DataFrame:
-        return store.read_parts("gold", parts[name])
+        return store.read("gold", name, versions[name])
 
-    fact = store.read_parts("gold", others) if others else current("fact_sales").limit(0)
+    fact = with_deliveries(store, current("fact_sales"), others)
     last_id = fact.agg(F.max("sale_id")).first()[0] or 0
     lines = gold.fact_sales_lines(silver.silver_transactions(bronze_upload, processed_at or run_date(), anchor, lineage=False))
-    numbered = with_row_ids(lines, "sale_id").withColumn("sale_id", F.col("sale_id") + F.lit(last_id))
-    merged = store.write_tables("gold", version, {table: numbered})[table]
-    new = store.read("gold", table, version)
+    write_delivery(store, version, with_row_ids(lines, "sale_id").withColumn("sale_id", F.col("sale_id") + F.lit(last_id)))
+    new = read_deliveries(store, [version])
+    merged = new.count()
 
     # What the replaced lines alone had brought goes, so a re-sent upload looks at all other lines.
     stores = (fact if resent else current("dim_store")).select("store_id").unionByName(new.select("store_id"))
@@ -70,7 +69,10 @@ def merge_upload(
     orphans = checks.where(F.col("orphan_rows") > 0).collect()
     if orphans:
         raise ForeignKeyViolation(f"upload {upload_id} rejected: {[r.asDict() for r in orphans]}")
-    store.publish("gold", version, ["fact_sales", *dimensions], {"fact_sales": [*others, f"version={version}/{table}"]})
+    entries = [(upload, *delivery) for upload, delivery in {**others, upload_id: (version, merged)}.items()]
+    deliveries = store.spark.createDataFrame(entries, "upload string, delivery string, lines bigint")
+    store.write_tables("gold", version, {DELIVERIES: deliveries})
+    store.publish("gold", version, [DELIVERIES, *dimensions])
     return merged
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from basketry.functions.cleaning import UNKNOWN, is_blank_spaces
 from basketry.operators.checks import union_all
 from basketry.plans import silver
-from basketry.plans.build import bronze_load, ensure_gold, silver_build, store_for
+from basketry.plans.build import bronze_load, built_warehouse, ensure_gold, gold_build, silver_build, store_for
 from basketry.plans.warehouse import Warehouse
 from basketry.session import run_date
 from basketry.sources.feeds import FEED_COLUMNS
@@ -34,11 +34,14 @@ def dq_bronze_duplicates(bronze_coupon: DataFrame) -> DataFrame:
 
 
 def dq_bronze_positive_discount(bronze_transactions: DataFrame) -> DataFrame:
-    """Raw retail discounts above zero read as exact decimals, and the largest of them."""
-    disc = F.col("RETAIL_DISC").try_cast("decimal(38,18)")
+    """Raw retail discounts above zero, and the largest of them as an exact decimal.
+
+    Values too small for the decimal's 18 places still count as above zero.
+    """
+    positive = F.col("RETAIL_DISC").try_cast("double") > 0
     return bronze_transactions.agg(
-        F.count_if(disc > 0).alias("positive_rows"),
-        F.max(F.when(disc > 0, disc)).alias("max_retail_disc"),
+        F.count_if(positive).alias("positive_rows"),
+        F.max(F.when(positive, F.col("RETAIL_DISC").try_cast("decimal(38,18)"))).alias("max_retail_disc"),
     )
 
 
@@ -155,7 +158,7 @@ def load_audit(wh: Warehouse) -> DataFrame:
         F.lit("transactions").alias("table_name"), F.lit("non_sale_line").alias("rule"), "before", "dropped"
     )
     coupons = silver.typed_coupon(wh.bronze("coupon"), wh.processed_at)
-    per_row = coupons.groupBy(*coupons.columns).agg(F.count(F.lit(1)).alias("n"))
+    per_row = coupons.groupBy("coupon_upc", "product_id", "campaign").agg(F.count(F.lit(1)).alias("n"))
     cp = per_row.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("before"), (F.coalesce(F.sum("n"), F.lit(0)) - F.count(F.lit(1))).alias("dropped")).select(
         F.lit("coupon").alias("table_name"), F.lit("duplicate_row").alias("rule"), "before", "dropped"
     )
@@ -216,17 +219,13 @@ def run_dq_silver_positive_discount(spark: SparkSession, feed_dir: str) -> DataF
 
 
 def run_dq_gold_report(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Gold integrity report over the published model, written as a report table."""
-    store = store_for(spark, feed_dir)
-    ensure_gold(store, feed_dir)
-    return write_gold_report(store, Warehouse.from_store(spark, store))
+    """Gold integrity report over the model last built, published or refused, written as a report table."""
+    return write_gold_report(store_for(spark, feed_dir), built_warehouse(spark, feed_dir))
 
 
 def run_quality_report(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Bronze, silver and gold quality checks in one report, over the published layers."""
-    from basketry.plans.build import published_warehouse
-
-    return quality_report(published_warehouse(spark, feed_dir))
+    """Bronze, silver and gold quality checks in one report, over the model last built, published or refused."""
+    return quality_report(built_warehouse(spark, feed_dir))
 
 
 def run_load_audit(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -253,8 +252,6 @@ def warehouse_refresh(store, feed_dir: str, stamp: str | None = None) -> DataFra
     stamp = stamp or run_date()
     bronze = bronze_load(store, feed_dir, stamp).collect()
     silver_rows = silver_build(store, stamp).collect()
-    from basketry.plans.build import gold_build
-
     gold_rows = gold_build(store).collect()
     write_gold_report(store, Warehouse.from_store(spark, store)).collect()
     rows = [("bronze", r["table_name"], r["rows"]) for r in bronze]

@@ -72,41 +72,60 @@ def surrogate_key_report(tables: TableGetter) -> DataFrame:
 
 
 class ModelInvalid(Exception):
-    """The gold model breaks a key, non-null or reference rule."""
+    """The gold model breaks a key, non-null or reference rule, or lacks rows."""
+
+
+def broken_rules(tables: TableGetter) -> DataFrame:
+    """``violation, table_name, column_name, violations``: every key, null and reference rule that is broken.
+
+    Violations are the keys held by several rows, the rows without a value or the rows
+    whose parent is missing.
+    """
+    keys, nulls, parents = check_primary_key(tables), check_not_null(tables), check_foreign_keys(tables)
+    parts = [
+        (keys, "duplicate_key", "table_name", "key_column", "duplicate_keys"),
+        (keys, "null_key", "table_name", "key_column", "null_keys"),
+        (nulls, "null_value", "table_name", "column_name", "null_rows"),
+        (parents, "missing_parent", "child_table", "column_name", "orphan_rows"),
+    ]
+    return union_all(
+        df.select(
+            F.lit(name).alias("violation"), F.col(table).alias("table_name"), F.col(column).alias("column_name"),
+            F.col(count).cast("bigint").alias("violations"),
+        ).where(F.col("violations") > 0)
+        for df, name, table, column, count in parts
+    )
 
 
 def assert_valid(tables: TableGetter) -> None:
     """Raise ``ModelInvalid`` if any key, non-null or reference check counts a violation."""
-    pk = check_primary_key(tables).where((F.col("duplicate_keys") > 0) | (F.col("null_keys") > 0)).collect()
-    nn = check_not_null(tables).where(F.col("null_rows") > 0).collect()
-    fk = check_foreign_keys(tables).where(F.col("orphan_rows") > 0).collect()
-    problems = [r.asDict() for r in pk + nn + fk]
+    problems = [r.asDict() for r in broken_rules(tables).collect()]
     if problems:
         raise ModelInvalid(f"gold model rejected: {problems}")
 
 
-def _published(spark: SparkSession, feed_dir: str) -> TableGetter:
-    """The tables of the published model, which is built first if there is none."""
-    from basketry.plans.build import published_warehouse
+def _built(spark: SparkSession, feed_dir: str) -> TableGetter:
+    """The tables of the model last built from the feeds, whether it was published or refused."""
+    from basketry.plans.build import built_warehouse
 
-    return published_warehouse(spark, feed_dir).gold_table
+    return built_warehouse(spark, feed_dir).gold_table
 
 
 def run_check_primary_key(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Primary-key validation of the published gold model."""
-    return check_primary_key(_published(spark, feed_dir))
+    """Primary-key validation of the gold model last built from the feeds, published or refused."""
+    return check_primary_key(_built(spark, feed_dir))
 
 
 def run_check_not_null(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Non-null validation of the published gold model."""
-    return check_not_null(_published(spark, feed_dir))
+    """Non-null validation of the gold model last built from the feeds, published or refused."""
+    return check_not_null(_built(spark, feed_dir))
 
 
 def run_check_foreign_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Foreign-key validation of the published gold model."""
-    return check_foreign_keys(_published(spark, feed_dir))
+    """Foreign-key validation of the gold model last built from the feeds, published or refused."""
+    return check_foreign_keys(_built(spark, feed_dir))
 
 
 def run_surrogate_key(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Surrogate-id report of the published gold model."""
-    return surrogate_key_report(_published(spark, feed_dir))
+    """Surrogate-id report of the gold model last built from the feeds, published or refused."""
+    return surrogate_key_report(_built(spark, feed_dir))

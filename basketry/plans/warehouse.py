@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.cleaning import DAY_ONE
 from basketry.plans import gold, silver
+from basketry.plans.uploads import published_sales
 from basketry.session import configure, run_date
 from basketry.sources.feeds import read_feed
 
@@ -52,18 +53,28 @@ class Warehouse:
         return cls(spark, bronze, processed_at=kwargs.pop("processed_at", stamp), **kwargs)
 
     @classmethod
-    def from_store(cls, spark: SparkSession, store, **kwargs) -> Warehouse:
+    def from_store(
+        cls, spark: SparkSession, store, versions: dict[str, str] | None = None, version: str | None = None, **kwargs
+    ) -> Warehouse:
         """Layers read from tables published by the build jobs in a ``LayerStore``.
 
-        The folders of the gold tables are fixed when the warehouse is opened, so all of
-        them fit together even if a new build or merge is published meanwhile.
+        The versions of the gold tables are fixed when the warehouse is opened, so all of
+        them fit together even if a new build or merge is published meanwhile. With
+        ``version``, the gold tables are those that a build wrote as that version, whether
+        they were published or not.
         """
-        gold_parts = store.parts("gold")
+        versions = versions or store.versions("gold")
+
+        def read_gold(table: str) -> DataFrame:
+            if version is not None:
+                return store.read("gold", table, version)
+            return published_sales(store, versions) if table == "fact_sales" else store.read("gold", table, versions[table])
+
         return cls(
             spark,
             lambda name: store.read("bronze", name),
             silver_reader=lambda name: store.read("silver", name),
-            gold_reader=lambda name: store.read_parts("gold", gold_parts[name]),
+            gold_reader=read_gold,
             **kwargs,
         )
 
@@ -157,7 +168,7 @@ class Warehouse:
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return self._gold("fact_sales", lambda: gold.fact_sales(self.transactions))
+        return self._gold("fact_sales", lambda: gold.fact_sales(self.transactions, self._silver_reader is not None))
 
     @cached_property
     def redemptions(self) -> DataFrame:
@@ -168,7 +179,8 @@ class Warehouse:
 
     @cached_property
     def fact_coupon_redemption(self) -> DataFrame:
-        return self._gold("fact_coupon_redemption", lambda: gold.fact_coupon_redemption(self.coupon_redempt))
+        stored = self._silver_reader is not None
+        return self._gold("fact_coupon_redemption", lambda: gold.fact_coupon_redemption(self.coupon_redempt, stored))
 
     @cached_property
     def enrolments(self) -> DataFrame:

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 # Options the jobs rely on: strict casts, UTC dates and adaptive execution
 # (runtime broadcast of small join sides, partition coalescing and skew splitting).
@@ -88,11 +88,19 @@ def feed_fingerprint(spark: SparkSession, feed_dir: str) -> str:
     tables built from the old file. Spark lists the files; their content is not read.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(feed_dir)
-    state = files.agg(
-        F.count(F.lit(1)), F.sum("length"), F.max("modificationTime").cast("string"),
-        F.bit_xor(F.xxhash64("path", "length", "modificationTime")),
-    ).first()
-    return hashlib.sha1(f"{feed_dir.rstrip('/')}|{tuple(state)}".encode()).hexdigest()[:12]
+    listed = sorted(map(str, files.select("path", "length", "modificationTime").collect()))
+    return hashlib.sha1("|".join([feed_dir.rstrip("/"), *listed]).encode()).hexdigest()[:12]
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
+
+    The folder is left for the checkpoint folder's own clean-up, because the returned
+    DataFrame may be read at any later time.
+    """
+    path = _join(checkpoint_root(df.sparkSession), f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _join(base: str, *parts: str) -> str:

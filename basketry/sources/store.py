@@ -33,7 +33,7 @@ def is_missing_path(error: AnalysisException) -> bool:
 class LayerStore:
     """Versioned Parquet tables under one root folder."""
 
-    LOG_SCHEMA = "version string, table_name string, published_at string, parts array<string>"
+    LOG_SCHEMA = "version string, table_name string, published_at string"
 
     def __init__(self, spark: SparkSession, root: str, parallel_writes: int = 4):
         self.spark = spark
@@ -43,62 +43,44 @@ class LayerStore:
     def layer_dir(self, layer: str) -> str:
         return path_join(self.root, layer)
 
-    def _log_dir(self, layer: str) -> str:
-        return path_join(self.layer_dir(layer), "_published")
+    def _log_dir(self, layer: str, log: str) -> str:
+        return path_join(self.layer_dir(layer), f"_{log}")
 
     def version_dir(self, layer: str, version: str) -> str:
         return path_join(self.layer_dir(layer), f"version={version}")
 
-    def _log(self, layer: str) -> DataFrame | None:
+    def versions(self, layer: str, log: str = "published") -> dict[str, str]:
+        """The latest version of each table that a layer has published (or holds as a candidate)."""
         try:
-            return self.spark.read.schema(self.LOG_SCHEMA).json(self._log_dir(layer))
+            rows = self.spark.read.schema(self.LOG_SCHEMA).json(self._log_dir(layer, log)).collect()
         except AnalysisException as error:
             if is_missing_path(error):
-                return None
+                return {}
             raise
+        latest: dict[str, str] = {}
+        for row in rows:
+            latest[row["table_name"]] = max(row["version"], latest.get(row["table_name"], ""))
+        return latest
 
     def current_version(self, layer: str, table: str | None = None) -> str | None:
         """The latest published version of a layer (holding ``table`` if given), or None."""
-        log = self._log(layer)
-        if log is None:
-            return None
-        if table is not None:
-            log = log.where(F.col("table_name") == table)
-        row = log.agg(F.max("version").alias("v")).first()
-        return row["v"] if row else None
-
-    def parts(self, layer: str) -> dict[str, list[str]]:
-        """The folders, relative to the layer, that hold each published table now."""
-        log = self._log(layer)
-        if log is None:
-            return {}
-        latest = log.groupBy("table_name").agg(F.max_by(F.struct("version", "parts"), "version").alias("at"))
-        return {
-            r["table_name"]: list(r["at"]["parts"] or [path_join(f"version={r['at']['version']}", r["table_name"])])
-            for r in latest.collect()
-        }
-
-    def read_parts(self, layer: str, parts: list[str]) -> DataFrame:
-        """The rows of some folders of a layer."""
-        return self.spark.read.parquet(*[path_join(self.layer_dir(layer), part) for part in parts])
+        versions = self.versions(layer)
+        return versions.get(table) if table is not None else max(versions.values(), default=None)
+
+    def candidate(self, layer: str) -> str | None:
+        """The version that was built last but not published, or None if the last build was published."""
+        last = max(self.versions(layer, "candidates").values(), default=None)
+        return last if last and last > max(self.versions(layer).values(), default="") else None
 
     def table_path(self, layer: str, table: str, version: str | None = None) -> str:
         version = version or self.current_version(layer, table)
         if version is None:
-            raise FileNotFoundError(f"layer {layer} has no published version under {self.root}")
+            raise FileNotFoundError(f"layer {layer} has no published {table} under {self.root}")
         return path_join(self.version_dir(layer, version), table)
 
     def read(self, layer: str, table: str, version: str | None = None) -> DataFrame:
         """A published table of a layer, or the table that a build wrote as ``version``."""
-        if version is not None:
-            return self.spark.read.parquet(self.table_path(layer, table, version))
-        parts = self.parts(layer)
-        if table not in parts:
-            raise FileNotFoundError(f"layer {layer} has no published {table} under {self.root}")
-        return self.read_parts(layer, parts[table])
-
-    def read_gold(self, table: str) -> DataFrame:
-        return self.read("gold", table)
+        return self.spark.read.parquet(self.table_path(layer, table, version))
 
     def has(self, layer: str, table: str | None = None) -> bool:
         return self.current_version(layer, table) is not None
@@ -124,6 +106,7 @@ class LayerStore:
         version = self.new_version()
         counts = self.write_tables(layer, version, tables, partition_by)
         if validate is not None:
+            self._enter(layer, "candidates", version, list(tables))
             validate(version, counts)
         self.publish(layer, version, list(tables))
         return version, counts
@@ -148,12 +131,11 @@ class LayerStore:
             futures = {name: pool.submit(write_one, name, df) for name, df in tables.items()}
             return {name: f.result() for name, f in futures.items()}
 
-    def publish(self, layer: str, version: str, tables: list[str], parts: Mapping[str, list[str]] | None = None) -> None:
-        """Make ``version`` current for ``tables`` with one committed append of one file.
+    def publish(self, layer: str, version: str, tables: list[str]) -> None:
+        """Make ``version`` current for ``tables`` with one committed append of one file."""
+        self._enter(layer, "published", version, tables)
 
-        ``parts`` names the folders of tables that are not simply this version's own.
-        """
+    def _enter(self, layer: str, log: str, version: str, tables: list[str]) -> None:
         stamp = datetime.now(timezone.utc).isoformat()
-        rows = [(version, t, stamp, (parts or {}).get(t)) for t in tables]
-        entry = self.spark.createDataFrame(rows, self.LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").json(self._log_dir(layer))
+        entry = self.spark.createDataFrame([(version, t, stamp) for t in tables], self.LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").json(self._log_dir(layer, log))

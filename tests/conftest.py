@@ -79,3 +79,8 @@ def tiny_warehouse(spark: SparkSession, **feeds: list[dict]) -> Warehouse:
         return frames[name].withColumns({"_source_file": F.lit(f"{name}.csv"), "_loaded_at": F.lit("2024-01-01")})
 
     return Warehouse(spark, bronze, processed_at="2024-01-02")
+
+
+def published(store, table: str) -> DataFrame:
+    """A table of the model that a store has published."""
+    return Warehouse.from_store(store.spark, store).gold_table(table)

@@ -5,6 +5,7 @@ from basketry.plans.build import gold_build, silver_build
 from basketry.plans.validation import ModelInvalid
 from basketry.sources.bronze import EmptyFeed, land_bronze
 from basketry.sources.store import LayerStore
+from tests.conftest import published
 
 
 def copy_feeds(spark, src, dst, product_rows=None, empty=None):
@@ -28,7 +29,7 @@ def test_failed_gold_build_keeps_previous_model(spark, data_dir, tmp_path):
     silver_build(store, "2024-01-01")
     first = gold_build(store).collect()
     before = store.current_version("gold")
-    sales_before = store.read_gold("fact_sales").count()
+    sales_before = published(store, "fact_sales").count()
 
     # A duplicated catalogue key must reject the next build.
     dup = store.read("bronze", "product").drop("_source_file", "_loaded_at").limit(1).collect()
@@ -38,7 +39,7 @@ def test_failed_gold_build_keeps_previous_model(spark, data_dir, tmp_path):
     with pytest.raises(ModelInvalid):
         gold_build(store)
     assert store.current_version("gold") == before
-    assert store.read_gold("fact_sales").count() == sales_before
+    assert published(store, "fact_sales").count() == sales_before
     assert dict((r.table_name, r.rows) for r in first)["fact_sales"] == sales_before
 
 
@@ -50,7 +51,7 @@ def test_rerun_gives_same_tables(spark, data_dir, tmp_path):
         land_bronze(store, feeds, "2024-01-01")
         silver_build(store, "2024-01-01")
         gold_build(store)
-        tables.append(store.read_gold("bridge_coupon_product"))
+        tables.append(published(store, "bridge_coupon_product"))
     assert tables[0].exceptAll(tables[1]).count() == 0 and tables[0].count() == tables[1].count()
     facts = [store.read("gold", "fact_sales", v) for v in [store.current_version("gold")]]
     ids = facts[0].agg(F.min("sale_id"), F.max("sale_id"), F.count("*")).first()

@@ -17,7 +17,7 @@ from basketry.sources.bronze import bronze_tables
 from basketry.sources.feeds import FEED_COLUMNS, read_feed
 from basketry.sources.store import LayerStore
 from basketry.streaming import jobs
-from tests.conftest import DEFAULT_ROWS, text_frame, tiny_warehouse
+from tests.conftest import DEFAULT_ROWS, published, text_frame, tiny_warehouse
 
 
 def _write_feeds(spark, folder: str, price: str = "2.5", files: int = 1) -> None:
@@ -81,9 +81,9 @@ def _upload(spark, **changes):
 def test_resent_upload_without_lines_removes_the_earlier_ones(spark, tmp_path):
     store = _published_model(spark, str(tmp_path), transaction_data=[])
     merge_upload(store, _upload(spark), "u1")
-    assert store.read_gold("fact_sales").count() == 1
+    assert published(store, "fact_sales").count() == 1
     merge_upload(store, _upload(spark, QUANTITY=0, SALES_VALUE="0"), "u1")
-    assert store.read_gold("fact_sales").count() == 0 and store.read_gold("dim_store").count() == 0
+    assert published(store, "fact_sales").count() == 0 and published(store, "dim_store").count() == 0
 
 
 def test_reports_follow_a_merge_and_a_rejected_merge_changes_nothing(spark, tmp_path):
@@ -96,7 +96,7 @@ def test_reports_follow_a_merge_and_a_rejected_merge_changes_nothing(spark, tmp_
         return float(measures.revenue_kpis(wh).first()[0]), *[wh.gold_table(t).count() for t in gold.GOLD_TABLES]
 
     before = state()
-    assert before[0] == 6.5 and {r[0] for r in store.read_gold("fact_sales").select("sale_id").collect()} == {1, 2}
+    assert before[0] == 6.5 and {r[0] for r in published(store, "fact_sales").select("sale_id").collect()} == {1, 2}
     with pytest.raises(ForeignKeyViolation):
         merge_upload(store, _upload(spark, PRODUCT_ID=999, STORE_ID=11), "u2")
     assert state() == before
