@@ -1,6 +1,7 @@
 """Type inference for raw text columns, shared by every profile.
 
-A value is missing when null or the empty string; white space alone is a value. A
+A value is missing when null, the empty string or one of the tokens that the caller names,
+such as NA; white space alone is a value. A
 column is 'bigint' when every present value is an optional sign and digits that fit 64
 bits, 'double' when every present value is a decimal number (exponent allowed), else
 'string'; a column with no present value is 'string'.
@@ -8,6 +9,8 @@ bits, 'double' when every present value is a decimal number (exponent allowed),
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,10 +18,10 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def present(col: str) -> Column:
-    """True for a value that is neither null nor the empty string."""
+def present(col: str, missing: Sequence[str] = ()) -> Column:
+    """True for a value that is neither null, nor the empty string, nor one of ``missing``."""
     c = F.col(f"`{col}`")
-    return c.isNotNull() & (c != "")
+    return c.isNotNull() & ~c.isin("", *missing)
 
 
 def looks_integer(col: str) -> Column:
@@ -31,11 +34,11 @@ def looks_decimal(col: str) -> Column:
     return c.rlike(DECIMAL_PATTERN) & c.try_cast("double").isNotNull()
 
 
-def inference_counts(columns: list[str]) -> list[Column]:
+def inference_counts(columns: list[str], missing: Sequence[str] = ()) -> list[Column]:
     """Aggregates whose values decide each column's type, for one pass over a table."""
     out = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(columns):
-        p = present(c)
+        p = present(c, missing)
         out += [
             F.count_if(p).alias(f"p{i}"),
             F.count_if(p & looks_integer(c)).alias(f"i{i}"),

@@ -1,20 +1,27 @@
 """Profiles of raw text tables: shape, missing values, distinct values, numeric summaries,
 duplicates and frequent text values.
 
-``TableProfile`` infers column types once (one aggregate pass) and then builds each
-profile as a DataFrame. Every profile is a constant number of passes over the table;
-none gathers a column into one task: exact quartiles use the frequency-table method of
+``TableProfile`` infers column types in one aggregate pass. Profiles that need the values
+themselves share one table of (column, value, count): each task counts the values of all
+columns while it reads its rows once, and only counted values are exchanged. None gathers a
+column into one task: exact quartiles use the frequency-table method of
 ``exact_quantiles`` and top values per column use a two-stage top-k.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator, Sequence
+from functools import cached_property
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.cleaning import is_blank_unicode
 from basketry.functions.inference import decide_type, inference_counts, parsed, present
 from basketry.operators.quantiles import exact_quantiles
+from basketry.session import stored
 
 # Text columns with at most this many distinct values are listed in full.
 MAX_VALUES_TO_LIST = 50
@@ -22,13 +29,62 @@ MAX_VALUES_TO_LIST = 50
 TOP_VALUES = 5
 # Hash buckets of the first stage of the per-column top-k.
 TOPK_BUCKETS = 64
+# Counted values that a task holds before it passes them on.
+MOST_HELD = 1 << 20
+
+
+def value_counts(df: DataFrame, most_held: int = MOST_HELD) -> DataFrame:
+    """``column_name, value, n``: how often each value stands in each column of text, nulls included.
+
+    A task holds about ``most_held`` counted values at most; those that it passes on early are
+    added up after the exchange like those of other tasks.
+    """
+    names = df.columns
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[list[pa.Table]] = [[] for _ in names]
+        size = 0
+
+        def merged() -> Iterator[tuple[int, pa.Table]]:
+            for i, parts in enumerate(held):
+                if parts:
+                    yield i, pa.concat_tables(parts).group_by("value").aggregate([("n", "sum")]).rename_columns(["value", "n"])
+
+        def passed_on(i: int, counted: pa.Table) -> list[pa.RecordBatch]:
+            column = pa.array([names[i]] * len(counted), pa.string())
+            return counted.select(["value", "n"]).add_column(0, "column_name", column).combine_chunks().to_batches()
+
+        for batch in batches:
+            for parts, column in zip(held, batch.columns):
+                values, n = pc.value_counts(column).flatten()
+                parts.append(pa.table({"value": values, "n": n}))
+                size += len(values)
+            if size >= most_held:
+                held_now = dict(merged())
+                size = sum(map(len, held_now.values()))
+                full = 2 * size >= most_held
+                if full:
+                    for i, counted in held_now.items():
+                        yield from passed_on(i, counted)
+                    size = 0
+                held = [[] if full or i not in held_now else [held_now[i]] for i in range(len(names))]
+        for i, counted in merged():
+            yield from passed_on(i, counted)
+
+    counted = df.mapInArrow(count, "column_name string, value string, n long")
+    return counted.groupBy("column_name", "value").agg(F.sum("n").alias("n"))
 
 
 class TableProfile:
-    """Profiles of one raw table whose columns are all text."""
+    """Profiles of one raw table whose columns are all text.
+
+    Null, the empty string and the tokens in ``missing`` count as missing values.
+    """
 
-    def __init__(self, df: DataFrame, table: str):
-        self.df = df
+    def __init__(self, df: DataFrame, table: str, missing: Sequence[str] = ()):
+        # A token reads as null, so every profile treats it as missing.
+        self.df = df.select(*[F.when(present(c, missing) | (F.col(f"`{c}`") == ""), F.col(f"`{c}`")).alias(c) for c in df.columns]) if missing else df
+        df = self.df
         self.table = table
         self.columns = list(df.columns)
         counts = df.agg(*inference_counts(self.columns)).first()
@@ -39,6 +95,15 @@ class TableProfile:
             for i, c in enumerate(self.columns)
         }
 
+    @cached_property
+    def counted(self) -> DataFrame:
+        """Present values of each column with their counts, written once for all profiles."""
+        return stored(value_counts(self.df), "values").where(present("value"))
+
+    def _number(self) -> Column:
+        """The counted value as a number, in numeric columns."""
+        return F.when(F.col("column_name").isin(self.numeric_columns()), F.col("value").try_cast("double"))
+
     @property
     def spark(self):
         return self.df.sparkSession
@@ -73,39 +138,36 @@ class TableProfile:
     def distinct(self, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
         """Per column: distinct present values, numbers compared as parsed numbers."""
         if approximate:
-            aggs = [F.approx_count_distinct(parsed(c, self.types[c]), rsd) for c in self.columns]
-            name = "n_distinct_est"
-        else:
-            aggs = [F.count_distinct(parsed(c, self.types[c])) for c in self.columns]
-            name = "n_distinct"
-        out = self._long(self.df.agg(*aggs), name)
-        return out.select("table_name", "column_name", F.col(name).cast("double" if approximate else "bigint").alias(name))
-
-    def _numeric_long(self) -> DataFrame:
-        cols = self.numeric_columns()
-        stacked = self.df.select(
-            F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), parsed(c, "double").alias("v")) for c in cols])).alias("s")
+            out = self._long(self.df.agg(*[F.approx_count_distinct(parsed(c, self.types[c]), rsd) for c in self.columns]), "n_distinct_est")
+            return out.select("table_name", "column_name", F.col("n_distinct_est").cast("double").alias("n_distinct_est"))
+        whole = [c for c in self.columns if self.types[c] == "bigint"]
+        # Adding zero makes the two zeros of floating point one.
+        same = F.when(F.col("column_name").isin(whole), F.col("value").try_cast("bigint").cast("string")).otherwise(
+            F.coalesce((self._number() + F.lit(0.0)).cast("string"), "value")
+        )
+        found = self.counted.groupBy("column_name").agg(F.count_distinct(same).alias("n"))
+        every = self.spark.createDataFrame([(c,) for c in self.columns], "column_name string")
+        return every.join(found, "column_name", "left").select(
+            F.lit(self.table).alias("table_name"), "column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_distinct")
         )
-        return stacked.select("s.column_name", "s.v")
 
     def numeric(self) -> DataFrame | None:
         """Count, mean, sample deviation, min, exact interpolated quartiles and max per numeric column."""
-        cols = self.numeric_columns()
-        if not cols:
+        if not self.numeric_columns():
             return None
-        long = self._numeric_long()
-        stats = long.groupBy("column_name").agg(
-            F.count("v").alias("count"),
-            F.avg("v").alias("mean"),
-            F.stddev_samp("v").alias("std"),
-            F.min("v").alias("min"),
-            F.max("v").alias("max"),
+        numbers = self.counted.select("column_name", self._number().alias("v"), "n").where("v is not null")
+        stats = numbers.groupBy("column_name").agg(
+            F.sum("n").alias("count"), (F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias("mean"), F.min("v").alias("min"), F.max("v").alias("max")
         )
-        quart = exact_quantiles(long, "column_name", "v", [0.25, 0.5, 0.75])
+        # Deviations are taken from the mean itself, which keeps their digits.
+        spread = numbers.join(stats.select("column_name", "mean"), "column_name").groupBy("column_name").agg(
+            F.sqrt(F.sum(F.pow(F.col("v") - F.col("mean"), F.lit(2)) * F.col("n")) / F.nullif(F.sum("n") - 1, F.lit(0))).alias("std")
+        )
+        quart = exact_quantiles(numbers, "column_name", "v", [0.25, 0.5, 0.75], weight="n")
         pivoted = quart.groupBy("column_name").agg(
             *[F.max(F.when(F.col("q") == q, F.col("quantile"))).alias(n) for q, n in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))]
         )
-        out = stats.join(pivoted, "column_name", "left")
+        out = stats.join(spread, "column_name").join(pivoted, "column_name", "left")
         return out.select(
             F.lit(self.table).alias("table_name"), "column_name", F.col("count").cast("bigint"),
             "mean", "std", "min", "p25", "p50", "p75", "max",
@@ -116,13 +178,14 @@ class TableProfile:
         cols = self.numeric_columns()
         if not cols:
             return None
-        long = self._numeric_long()
-        stats = long.groupBy("column_name").agg(
-            F.count("v").alias("count"),
-            F.min("v").alias("min"),
-            F.percentile_approx("v", [0.25, 0.5, 0.75], accuracy).alias("qs"),
-            F.max("v").alias("max"),
-        )
+        summaries = []
+        for c in cols:
+            v = parsed(c, "double")
+            qs = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy)
+            summaries.append(F.struct(
+                F.lit(c).alias("column_name"), F.count(v).alias("count"), F.min(v).alias("min"), qs.alias("qs"), F.max(v).alias("max")
+            ))
+        stats = self.df.agg(F.array(*summaries).alias("all")).select(F.inline("all"))
         return stats.select(
             F.lit(self.table).alias("table_name"), "column_name", F.col("count").cast("bigint"), "min",
             F.col("qs")[0].alias("p25_est"), F.col("qs")[1].alias("p50_est"), F.col("qs")[2].alias("p75_est"), "max",
@@ -152,12 +215,7 @@ class TableProfile:
         cols = self.text_columns()
         if not cols:
             return None
-        stacked = self.df.select(
-            F.explode(
-                F.array(*[F.struct(F.lit(c).alias("column_name"), F.when(present(c), F.col(f"`{c}`")).alias("value")) for c in cols])
-            ).alias("s")
-        ).select("s.column_name", "s.value").where(F.col("value").isNotNull())
-        freq = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
+        freq = self.counted.where(F.col("column_name").isin(cols)).select("column_name", "value", F.col("n").alias("count"))
         n_distinct = freq.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
         order = [F.desc("count"), F.asc("value")]
         # First stage: top values within hash buckets of each column; second: across buckets.

@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from basketry.operators.ordering import running_total
 
 
-def exact_quantiles(long_df: DataFrame, key: str, value: str, qs: Sequence[float]) -> DataFrame:
+def exact_quantiles(long_df: DataFrame, key: str, value: str, qs: Sequence[float], weight: str | None = None) -> DataFrame:
     """Per ``key``: one row per q with the interpolated quantile of the non-null ``value``s.
 
+    With ``weight``, a row stands for that many equal values.
+
     Output columns: key, q, quantile.
     """
-    vals = long_df.select(key, value).where(F.col(value).isNotNull())
-    freq = vals.groupBy(key, value).agg(F.count(F.lit(1)).alias("__cnt"))
+    vals = long_df.where(F.col(value).isNotNull())
+    freq = vals.groupBy(key, value).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("__cnt"))
     cum = running_total(freq, [F.asc(key), F.asc(value)], "__cnt", "__through")
     totals = freq.groupBy(key).agg(F.sum("__cnt").alias("__n"))
     # Rows before each key in the same (key, value) order; one row per key.

@@ -6,7 +6,7 @@ stacked into one table keyed by ``table_name``.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,9 +19,14 @@ from basketry.sources.feeds import FEED_KEYS, FEEDS, read_feed
 KEYLESS_FEEDS = [f for f in FEEDS if f not in FEED_KEYS]
 
 
-def feed_profiles(spark: SparkSession, feed_dir: str, feeds=FEEDS, fmt: str = "parquet") -> dict[str, TableProfile]:
-    """A profile per raw feed (each infers its column types in one pass)."""
-    return {name: TableProfile(read_feed(spark, feed_dir, name, fmt), name) for name in feeds}
+def feed_profiles(
+    spark: SparkSession, feed_dir: str, feeds=FEEDS, fmt: str = "parquet", missing: Sequence[str] = ()
+) -> dict[str, TableProfile]:
+    """A profile per raw feed (each infers its column types in one pass).
+
+    ``missing`` names tokens, such as NA, that count as missing values.
+    """
+    return {name: TableProfile(read_feed(spark, feed_dir, name, fmt), name, missing) for name in feeds}
 
 
 def _stack(profiles: dict[str, TableProfile], part: Callable[[TableProfile], DataFrame | None]) -> DataFrame:

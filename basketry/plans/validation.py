@@ -104,6 +104,21 @@ def assert_valid(tables: TableGetter) -> None:
         raise ModelInvalid(f"gold model rejected: {problems}")
 
 
+def refusal_report(store) -> DataFrame:
+    """Build the gold model from silver; if it is refused, every key and reference that it breaks.
+
+    The model before stays published. The report is empty if the new model was published.
+    """
+    from basketry.plans.build import gold_build, last_built
+
+    try:
+        gold_build(store)
+    except ModelInvalid:
+        pass
+    broken = broken_rules(last_built(store).gold_table)
+    return broken.where(F.col("violation").isin("duplicate_key", "missing_parent")).orderBy("violation", "table_name", "column_name")
+
+
 def _built(spark: SparkSession, feed_dir: str) -> TableGetter:
     """The tables of the model last built from the feeds, whether it was published or refused."""
     from basketry.plans.build import built_warehouse

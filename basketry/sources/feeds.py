@@ -7,7 +7,7 @@ Feeds may be Parquet files (the default) or headed CSV files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,33 +52,45 @@ def feed_path(feed_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{feed_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def read_feed(spark: SparkSession, feed_dir: str, name: str, fmt: str = "parquet", source_file: str | None = None) -> DataFrame:
+def source_file_name() -> Column:
+    """The base name of each row's file as it is in the folder; Spark gives it URL-encoded, but for '+'."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
+def read_feed(
+    spark: SparkSession, feed_dir: str, name: str, fmt: str = "parquet", source_file: str | None = None, line_breaks: bool = True
+) -> DataFrame:
     """Scan one feed as text with its declared schema.
 
     Parquet feeds are projected onto the declared names and cast to string; CSV feeds are
     parsed with the raw-text options of ``read_csv_text``. A missing feed or column fails
     the scan. With ``source_file``, a column of that name holds the name of each row's file.
+    ``line_breaks`` is for CSV feeds, as in ``read_csv_text``.
     """
     path = feed_path(feed_dir, name, fmt)
     columns = FEED_COLUMNS[name]
-    df = read_csv_text(spark, path, columns) if fmt == "csv" else spark.read.parquet(path)
+    df = read_csv_text(spark, path, columns, line_breaks) if fmt == "csv" else spark.read.parquet(path)
     if fmt == "csv":
         # The reader gives null for an empty field; CSV has no other null.
         df = df.select(*[F.coalesce(c, F.lit("")).alias(c) for c in columns], "_metadata")
-    file = [F.col("_metadata.file_name").alias(source_file)] if source_file else []
+    file = [source_file_name().alias(source_file)] if source_file else []
     return df.select(*[F.col(c).cast("string").alias(c) for c in columns], *file)
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = None, line_breaks: bool = True) -> DataFrame:
     """Read headed CSV as raw text: empty fields stay '', 'NA' and 'null' stay literal,
-    padding is kept, doubled quotes unescape, and malformed rows fail the scan."""
+    padding is kept, doubled quotes unescape, and malformed rows fail the scan.
+
+    With ``line_breaks``, quoted values may hold line breaks, and each file is read by one
+    task. Without, every line is a row, and large files are split over many tasks.
+    """
     reader = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
         .option("nullValue", "\u0000")
         .option("emptyValue", "")
     )

@@ -22,7 +22,7 @@ from basketry.functions.cleaning import DAY_ONE, day_to_date, strict_long, strip
 from basketry.plans import silver
 from basketry.plans.analytics import REVENUE
 from basketry.session import configure, path_join, run_date, work_root
-from basketry.sources.feeds import FEED_COLUMNS, feed_path, read_feed, text_schema
+from basketry.sources.feeds import FEED_COLUMNS, feed_path, read_feed, text_schema, source_file_name
 
 BATCH = "batch_id"
 
@@ -35,7 +35,7 @@ def read_feed_stream(spark: SparkSession, landing_dir: str, feed: str, file_glob
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     stream = reader.parquet(landing_dir)
-    return stream.select(*FEED_COLUMNS[feed], F.col("_metadata.file_name").alias("_source_file"))
+    return stream.select(*FEED_COLUMNS[feed], source_file_name().alias("_source_file"))
 
 
 def _run_to_end(query: StreamingQuery) -> None:

@@ -1,12 +1,14 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from basketry.operators.itemsets import frequent_itemsets
+from basketry.operators.keys import number_stored_rows
 from basketry.operators.ordering import rank_by, running_total
-from basketry.operators.profile import TableProfile
+from basketry.operators.profile import TableProfile, value_counts
 from basketry.operators.quantiles import exact_quantiles
 
 
@@ -82,3 +84,43 @@ def test_frequent_itemsets_equal_brute_force(spark):
             if n >= 0.05 * len(baskets):
                 want[combo] = n
     assert got == want
+
+
+def test_profiles_count_values_without_copying_rows(spark):
+    rng = random.Random(8)
+    rows = [(str(rng.randint(0, 9)), rng.choice(["x", "y", "", None, "NA"]), f"{rng.randint(-3, 3)}.0", str(i)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "a string, b string, c string, d string").repartition(6)
+    want = Counter((c, v) for row in rows for c, v in zip("abcd", row))
+    for most_held in (10, 2000, 1 << 20):
+        counted = value_counts(df, most_held)
+        assert {(r.column_name, r.value): r.n for r in counted.collect()} == want
+        plan = counted._jdf.queryExecution().toString()
+        assert "Expand" not in plan and "Generate" not in plan
+
+    numbers = {r.column_name: r for r in TableProfile(df, "t").numeric().collect()}
+    c = np.array([float(r[2]) for r in rows])
+    assert (numbers["c"]["count"], numbers["c"].min, numbers["c"].max) == (3000, c.min(), c.max())
+    assert [numbers["c"].mean, numbers["c"].std, numbers["c"].p50] == pytest.approx([c.mean(), c.std(ddof=1), np.median(c)])
+
+
+def test_tokens_count_as_missing_only_when_asked_for(spark):
+    df = spark.createDataFrame([("1", "NA"), ("NA", "x"), ("", None)], "a string, b string")
+    plain, asked = TableProfile(df, "t"), TableProfile(df, "t", missing=["NA"])
+    assert (plain.types["a"], asked.types["a"]) == ("string", "bigint")
+    assert [{r.column_name: r.missing for r in p.missing().collect()} for p in (plain, asked)] == [{"a": 1, "b": 1}, {"a": 2, "b": 2}]
+    assert {r.column_name: r.n_distinct for r in asked.distinct().collect()} == {"a": 1, "b": 1}
+
+
+def test_stored_rows_keep_their_numbers_when_tasks_change(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    spark.range(100_000).repartition(3).write.option("parquet.block.size", 1 << 16).parquet(path)
+    before, numbered = spark.conf.get("spark.sql.files.maxPartitionBytes"), {}
+    try:
+        for size in ("128MB", "60KB"):
+            # Files are cut into other tasks, as when cores join or leave between two reads.
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            numbered[size] = {r.id: r.row_id for r in number_stored_rows(spark.read.parquet(path), "row_id").collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert numbered["128MB"] == numbered["60KB"]
+    assert sorted(numbered["60KB"].values()) == list(range(1, 100_001))

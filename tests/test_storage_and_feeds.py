@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from basketry.functions.cleaning import strict_double
-from basketry.plans import build, gold, measures
+from basketry.plans import build, gold, measures, quality
 from basketry.plans.incremental import ForeignKeyViolation, merge_upload, upsert_households
 from basketry.plans.validation import assert_valid
 from basketry.plans.warehouse import Warehouse
@@ -121,3 +121,48 @@ def test_storage_errors_are_not_taken_for_an_empty_layer(spark, tmp_path):
 def test_only_decimal_text_is_money(spark, text):
     with pytest.raises(Exception, match="cannot parse"):
         spark.createDataFrame([(text,)], "v string").select(strict_double("v")).collect()
+
+
+def test_source_files_keep_their_names(spark, tmp_path):
+    folder = tmp_path / "coupon.parquet"
+    text_frame(spark, "coupon", DEFAULT_ROWS["coupon"]).coalesce(1).write.parquet(str(folder))
+    name = "may upload+50% #1.parquet"
+    next(folder.glob("part-*")).rename(folder / name)
+    assert read_feed(spark, str(tmp_path), "coupon", source_file="f").first()["f"] == name
+
+
+def test_plain_csv_is_split_over_tasks(spark, tmp_path):
+    rows = "".join(f"{i},{i % 7},1\n" for i in range(50_000))
+    (tmp_path / "coupon.csv").write_text("COUPON_UPC,PRODUCT_ID,CAMPAIGN\n" + rows)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100KB")
+    try:
+        whole, split = (read_feed(spark, str(tmp_path), "coupon", "csv", line_breaks=b) for b in (True, False))
+        assert whole.rdd.getNumPartitions() == 1 and split.rdd.getNumPartitions() > 4
+        assert split.exceptAll(whole).count() == 0 and split.count() == 50_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_audit_and_discounts_of_odd_feeds(spark):
+    coupon = text_frame(spark, "coupon", DEFAULT_ROWS["coupon"] * 2)
+    files = [coupon.withColumns({"_source_file": F.lit(f), "_loaded_at": F.lit("2024-01-01")}) for f in "ab"]
+    wh = tiny_warehouse(spark)
+    wh._bronze_reader = lambda name, read=wh._bronze_reader: files[0].union(files[1]) if name == "coupon" else read(name)
+    audit = {r.table_name: (r.rows_before, r.rows_after) for r in quality.load_audit(wh).collect()}
+    assert audit["coupon"] == (4, wh.coupon.count()) == (4, 1)
+    lines = text_frame(spark, "transaction_data", [dict(RETAIL_DISC=d) for d in ("1e-19", "0", "-1", "0.5", None)])
+    assert tuple(map(float, quality.dq_bronze_positive_discount(lines).first())) == (2, 0.5)
+
+
+def test_uploads_keep_the_layout_and_write_only_their_month(spark, tmp_path):
+    store = _published_model(spark, str(tmp_path))
+    build.ensure_layout(store, "unused")
+    before = store.current_version("layout")
+    merge_upload(store, _upload(spark, DAY=289, SALES_VALUE="4"), "u1")
+    merge_upload(store, _upload(spark, DAY=289, SALES_VALUE="3"), "u1")
+    build.ensure_layout(store, "unused")
+    assert store.current_version("layout") == before
+    assert float(build.single_day_revenue(store).first()[0]) == 3.0
+    months = [p.name for p in (tmp_path / "gold" / "uploaded_sales").glob("delivery=*/*=*")]
+    assert months == ["year_month=2012-10"] * 2
