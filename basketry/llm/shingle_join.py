@@ -55,8 +55,8 @@ class ShingleJoin:
 
     width: int = 5
     percent: int = 75
-    range_bytes: int = 16 << 20
-    pack_shingles: int = 1 << 20
+    range_bytes: int = 8 << 20
+    pack_shingles: int = 1 << 19
     pack_common: int = 4
 
 
