@@ -60,8 +60,31 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _tables[0]
 
 
+# Long texts are hashed in windows of this many bytes.
+WINDOW_BYTES = 4 << 20
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = BYTE_CODES) -> np.ndarray:
-    """A 64-bit hash of each byte span ``data[start:end]``; equal content gives equal hashes."""
+    """A 64-bit hash of each byte span ``data[start:end]``; equal content gives equal hashes.
+
+    The hash does not depend on where a span stands, so a long text is worked on in windows
+    and needs temporary arrays for one of them only.
+    """
+    if data.size <= WINDOW_BYTES or not starts.size:
+        return _window_hashes(data, starts, ends, codes)
+    order = slice(None) if (starts[1:] >= starts[:-1]).all() else np.argsort(starts, kind="stable")
+    first, last = starts[order], ends[order]
+    out, a = np.empty(starts.size, dtype=np.uint64), 0
+    while a < first.size:
+        b, low = int(np.searchsorted(first, first[a] + WINDOW_BYTES)), int(first[a])
+        out[a:b] = _window_hashes(data[low : int(last[a:b].max())], first[a:b] - low, last[a:b] - low, codes)
+        a = b
+    if not isinstance(order, slice):
+        out[order] = out.copy()
+    return out
+
+
+def _window_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray) -> np.ndarray:
     up, down = _power_tables(data.size + 1)
     total = np.zeros(data.size + 1, dtype=np.uint64)
     np.cumsum(codes[data] * up[: data.size], out=total[1:])
