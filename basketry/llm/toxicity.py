@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.fitting import fit_logistic, log_odds, predict, sigmoid
@@ -24,9 +24,11 @@ BUCKETS = 1 << 18
 HEADS = (3, 4, 5, 6, 7, 8)
 TAILS = (4, 6)
 
-# Documents of each class that the model is fitted on, and the longest text among them.
+# Documents of each class that the model is fitted on. Texts longer than LONG_CHARS take part,
+# shortest first, while the class's texts hold no more than CLASS_CHARS characters.
 SAMPLE_PER_CLASS = 1500
-SAMPLE_CHARS = 10_000
+LONG_CHARS = 10_000
+CLASS_CHARS = 5_000_000
 
 
 @dataclass
@@ -166,7 +168,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str) -> tuple[lis
         usable.where("label = 0").orderBy(order).limit(SAMPLE_PER_CLASS)
     )
     # The sample has a fixed bound, so the documents need not move to meet it.
-    texts = docs.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARS).join(F.broadcast(sample), "doc_id")
+    size = F.length("text")
+    texts = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(sample), "doc_id")
+    held = F.sum(size).over(Window.partitionBy("label").orderBy(size, "doc_id", "text").rowsBetween(Window.unboundedPreceding, 0))
+    texts = texts.withColumn("held", held).where((size <= LONG_CHARS) | (F.col("held") <= CLASS_CHARS))
     rows = texts.orderBy("doc_id", "text").select("text", "label").limit(2 * SAMPLE_PER_CLASS).collect()
     return [r.text for r in rows], np.array([r.label for r in rows], dtype=np.int64), float(share)
 
