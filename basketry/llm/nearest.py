@@ -4,6 +4,10 @@ A sample of the vectors is linked to its nearest neighbours, and the graph is cu
 parts of equal size with few links between them. A small classifier learns from this which
 parts hold a vector's neighbours. It puts every vector into its most probable part and
 sends each query to several parts, whose vectors are then ranked exactly.
+
+Long vectors have large inner products with many queries, so a vector is placed by its
+length too: one more number completes it to the length of the longest vector. The
+neighbours of a query depend on its direction alone, and there this number is zero.
 """
 
 from __future__ import annotations
@@ -21,7 +25,10 @@ from basketry.llm.storage import stored
 
 @dataclass(frozen=True)
 class PartitionedSearch:
-    """Sample size, number of parts, neighbours in the graph, recall to reach on the sample, and rows per task."""
+    """Sample size, least number of parts, neighbours in the graph, recall to reach on the sample, and rows per task.
+
+    Larger tables have a part for every ``block`` vectors, up to one for every 100 of the sample.
+    """
 
     sample: int = 6000
     parts: int = 16
@@ -46,6 +53,18 @@ def _with_one(x: np.ndarray) -> np.ndarray:
     return np.column_stack([x, np.ones(len(x))])
 
 
+def lifted(x: np.ndarray, longest: float) -> np.ndarray:
+    """Vectors to be found, as the router sees them: scaled by the longest length and completed to length 1."""
+    x = x / longest
+    return np.column_stack([x, np.sqrt(np.maximum(0, 1 - (x**2).sum(axis=1)))])
+
+
+def directions(x: np.ndarray) -> np.ndarray:
+    """Queries, as the router sees them."""
+    x = x / np.abs(x).max(axis=1, keepdims=True)
+    return np.column_stack([x / np.linalg.norm(x, axis=1, keepdims=True), np.zeros(len(x))])
+
+
 def neighbour_graph(x: np.ndarray, links: int) -> np.ndarray:
     """Per row the numbers of the rows with the largest inner product, itself left out."""
     out = np.zeros((len(x), min(links, len(x) - 1)), dtype=np.int64)
@@ -93,24 +112,25 @@ def balanced_parts(x: np.ndarray, graph: np.ndarray, parts: int, rounds: int = 1
     return part
 
 
-def fit_router(x: np.ndarray, plan: PartitionedSearch = PartitionedSearch(), steps: int = 400) -> Router:
+def fit_router(x: np.ndarray, longest: float, parts: int, plan: PartitionedSearch = PartitionedSearch(), steps: int = 400) -> Router:
     """Learn parts and routing from a sample; visits are set so that the sample's neighbours are found."""
-    x = x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
-    width = x.shape[1]
-    if len(x) <= 4 * plan.parts:
-        return Router(np.zeros((width + 1, 1)), np.zeros((2, 1)), 1)
-    graph = neighbour_graph(x, plan.links)
-    part = balanced_parts(x, graph, plan.parts)
-    wanted = np.zeros((len(x), plan.parts))
+    if len(x) <= 4 * parts:
+        return Router(np.zeros((x.shape[1] + 2, 1)), np.zeros((2, 1)), 1)
+    graph = neighbour_graph(x / longest, plan.links)
+    placed, asking = lifted(x, longest), directions(x)
+    part = balanced_parts(placed, graph, parts)
+    width = placed.shape[1]
+    wanted = np.zeros((len(x), parts))
     np.add.at(wanted, (np.repeat(np.arange(len(x)), graph.shape[1]), part[graph].ravel()), 1.0 / graph.shape[1])
-    own = np.eye(plan.parts)[part]
-    goal = 0.7 * wanted + 0.3 * own
+    # Queries learn where their neighbours are, vectors to be found where they are themselves.
+    own = np.eye(parts)[part]
+    known, goal = np.concatenate([asking, placed]), np.concatenate([wanted, 0.5 * wanted + 0.5 * own])
     rng = np.random.default_rng(7)
-    weights = [rng.normal(0, width**-0.5, (width + 1, 2 * width)), rng.normal(0, 0.1, (2 * width + 1, plan.parts))]
+    weights = [rng.normal(0, width**-0.5, (width + 1, 2 * width)), rng.normal(0, 0.1, (2 * width + 1, parts))]
     state = [[np.zeros_like(w), np.zeros_like(w)] for w in weights]
     for step in range(1, steps + 1):
-        rows = rng.choice(len(x), min(len(x), 512), replace=False)
-        inner = _with_one(x[rows])
+        rows = rng.choice(len(known), min(len(known), 1024), replace=False)
+        inner = _with_one(known[rows])
         middle = np.tanh(inner @ weights[0])
         outer = _with_one(middle)
         odds = outer @ weights[1]
@@ -121,12 +141,11 @@ def fit_router(x: np.ndarray, plan: PartitionedSearch = PartitionedSearch(), ste
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             w -= 0.01 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    router = Router(weights[0], weights[1], plan.parts)
-    scores = router.scores(x)
-    home = scores.argmax(axis=1)
-    place = np.argsort(np.argsort(-scores, axis=1), axis=1)
+    router = Router(weights[0], weights[1], parts)
+    home = router.scores(placed).argmax(axis=1)
+    place = np.argsort(np.argsort(-router.scores(asking), axis=1), axis=1)
     needed = place[np.arange(len(x))[:, None], home[graph]].ravel()
-    found = np.cumsum(np.bincount(needed, minlength=plan.parts)) / needed.size
+    found = np.cumsum(np.bincount(needed, minlength=parts)) / needed.size
     router.visits = int(np.searchsorted(found, plan.recall) + 1)
     return router
 
@@ -159,29 +178,38 @@ def nearest_neighbours(vectors: DataFrame, k: int = 20, every: int = 20, plan: P
     valid = stored(valid, "vectors")
 
     # The router is fitted on a sample of fixed size; every vector is indexed and searched.
-    total = valid.count()
+    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, v: total + v * v))
+    about = valid.agg(F.count("*").alias("n"), F.max(length).alias("longest")).first()
+    total, longest = about["n"], about["longest"] or 1.0
+    parts = max(plan.parts, min(plan.sample // 100, total // plan.block))
     chosen = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, 1.1 * plan.sample / max(total, 1)))
     sample = valid.where(chosen).orderBy("vec_id").limit(plan.sample).select("embedding").toArrow()
-    router = fit_router(_matrix(sample.column(0), width), plan)
+    router = fit_router(_matrix(sample.column(0), width), longest, parts, plan)
     shared = vectors.sparkSession.sparkContext.broadcast(router)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = shared.value.scores(_matrix(batch.column("embedding"), width))
-            order = np.argsort(-scores, axis=1, kind="stable")[:, : shared.value.visits].astype(np.int32)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(order.tolist(), pa.list_(pa.int32()))], ["vec_id", "embedding", "parts"])
-
-    routed = stored(valid.mapInArrow(route, "vec_id long, embedding array<double>, parts array<int>"), "routed")
+            x = _matrix(batch.column("embedding"), width)
+            home = pa.array(shared.value.scores(lifted(x, longest)).argmax(axis=1).astype(np.int32))
+            order: list[list[int] | None] = [None] * len(x)
+            asking = np.flatnonzero(batch.column("vec_id").to_numpy() % every == 0)
+            if asking.size:
+                scores = shared.value.scores(directions(x[asking]))
+                for row, visited in zip(asking.tolist(), np.argsort(-scores, axis=1, kind="stable")[:, : shared.value.visits].tolist()):
+                    order[row] = visited
+            yield pa.RecordBatch.from_arrays([*batch.columns, home, pa.array(order, pa.list_(pa.int32()))], ["vec_id", "embedding", "part", "visits"])
+
+    routed = stored(valid.mapInArrow(route, "vec_id long, embedding array<double>, part int, visits array<int>"), "routed")
     # A part with many vectors or queries is searched block by block.
     is_query = F.col("vec_id") % every == 0
-    sizes = routed.groupBy(F.col("parts")[0].alias("part")).agg(F.count("*").alias("n"))
-    asked = routed.where(is_query).select(F.explode("parts").alias("part")).groupBy("part").agg(F.count("*").alias("m"))
+    sizes = routed.groupBy("part").agg(F.count("*").alias("n"))
+    asked = routed.where(is_query).select(F.explode("visits").alias("part")).groupBy("part").agg(F.count("*").alias("m"))
     blocks = sizes.join(asked, "part").select("part", F.ceil(F.col("n") / plan.block).alias("rows"), F.ceil(F.col("m") / plan.block).alias("queries"))
     spread = lambda n: F.pmod(F.xxhash64("vec_id"), n)
     each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
-    base = routed.select("vec_id", "embedding", F.col("parts")[0].alias("part")).join(blocks, "part")
+    base = routed.select("vec_id", "embedding", "part").join(blocks, "part")
     base = base.select("vec_id", "embedding", "part", spread(F.col("rows")).alias("block"), each(F.col("queries")).alias("query_block"))
-    queries = routed.where(is_query).select("vec_id", "embedding", F.explode("parts").alias("part")).join(blocks, "part")
+    queries = routed.where(is_query).select("vec_id", "embedding", F.explode("visits").alias("part")).join(blocks, "part")
     queries = queries.select(
         F.col("vec_id").alias("asking_id"), F.col("embedding").alias("asking"), "part",
         spread(F.col("queries")).alias("query_block"), each(F.col("rows")).alias("block"),

@@ -7,8 +7,9 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
-from basketry.llm import quality, toxicity
+from basketry.llm import quality, textarrays, toxicity
 from basketry.llm.fingerprints import PART_CELLS, Tables, compare_versions, likeness, paragraph_digests
 from basketry.llm.textarrays import text_bytes
 
@@ -78,3 +79,20 @@ def test_versions_with_nulls(spark):
     assert got[0].fingerprint == got[0].edited_fingerprint == got[2].fingerprint
     assert [(r.near_edited, r.near_next) for r in got] == [(1.0, 0.0), (1.0, 0.0), (0.0, 1.0)]
     assert compare_versions(versions.limit(0)).count() == 0
+
+
+def test_toxicity_is_learned_from_long_texts_too(spark):
+    docs, labels = _documents(spark)
+    long = docs.withColumn("text", F.concat("text", F.lit(" taru" * 2500)))
+    scored = toxicity.score_toxicity(long, toxicity.train(long, labels)).where(toxicity.is_held_out()).join(labels, "doc_id").collect()
+    assert np.mean([r.predicted == r.toxic for r in scored]) > 0.95
+
+
+def test_span_hashes_do_not_depend_on_windows(monkeypatch):
+    rng = np.random.default_rng(5)
+    data, starts = rng.integers(0, 3, 5000).astype(np.uint8), rng.integers(0, 4000, 700)
+    ends = starts + rng.integers(0, 900, 700)
+    whole = textarrays.span_hashes(data, starts, ends)
+    monkeypatch.setattr(textarrays, "WINDOW_BYTES", 64)
+    for order in (np.arange(700), np.argsort(starts)):
+        assert (textarrays.span_hashes(data, starts[order], ends[order]) == whole[order]).all()

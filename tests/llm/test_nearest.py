@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from basketry.llm.nearest import PartitionedSearch, nearest_neighbours
 
@@ -12,8 +13,13 @@ def _exact(x: np.ndarray, ids: list[int], query: int, k: int) -> list[int]:
     return [i for _, i in sorted(near)[:k]]
 
 
-def test_recall_against_full_search(spark):
-    x = np.random.default_rng(1).normal(size=(3000, 16))
+@pytest.mark.parametrize("lengths", ["as drawn", "one, times 20", "from 0.2 to 5"])
+def test_recall_against_full_search(spark, lengths):
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(3000, 16))
+    if lengths != "as drawn":
+        wanted = 20.0 if lengths == "one, times 20" else np.exp(rng.uniform(np.log(0.2), np.log(5), (3000, 1)))
+        x = x / np.linalg.norm(x, axis=1, keepdims=True) * wanted
     ids = list(range(3000))
     vectors = spark.createDataFrame([(i, v.tolist(), 0) for i, v in zip(ids, x)], "vec_id long, embedding array<double>, rank int")
     rows = nearest_neighbours(vectors, k=10, every=50, plan=PartitionedSearch(sample=1500, parts=8, block=300)).collect()
@@ -23,7 +29,7 @@ def test_recall_against_full_search(spark):
     assert len(found) == 60 and all(len(v) == 10 for v in found.values())
     assert np.mean([len(set(v) & set(_exact(x, ids, q, 10))) / 10 for q, v in found.items()]) >= 0.9
     r = rows[0]
-    assert abs(r.score - float(x[r.query_id] @ x[r.vec_id])) < 1e-12
+    assert abs(r.score - float(x[r.query_id] @ x[r.vec_id])) < 1e-12 * max(1, abs(r.score))
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_small_ids(spark):
