@@ -14,7 +14,9 @@ Documents with too many shingles of their own cannot link and drop out.
 In a group that shares a shingle, every document is first compared with one centre, the
 document with the smallest share of shingles of its own. Only documents that this leaves in
 different components are compared with each other, so a large group of copies costs one
-comparison a document.
+comparison a document. Of two documents that link, at least one has few rarer shingles than
+the first they share. So only such light documents meet all others there, and a large group
+of pages that have a template in common, but too much text of their own, costs nothing.
 """
 
 from __future__ import annotations
@@ -200,6 +202,15 @@ def _similar(n: Column, m: Column, overlap: Column, percent: int) -> Column:
     return 100 * overlap >= percent * (n + m - overlap)
 
 
+def _light(n: str, at: str, percent: int) -> Column:
+    """Whether so few of ``n`` shingles are rarer than the one at ``at`` that the document may link there.
+
+    The overlap of two documents that first meet at a shingle is at most the mean of what
+    both have left from there on. It can only suffice if one of them passes this test.
+    """
+    return (100 + percent) * F.col(at) <= (100 - percent) * F.col(n)
+
+
 def _checked(met: DataFrame, nodes: DataFrame, plan: ShingleJoin) -> DataFrame:
     """The pairs ``a, b`` of ``met`` that are similar, each compared once.
 
@@ -207,7 +218,7 @@ def _checked(met: DataFrame, nodes: DataFrame, plan: ShingleJoin) -> DataFrame:
     part of the hash range bound the overlap, and the sets themselves decide.
     """
     near = met.select("a", "b", "n", "m").distinct()
-    side = lambda x, *columns: nodes.select(F.col("digest").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in columns])
+    side = lambda x, *columns: nodes.select(F.col("node").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in columns])
     parted = near.join(side("a", "parts"), "a").join(side("b", "parts"), "b")
     both = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
     likely = parted.where(_similar(F.col("n"), F.col("m"), both, plan.percent)).select("a", "b", "n", "m")
@@ -238,8 +249,10 @@ def _link_rows(rows: DataFrame, plan: ShingleJoin) -> DataFrame:
         F.sequence(F.lit(0), F.lit(PARTS - 1)),
         lambda k: F.size(F.filter("shingles", lambda h: F.shiftright(h, HASH_BITS - 3) == k)),
     )
+    # Equal texts are one node, named by its first row with the smallest id, so the smallest node of a component names it.
+    name = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
     nodes = sets.where("shingles is not null").groupBy("digest").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first"), F.count("*").alias("copies"), F.first("n_shingles").alias("n"), F.first("shingles").alias("shingles")
+        F.min(name).alias("node"), F.count("*").alias("copies"), F.first("n_shingles").alias("n"), F.first("shingles").alias("shingles")
     )
     nodes = stored(nodes.withColumnRenamed("n", "n_shingles").withColumns({"share": share, "parts": parts}), "nodes")
 
@@ -247,41 +260,43 @@ def _link_rows(rows: DataFrame, plan: ShingleJoin) -> DataFrame:
     n, own = F.col("n_shingles"), F.col("n_shingles") - F.size("shingles")
     prefix = n - F.ceil(n * plan.percent / 100) + 1 - own
     first = F.slice("shingles", F.lit(1), F.greatest(prefix, F.lit(0)).cast("int"))
-    centre = F.struct("share", "copies", "digest")
+    centre = F.struct("share", "copies", "node")
     postings = stored(
-        nodes.select("digest", n.alias("n"), own.alias("own"), centre.alias("centre"), F.posexplode(first).alias("at", "shingle")).select(
-            "shingle", "digest", "n", (F.col("own") + F.col("at")).alias("at"), "centre"
+        nodes.select("node", n.alias("n"), own.alias("own"), centre.alias("centre"), F.posexplode(first).alias("at", "shingle")).select(
+            "shingle", "node", "n", (F.col("own") + F.col("at")).alias("at"), "centre"
         ),
         "postings",
     )
     centres = postings.groupBy("shingle").agg(F.max(F.struct("centre", "n", "at")).alias("c"), F.count("*").alias("met")).where("met > 1")
-    centres = centres.select("shingle", F.col("c.centre.digest").alias("b"), F.col("c.n").alias("m"), F.col("c.at").alias("j"))
+    centres = centres.select("shingle", F.col("c.centre.node").alias("b"), F.col("c.n").alias("m"), F.col("c.at").alias("j"))
     # At their first common shingle, the rest of both documents bounds the overlap; later ones bound it lower.
     possible = _similar(F.col("n"), F.col("m"), F.least(F.col("n") - F.col("at"), F.col("m") - F.col("j")), plan.percent)
-    with_centre = postings.join(centres, "shingle").where((F.col("digest") != F.col("b")) & possible)
-    star = stored(_checked(with_centre.select(F.col("digest").alias("a"), "b", "n", "m"), nodes, plan), "pairs")
+    with_centre = postings.join(centres, "shingle").where((F.col("node") != F.col("b")) & possible)
+    star = stored(_checked(with_centre.select(F.col("node").alias("a"), "b", "n", "m"), nodes, plan), "pairs")
 
     # Documents that share a shingle but not yet a component are compared with each other.
     roots = connected_components(star)
     placed = stored(
-        postings.select("shingle", "digest", "n", "at").join(roots, F.col("digest") == F.col("node"), "left")
+        postings.select("shingle", "node", "n", "at").join(roots, "node", "left")
         .join(centres.select("shingle", "b"), "shingle")
-        .select("shingle", "digest", "n", "at", "b", F.coalesce("root", "digest").alias("root")),
+        .select("shingle", "node", "n", "at", "b", F.coalesce("root", "node").alias("root"), _light(n="n", at="at", percent=plan.percent).alias("light")),
         "placed",
     )
-    centre_roots = placed.where("digest = b").select("shingle", F.col("root").alias("centre_root"))
-    apart = placed.where("digest != b").join(centre_roots, "shingle").where("root != centre_root")
-    others = placed.where("digest != b").select("shingle", F.col("digest").alias("b2"), F.col("n").alias("m"), F.col("at").alias("j"), F.col("root").alias("root2"))
-    met = apart.join(others, "shingle").where((F.col("root") != F.col("root2")) & possible)
-    swap = F.col("digest") > F.col("b2")
+    centre_roots = placed.where("node = b").select("shingle", F.col("root").alias("centre_root"))
+    apart = placed.where("node != b").join(centre_roots, "shingle").where("root != centre_root")
+    others = placed.where("node != b").select(
+        "shingle", *[F.col(x).alias(y) for x, y in {"node": "b2", "n": "m", "at": "j", "root": "root2", "light": "light2"}.items()]
+    )
+    meet = lambda some, rest: some.join(rest, "shingle").where((F.col("root") != F.col("root2")) & possible)
+    met = meet(apart.where("light"), others).union(meet(apart.where("not light"), others.where("light2")))
+    swap = F.col("node") > F.col("b2")
     pick = lambda x, y, name: F.when(swap, F.col(y)).otherwise(F.col(x)).alias(name)
-    met = met.select(pick("digest", "b2", "a"), pick("b2", "digest", "b"), pick("n", "m", "n"), pick("m", "n", "m"))
+    met = met.select(pick("node", "b2", "a"), pick("b2", "node", "b"), pick("n", "m", "n"), pick("m", "n", "m"))
     rest = stored(_checked(met, nodes, plan), "pairs")
     roots = connected_components(star.union(rest)) if rest.limit(1).count() else roots
 
-    grouped = nodes.select("digest", "first").join(roots, F.col("digest") == F.col("node"), "left").withColumn("root", F.coalesce("root", "digest"))
-    smallest = grouped.groupBy("root").agg(F.min("first").alias("first"))
-    named = grouped.select("digest", "root").join(smallest, "root").select("digest", F.col("first.doc_id").alias("component_id"), F.col("first.row").alias("first_row"))
+    named = nodes.select("digest", "node").join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("first"))
+    named = named.select("digest", F.col("first.doc_id").alias("component_id"), F.col("first.row").alias("first_row"))
     alone = sets.where("shingles is null").withColumns({"component_id": F.col("doc_id"), "first_row": F.col("row")})
     linked = sets.where("shingles is not null").join(named, "digest")
     columns = ["row", "doc_id", "n_shingles", "component_id", "first_row"]

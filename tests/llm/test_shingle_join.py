@@ -56,6 +56,27 @@ def test_components_equal_all_pairs(spark):
     assert got == _expected(rows)
 
 
+def _pages(pages: int, own: int) -> list[tuple]:
+    """Pages with a template of 300 words in common, each with words of its own that another page has too."""
+    template = " ".join(f"t{i}" for i in range(300))
+    return [(i, template + " " + " ".join(f"p{i // 2}x{k}" for k in range(own)) + f" e{i}") for i in range(pages)]
+
+
+def test_pages_of_one_template_link_by_their_own_words(spark):
+    for own in (40, 70, 130):
+        rows = _pages(60, own)
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in link_documents(docs).collect()} == _expected(rows)
+
+
+def test_rows_without_id_link_and_name_no_component(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, text + " a"), (None, text + " b"), (None, "x " + text), (9, "one two three four five six"), (None, "one two three four five six")]
+    found = link_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.n_shingles, r.component_id or 0) for r in found) == [(2, 9), (2, 9), (57, 0), (57, 0), (57, 0)]
+    assert len({r.first_row for r in found}) == 2
+
+
 def test_empty_table_and_repeated_rows(spark):
     docs = spark.createDataFrame([(5, "a b c d e f"), (5, "a b c d e f"), (None, "a b c d e f"), (None, None)], "doc_id long, text string")
     found = sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in link_documents(docs).collect())
