@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.storage import stored, with_row_numbers
 from basketry.llm.suffixes import same_prefix, suffix_order
-from basketry.llm.textarrays import BYTE_CODES, blocks, mix64, scatter, span_hashes, text_bytes, unpack_records
+from basketry.llm.textarrays import BYTE_CODES, WINDOW_BYTES, blocks, mix64, scatter, span_hashes, text_bytes, unpack_records
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,22 @@ _LAST = (1 << 64) - 1
 
 
 def _stretches(data: np.ndarray, offsets: np.ndarray, plan: RepeatSearch) -> tuple[np.ndarray, ...]:
-    """Text number, start, number of strings, anchor hash and own hash of each stretch."""
+    """Text number, start, number of strings, anchor hash and own hash of each stretch.
+
+    A long text, which stands alone, is cut into windows that together hold each string
+    once. A stretch that a cut divides is two with the same anchor, so both are looked into.
+    """
+    if data.size <= WINDOW_BYTES or offsets.size != 2:
+        return _window_stretches(data, offsets, plan)
+    found = []
+    for low in range(0, data.size - plan.length + 1, WINDOW_BYTES):
+        part = data[low : low + WINDOW_BYTES + plan.length - 1]
+        text, start, *rest = _window_stretches(part, np.array([0, part.size]), plan)
+        found.append((text, start + low, *rest))
+    return tuple(np.concatenate(c) for c in zip(*found))
+
+
+def _window_stretches(data: np.ndarray, offsets: np.ndarray, plan: RepeatSearch) -> tuple[np.ndarray, ...]:
     n = data.size - plan.length + 1
     if n <= 0:
         return tuple(np.zeros(0, np.int64) for _ in range(3)) + tuple(np.zeros(0, np.uint64) for _ in range(2))

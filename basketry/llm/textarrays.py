@@ -61,7 +61,7 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 # Long texts are hashed in windows of this many bytes.
-WINDOW_BYTES = 4 << 20
+WINDOW_BYTES = 1 << 20
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = BYTE_CODES) -> np.ndarray:
@@ -120,17 +120,22 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE)
 
     ``gaps`` says which bytes lie between words.
     """
-    inside = ~gaps[data]
-    first = inside.copy()
-    first[1:] &= ~inside[:-1]
-    edges = offsets[(offsets > 0) & (offsets < data.size)]
-    first[edges] = inside[edges]
-    last = np.zeros(data.size, dtype=bool)
-    last[:-1] = inside[:-1] & (~inside[1:] | first[1:])
-    if data.size:
-        last[-1] = inside[-1]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    return starts, ends, np.searchsorted(starts, offsets)
+    cuts = np.zeros(data.size + 1, dtype=bool)
+    cuts[offsets] = True
+    starts, ends = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    before = False
+    for low in range(0, data.size, WINDOW_BYTES):
+        high = min(low + WINDOW_BYTES, data.size)
+        # The neighbouring bytes say whether a word goes on beyond the window.
+        inside = np.empty(high - low + 2, dtype=bool)
+        inside[0], inside[1:-1] = before, ~gaps[data[low:high]]
+        inside[-1] = high < data.size and not gaps[data[high]]
+        own = inside[1:-1]
+        starts.append(np.flatnonzero(own & (~inside[:-2] | cuts[low:high])) + low)
+        ends.append(np.flatnonzero(own & (~inside[2:] | cuts[low + 1 : high + 1])) + low + 1)
+        before = bool(own[-1])
+    first = np.concatenate(starts)
+    return first, np.concatenate(ends), np.searchsorted(first, offsets)
 
 
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> Iterator[np.ndarray]:

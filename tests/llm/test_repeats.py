@@ -73,3 +73,14 @@ def test_padding_costs_few_records(spark, tmp_path):
     spark.createDataFrame(rows, "row long, doc_id long, text string").coalesce(1).write.parquet(str(tmp_path / "d"))
     spans, _ = repeated_spans(spark.read.parquet(str(tmp_path / "d")))
     assert sum(len(r.records) for r in spans.collect()) < 1000
+
+
+def test_long_texts_are_searched_whole(spark):
+    """Copies within and across texts of several windows go, also where a window ends."""
+    rng = random.Random(11)
+    long = "".join(rng.choices("abcdefgh ", k=2_500_000))
+    passage = long[(1 << 20) - 150 : (1 << 20) + 150]
+    long = long[:2_200_000] + "0" + passage + "1" + long[2_200_000:]
+    rows = [(1, long), (2, "2" + long[(2 << 20) - 99 : (2 << 20) + 1] + "3"), (3, "4" + long[1000:1099] + "5")]
+    found = removal_digests(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_removed, r.n_spans) for r in found) == [(1, 300, 1), (2, 100, 1), (3, 0, 0)]
