@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketry.plans.analytics import REVENUE
 from basketry.plans.build import published_warehouse
+from basketry.plans.gold import FACT_SALES_DUCKDB_CTE
 from basketry.plans.warehouse import Warehouse
 
 
@@ -108,6 +109,42 @@ def campaign_incremental_lift(wh: Warehouse) -> DataFrame:
     return gained.withColumn("lift", lift).orderBy("campaign")
 
 
+def redeemed_coupon_purchases(wh: Warehouse) -> DataFrame:
+    """What each household bought on the day it redeemed a coupon, and how much of it the coupon covers.
+
+    One row per coupon, campaign, household and day, with zeros where nothing was bought.
+    The sales are first cut to households and days with a redemption and summed per basket
+    and product, so a repeated redemption never counts a line twice.
+    """
+    day = ["household_key", "date_key"]
+    redemption = ["campaign", "coupon_upc", *day]
+    redeemed = wh.redemptions.groupBy(*redemption).agg(F.count(F.lit(1)).alias("redemptions"))
+    bought = wh.sales.join(redeemed.select(*day).distinct(), day, "left_semi").groupBy(*day, "basket_id", "product_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("sales_value").alias("revenue"), F.sum("coupon_disc").alias("discount")
+    )
+    covered = wh.coupon_products.select("campaign", "coupon_upc", "product_id").distinct().withColumn("covered", F.lit(True))
+    matched = redeemed.join(bought, day, "left").join(covered, ["campaign", "coupon_upc", "product_id"], "left")
+
+    def total(column: str | Column) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0))
+
+    def of_covered(column: str) -> Column:
+        return total(F.when(F.col("covered"), F.col(column)))
+
+    return matched.groupBy(*redemption, "redemptions").agg(
+        F.count_distinct("basket_id").alias("baskets"),
+        total("revenue").cast(REVENUE).alias("day_revenue"),
+        of_covered("lines").cast("bigint").alias("covered_lines"),
+        of_covered("revenue").cast(REVENUE).alias("covered_revenue"),
+        of_covered("discount").cast(REVENUE).alias("covered_discount"),
+    ).orderBy(*redemption)
+
+
+def run_redeemed_coupon_purchases(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Purchases on the day of each redemption."""
+    return redeemed_coupon_purchases(published_warehouse(spark, feed_dir))
+
+
 def run_campaign_incremental_lift(spark: SparkSession, feed_dir: str) -> DataFrame:
     """What each campaign added to its households' revenue."""
     return campaign_incremental_lift(published_warehouse(spark, feed_dir))
@@ -126,3 +163,23 @@ def run_redemptions_without_enrolment(spark: SparkSession, feed_dir: str) -> Dat
 def run_coupon_product_sales_in_campaign(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Coupon-product sales to enrolled households during each campaign."""
     return coupon_product_sales_in_campaign(published_warehouse(spark, feed_dir))
+
+
+# DuckDB check SQL: lines of the household and day of each redemption, and those of the coupon's products.
+REDEEMED_COUPON_PURCHASES_SQL = f"""
+WITH {FACT_SALES_DUCKDB_CTE},
+redeemed AS (
+  SELECT CAST(CAMPAIGN AS INTEGER) AS campaign, CAST(COUPON_UPC AS BIGINT) AS coupon_upc,
+         CAST(household_key AS BIGINT) AS household_key,
+         DATE '2012-01-01' + CAST(CAST(DAY AS BIGINT) - 1 AS INTEGER) AS date_key, count(*) AS redemptions
+  FROM coupon_redempt GROUP BY ALL),
+covered AS (
+  SELECT DISTINCT CAST(CAMPAIGN AS INTEGER) AS campaign, CAST(COUPON_UPC AS BIGINT) AS coupon_upc,
+         CAST(PRODUCT_ID AS BIGINT) AS product_id, true AS covered
+  FROM coupon WHERE CAST(PRODUCT_ID AS BIGINT) IN (SELECT CAST(PRODUCT_ID AS BIGINT) FROM product))
+SELECT campaign, coupon_upc, household_key, date_key, redemptions, count(DISTINCT basket_id) AS baskets,
+       CAST(coalesce(sum(sales_value), 0) AS DECIMAL(22,2)) AS day_revenue, count(covered) AS covered_lines,
+       CAST(coalesce(sum(sales_value) FILTER (covered), 0) AS DECIMAL(22,2)) AS covered_revenue,
+       CAST(coalesce(sum(coupon_disc) FILTER (covered), 0) AS DECIMAL(22,2)) AS covered_discount
+FROM redeemed LEFT JOIN fact_sales USING (household_key, date_key) LEFT JOIN covered USING (campaign, coupon_upc, product_id)
+GROUP BY campaign, coupon_upc, household_key, date_key, redemptions ORDER BY ALL"""

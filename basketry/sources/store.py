@@ -49,8 +49,11 @@ class LayerStore:
     def version_dir(self, layer: str, version: str) -> str:
         return path_join(self.layer_dir(layer), f"version={version}")
 
-    def versions(self, layer: str, log: str = "published") -> dict[str, str]:
-        """The latest version of each table that a layer has published (or holds as a candidate)."""
+    def versions(self, layer: str, log: str = "published", before: str | None = None) -> dict[str, str]:
+        """The latest version of each table that a layer has published (or holds as a candidate).
+
+        With ``before``, as it was until that version.
+        """
         try:
             rows = self.spark.read.schema(self.LOG_SCHEMA).json(self._log_dir(layer, log)).collect()
         except AnalysisException as error:
@@ -59,6 +62,8 @@ class LayerStore:
             raise
         latest: dict[str, str] = {}
         for row in rows:
+            if before is not None and row["version"] >= before:
+                continue
             latest[row["table_name"]] = max(row["version"], latest.get(row["table_name"], ""))
         return latest
 

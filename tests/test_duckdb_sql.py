@@ -5,7 +5,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from basketry.plans import analytics, measures, quality, trading
+from basketry.plans import analytics, campaigns, cohorts, demand, measures, quality, trading
 from basketry.plans.warehouse import Warehouse
 from basketry.sources.feeds import FEEDS
 
@@ -15,6 +15,9 @@ CASES = [
     ("top_stores", measures.top_stores, measures.TOP_STORES_SQL),
     ("store_week_basket_trend", trading.store_week_basket_trend, trading.STORE_WEEK_BASKET_TREND_SQL),
     ("coupon_discount_share", measures.coupon_discount_share, measures.COUPON_DISCOUNT_SHARE_SQL),
+    ("household_cohort_retention", cohorts.household_cohort_retention, cohorts.HOUSEHOLD_COHORT_RETENTION_SQL),
+    ("redeemed_coupon_purchases", campaigns.redeemed_coupon_purchases, campaigns.REDEEMED_COUPON_PURCHASES_SQL),
+    ("commodity_price_elasticity", demand.commodity_price_elasticity, demand.COMMODITY_PRICE_ELASTICITY_SQL),
     ("dq_bronze_duplicates", lambda wh: quality.dq_bronze_duplicates(wh.bronze("coupon")), quality.DQ_BRONZE_DUPLICATES_SQL),
     ("dq_bronze_blanks", lambda wh: quality.dq_bronze_blanks(wh.bronze("product")), quality.DQ_BRONZE_BLANKS_SQL),
 ]
