@@ -45,6 +45,9 @@ STRETCH, SPAN, WANTED = (6, 6, 8, 7, 5, 2), (7, 5, 5), (7, 5, 2, 6, 8)
 
 _LAST = (1 << 64) - 1
 
+# Bytes searched or sorted at a time; the sort needs about 140 times as much memory.
+BLOCK_BYTES = 1 << 18
+
 
 def _stretches(data: np.ndarray, offsets: np.ndarray, plan: RepeatSearch) -> tuple[np.ndarray, ...]:
     """Text number, start, number of strings, anchor hash and own hash of each stretch.
@@ -165,7 +168,7 @@ def _look_into(groups: int, length: int) -> Callable[[pa.Table], pa.Table]:
         edges = np.flatnonzero(np.concatenate(([True], anchor[order][1:] != anchor[order][:-1], [True])))
         marked: list[list[np.ndarray]] = [[np.zeros(0, np.uint64)] for _ in SPAN]
         # Some anchors at a time, whole, to keep the arrays small.
-        for a, b in blocks(np.concatenate(([0], np.cumsum(sizes[order])))[edges], 1 << 20):
+        for a, b in blocks(np.concatenate(([0], np.cumsum(sizes[order])))[edges], BLOCK_BYTES):
             part = order[edges[a] : edges[b]]
             for column, found in zip(marked, _repeated(data, offsets, part, row, start, strings.astype(np.int64), ids, length)):
                 column.append(found)
@@ -221,11 +224,11 @@ def repeated_spans(docs: DataFrame, plan: RepeatSearch = RepeatSearch()) -> tupl
             data, offsets = text_bytes(batch.column("text"))
             ids, rows = _order_of(batch.column("doc_id")), np.array(batch.column("row").to_pylist(), dtype=np.uint64)
             held: list[list[np.ndarray]] = []
-            for a, b in [*blocks(offsets), (None, None)]:
+            for a, b in [*blocks(offsets, BLOCK_BYTES), (None, None)]:
                 if a is not None:
                     text, start, strings, anchor, own = _stretches(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], plan)
                     held.append([anchor >> np.uint64(16), own >> np.uint64(16), ids[a:b][text], rows[a:b][text], start, strings])
-                if held and (a is None or len(held) == 8):
+                if held and (a is None or len(held) == 32):
                     # Later ones of equal stretches are settled here, so a common anchor's task gets few from each other task.
                     columns, spans = _earliest([np.concatenate(c) for c in zip(*held)])
                     place = (columns[0] % np.uint64(groups)).astype(np.int64)

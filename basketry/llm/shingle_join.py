@@ -35,6 +35,7 @@ from basketry.llm.components import connected_components
 from basketry.llm.storage import stored, with_row_numbers
 from basketry.llm.textarrays import (
     FOLDED_CODES,
+    WINDOW_BYTES,
     blocks,
     pack_integers,
     shingle_hashes,
@@ -115,7 +116,7 @@ def _pack(docs: DataFrame, ranges: int, plan: ShingleJoin) -> DataFrame:
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
             doc_ids, rows = batch.column("doc_id").to_pylist(), batch.column("row").to_pylist()
-            for a, b in blocks(offsets):
+            for a, b in blocks(offsets, WINDOW_BYTES):
                 part, own = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
                 starts, ends, bounds = word_spans(part, own)
                 new = list(shingle_hashes(span_hashes(part, starts, ends, FOLDED_CODES), bounds, plan.width))

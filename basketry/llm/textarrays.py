@@ -61,7 +61,7 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 # Long texts are hashed in windows of this many bytes.
-WINDOW_BYTES = 1 << 20
+WINDOW_BYTES = 1 << 18
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = BYTE_CODES) -> np.ndarray:
