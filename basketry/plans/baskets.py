@@ -13,26 +13,22 @@ from basketry.functions.cleaning import UNKNOWN
 from basketry.operators.itemsets import basket_sets, frequent_itemsets
 from basketry.plans.build import published_warehouse
 from basketry.plans.warehouse import Warehouse
+from basketry.session import stored
 
 
 def commodity_baskets(wh: Warehouse) -> DataFrame:
-    """One row per basket with its sorted set of known commodities.
-
-    Lines are first reduced to distinct (basket, product) pairs, then joined to the
-    catalogue, so the join sees each product once per basket.
-    """
-    pairs = wh.sales.select("basket_id", "product_id").distinct()
+    """One row per basket with its sorted set of known commodities, stored for repeated reading."""
     commodities = wh.dim_product.select(
         "product_id", F.when(F.col("commodity_desc") != UNKNOWN, F.col("commodity_desc")).alias("commodity")
     )
-    lines = pairs.join(commodities, "product_id", "left")
-    return basket_sets(lines, "basket_id", "commodity")
+    lines = wh.sales.select("basket_id", "product_id").join(commodities, "product_id", "left")
+    return stored(basket_sets(lines, "basket_id", "commodity"), "baskets")
 
 
 def frequent_commodity_sets(wh: Warehouse, min_support: float = 0.01) -> DataFrame:
     """Every commodity set in at least ``min_support`` of baskets, with count and support."""
     baskets = commodity_baskets(wh)
-    total = baskets.agg(F.count(F.lit(1))).scalar()
+    total = baskets.count()
     sets = frequent_itemsets(baskets, min_support)
     return sets.select("items", "size", "baskets", (F.col("baskets") / total).cast("double").alias("support")).orderBy(
         "size", "items"

@@ -1,10 +1,12 @@
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from basketry.operators import itemsets
 from basketry.operators.itemsets import frequent_itemsets
 from basketry.operators.keys import number_stored_rows
 from basketry.operators.ordering import rank_by, running_total
@@ -75,8 +77,6 @@ def test_frequent_itemsets_equal_brute_force(spark):
     baskets = [sorted(set(rng.sample(items, rng.randint(0, 4)))) for _ in range(300)]
     df = spark.createDataFrame([(i, b) for i, b in enumerate(baskets)], "basket int, items array<string>")
     got = {tuple(r.items): r.baskets for r in frequent_itemsets(df, 0.05).collect()}
-    from itertools import combinations
-
     want = {}
     for size in range(1, 5):
         for combo in combinations(items, size):
@@ -124,3 +124,20 @@ def test_stored_rows_keep_their_numbers_when_tasks_change(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert numbered["128MB"] == numbered["60KB"]
     assert sorted(numbered["60KB"].values()) == list(range(1, 100_001))
+
+
+def test_sets_of_two_are_found_without_growing_trees(spark, monkeypatch):
+    monkeypatch.setattr(itemsets, "FPGrowth", None)
+    df = spark.createDataFrame([(["a", "b"],), (["b", "c"],), (["a", "b", "x"],), ([],)], "items array<string>")
+    got = {tuple(r.items): r.baskets for r in frequent_itemsets(df, 0.5).collect()}
+    assert got == {("a",): 2, ("b",): 3, ("a", "b"): 2}
+
+
+def test_pairs_are_added_up_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(itemsets, "_PAIRS_AT_ONCE", 10)
+    rng = random.Random(5)
+    baskets = [sorted(rng.sample("abcdefgh", rng.randint(0, 8))) for _ in range(200)]
+    df = spark.createDataFrame([(b,) for b in baskets], "items array<string>")
+    want = Counter(pair for b in baskets for pair in combinations([i for i in b if i != "h"], 2))
+    got = {(r.a, r.b): r.baskets for r in itemsets.frequent_pairs(df, list("gfedcba"), 60).collect()}
+    assert got == {pair: n for pair, n in want.items() if n >= 60}
