@@ -6,11 +6,13 @@ Baskets with no known commodity still count in the total B.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.cleaning import UNKNOWN
-from basketry.operators.itemsets import basket_sets, frequent_itemsets
+from basketry.operators.itemsets import basket_sets, frequent_items, frequent_itemsets, frequent_pairs
 from basketry.plans.build import published_warehouse
 from basketry.plans.warehouse import Warehouse
 from basketry.session import stored
@@ -42,25 +44,21 @@ def commodity_pair_affinity(wh: Warehouse, min_support: float = 0.005) -> DataFr
     are counted. At most (commodities per basket / ``min_support``) remain.
     """
     baskets = commodity_baskets(wh)
-    total = baskets.agg(F.count(F.lit(1))).scalar()
-    enough = F.col("n") >= F.lit(min_support) * total
-    singles = baskets.select(F.explode("items").alias("c")).groupBy("c").agg(F.count(F.lit(1)).alias("n")).where(enough)
-    common = baskets.select(F.array_intersect("items", singles.agg(F.collect_list("c")).scalar()).alias("items"))
-    firsts = common.select("items", F.posexplode("items").alias("at", "commodity_a"))
-    both = firsts.select("commodity_a", F.explode(F.expr("slice(items, at + 2, size(items))")).alias("commodity_b"))
-    pairs = both.groupBy("commodity_a", "commodity_b").agg(F.count(F.lit(1)).alias("n")).where(enough).withColumnRenamed("n", "baskets_ab")
-    a = singles.select(F.col("c").alias("commodity_a"), F.col("n").alias("n_a"))
-    b = singles.select(F.col("c").alias("commodity_b"), F.col("n").alias("n_b"))
-    joined = pairs.join(a, "commodity_a").join(b, "commodity_b")
-    support = F.col("baskets_ab") / total
-    return joined.select(
-        "commodity_a",
-        "commodity_b",
-        "baskets_ab",
-        support.cast("double").alias("support"),
-        (F.col("baskets_ab") / F.col("n_a")).cast("double").alias("confidence_ab"),
-        (F.col("baskets_ab") / F.col("n_b")).cast("double").alias("confidence_ba"),
-        (F.col("baskets_ab") * F.lit(1.0) * total / (F.col("n_a") * F.col("n_b"))).cast("double").alias("lift"),
+    total = baskets.count()
+    minimum = max(1, math.ceil(min_support * total))
+    singles = frequent_items(baskets, minimum)
+    pairs = frequent_pairs(baskets, [r["item"] for r in singles.collect()], minimum)
+    a = singles.select(F.col("item").alias("a"), F.col("baskets").alias("n_a"))
+    b = singles.select(F.col("item").alias("b"), F.col("baskets").alias("n_b"))
+    n = F.col("baskets")
+    return pairs.join(a, "a").join(b, "b").select(
+        F.col("a").alias("commodity_a"),
+        F.col("b").alias("commodity_b"),
+        n.alias("baskets_ab"),
+        (n / F.lit(total)).cast("double").alias("support"),
+        (n / F.col("n_a")).cast("double").alias("confidence_ab"),
+        (n / F.col("n_b")).cast("double").alias("confidence_ba"),
+        (n * F.lit(1.0) * F.lit(total) / (F.col("n_a") * F.col("n_b"))).cast("double").alias("lift"),
     ).orderBy("commodity_a", "commodity_b")
 
 
