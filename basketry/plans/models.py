@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from basketry.plans.build import published_warehouse
 from basketry.plans.silver import HOUSEHOLD_TEXT
 from basketry.plans.warehouse import Warehouse
+from basketry.session import stored
 
 # Demographic descriptors used as categorical features.
 DEMOGRAPHICS = HOUSEHOLD_TEXT
@@ -50,9 +51,9 @@ def household_features(wh: Warehouse) -> DataFrame:
         F.count_distinct("basket_id").alias("frequency"),
         F.datediff(as_of, F.max("date_key")).alias("recency_days"),
     )
-    by_product = sales.groupBy("household_key", "product_id").agg(F.sum("sales_value").alias("v"))
-    with_dept = by_product.join(wh.dim_product.select("product_id", "department"), "product_id")
-    dept_rev = with_dept.groupBy("household_key", "department").agg(F.sum("v").cast("double").alias("v"))
+    # A household rarely has many lines of one product, so adding them up before the join would save nothing.
+    with_dept = sales.join(wh.dim_product.select("product_id", "department"), "product_id")
+    dept_rev = with_dept.groupBy("household_key", "department").agg(F.sum("sales_value").cast("double").alias("v"))
     departments = [r["department"] for r in wh.dim_product.select("department").distinct().orderBy("department").collect()]
     in_department = [F.sum(F.when(F.col("department").eqNullSafe(d), F.col("v")).otherwise(0.0)).alias(f"dept_{i}") for i, d in enumerate(departments)]
     mix = dept_rev.groupBy("household_key").agg(*in_department)
@@ -75,7 +76,8 @@ def household_segments(wh: Warehouse, k: int = 4, seed: int = 7, max_iter: int =
     Features are standardised so spend, frequency, recency and mix weigh alike.
     Output: household_key, segment, and the raw behaviour it was clustered on.
     """
-    feats = household_features(wh)
+    # Every step of the fit reads the features again.
+    feats = stored(household_features(wh), "household-features")
     cols = [c for c in feats.columns if c.startswith("share_")] + ["log_revenue", "log_frequency", "recency_days"]
     pipeline = Pipeline(
         stages=[

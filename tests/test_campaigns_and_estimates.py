@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import tempfile
 from decimal import Decimal
 
+import pytest
+
 from basketry.plans import campaigns, estimates, models
 from tests.conftest import DEFAULT_ROWS, tiny_warehouse
 
@@ -51,3 +54,34 @@ def test_segments_part_frequent_from_rare_shoppers(spark):
     assert [r.household_key for r in rows] == list(range(1, 11))
     often, seldom = {r.segment for r in rows[:5]}, {r.segment for r in rows[5:]}
     assert len(often) == len(seldom) == 1 and often != seldom
+
+
+@pytest.mark.parametrize(
+    "report, scans",
+    [
+        (models.household_segments, 3),
+    ],
+)
+def test_learned_reports_read_the_sales_a_few_times_only(spark, tmp_path, report, scans):
+    lines = [
+        dict(LINE, household_key=h, BASKET_ID=1000 * h + d, DAY=d, WEEK_NO=d // 7 + 1, SALES_VALUE=h + d % 5, PRODUCT_ID=100 + d % 3)
+        for h in range(1, 9) for d in range(h, 190 - 9 * h, 5 + h)
+    ]
+    campaigns_run = [dict(CAMPAIGN=c, DESCRIPTION="TypeA", START_DAY=20 + c, END_DAY=60) for c in range(1, 13)]
+    enrolled = [dict(household_key=h, DESCRIPTION="TypeA", CAMPAIGN=c) for h in range(1, 9) for c in range(1, 13)]
+    products = [dict(PRODUCT, PRODUCT_ID=100 + i) for i in range(3)]
+    wh = tiny_warehouse(
+        spark, transaction_data=lines, product=products, campaign_desc=campaigns_run, campaign_table=enrolled,
+        coupon_redempt=[_redeemed(h, 30, c) for h in (1, 3, 5) for c in (1, 2, 12)],
+    )
+    reads = str(tmp_path)
+
+    def noted(batches):
+        tempfile.mkstemp(dir=reads)
+        yield from batches
+
+    sales = wh.sales.coalesce(1)
+    wh.sales = sales.mapInArrow(noted, sales.schema)
+    assert report(wh).count() > 0
+    # One more reading finds the last day of the sales.
+    assert len(list(tmp_path.iterdir())) <= scans + 1
