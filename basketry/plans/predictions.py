@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from basketry.plans.build import published_warehouse
 from basketry.plans.models import logistic_score
 from basketry.plans.warehouse import Warehouse
+from basketry.session import stored
 
 # Days of one outlook.
 OUTLOOK = 28
@@ -25,7 +26,8 @@ HABITS = ["recency", "tenure", "days_28", "days_84", "days_all", "revenue_84", "
 
 def _outlook_start(wh: Warehouse) -> Column:
     """First of the last ``OUTLOOK`` days of the sales."""
-    return F.date_sub(wh.sales.agg(F.max("date_key")).scalar(), OUTLOOK - 1)
+    last = wh.sales.agg(F.max("date_key")).first()[0]
+    return F.date_sub(F.lit(last).cast("date"), OUTLOOK - 1)
 
 
 def shopping_habits(daily: DataFrame) -> DataFrame:
@@ -90,9 +92,10 @@ def product_recommendations(wh: Warehouse, n: int = 10, half_life: int = 60) ->
     """
     start = _outlook_start(wh)
     bought = wh.sales.where((F.col("quantity") > 0) & (F.col("date_key") < start))
-    days = bought.select("household_key", "product_id", "date_key").distinct()
+    # Dealt by household and product once, for the distinct days as well as for their sum.
+    days = bought.select("household_key", "product_id", "date_key").repartition("household_key", "product_id").distinct()
     weight = F.pow(F.lit(0.5), F.datediff(start, F.col("date_key")) / F.lit(half_life))
-    own = days.groupBy("household_key", "product_id").agg(F.sum(weight).alias("weight"))
+    own = stored(days.groupBy("household_key", "product_id").agg(F.sum(weight).alias("weight")), "household-products")
     sellers = own.groupBy("product_id").agg(F.sum("weight").alias("sold")).join(
         wh.dim_product.select("product_id", "commodity_desc"), "product_id", "left"
     )
@@ -101,7 +104,9 @@ def product_recommendations(wh: Warehouse, n: int = 10, half_life: int = 60) ->
         place = F.row_number().over(Window.partitionBy(key).orderBy(*order, "product_id"))
         return df.withColumn("rank", place).where(F.col("rank") <= n)
 
-    mine = best(own, "household_key", F.desc("weight")).select("household_key", "product_id", F.lit(0).alias("tier"), "weight")
+    mine = stored(
+        best(own, "household_key", F.desc("weight")).select("household_key", "product_id", F.lit(0).alias("tier"), "weight"), "favourites"
+    )
     # Only households with fewer than n products need more, so each brings less than n commodities.
     short = mine.groupBy("household_key").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") < n).select("household_key")
     wanted = mine.join(short, "household_key", "left_semi").join(sellers.select("product_id", "commodity_desc"), "product_id")

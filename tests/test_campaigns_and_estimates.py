@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from basketry.plans import campaigns, estimates, models
+from basketry.plans import campaigns, estimates, models, predictions
 from tests.conftest import DEFAULT_ROWS, tiny_warehouse
 
 LINE = DEFAULT_ROWS["transaction_data"][0]
@@ -60,6 +60,7 @@ def test_segments_part_frequent_from_rare_shoppers(spark):
     "report, scans",
     [
         (models.household_segments, 3),
+        (predictions.product_recommendations, 2),
     ],
 )
 def test_learned_reports_read_the_sales_a_few_times_only(spark, tmp_path, report, scans):
