@@ -60,7 +60,7 @@ def household_lapse_risk(wh: Warehouse, periods: int = 6) -> DataFrame:
     """
     daily = wh.sales.groupBy("household_key", "date_key").agg(F.sum("sales_value").cast("double").alias("revenue"))
     start = _outlook_start(wh)
-    daily = daily.where(F.col("date_key") < start)
+    daily = stored(daily.where(F.col("date_key") < start), "shopping-days")
 
     def at(shifts: range) -> DataFrame:
         """Each day once per cutoff that it lies before, or at most one outlook after."""
@@ -68,7 +68,7 @@ def household_lapse_risk(wh: Warehouse, periods: int = 6) -> DataFrame:
         aged = daily.withColumn("cutoff", cutoffs).withColumn("age", F.datediff("cutoff", "date_key"))
         return shopping_habits(aged.where(F.col("age") > -OUTLOOK))
 
-    examples = at(range(1, periods + 1)).withColumn("label", F.lit(1.0) - F.col("came_back"))
+    examples = stored(at(range(1, periods + 1)).withColumn("label", F.lit(1.0) - F.col("came_back")), "lapse-examples")
     today = at(range(1))
     if examples.isEmpty():
         return today.select("household_key", F.lit(0.5).alias("risk")).orderBy("household_key")
