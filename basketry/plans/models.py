@@ -158,7 +158,8 @@ def coupon_response_model(wh: Warehouse, held_out: int = 10) -> DataFrame:
     Logistic regression over one-hot demographics and campaign type plus purchase
     history; the score is the predicted probability of redeeming.
     """
-    ex = response_examples(wh, held_out)
+    # Every step of the fit reads the examples again.
+    ex = stored(response_examples(wh, held_out), "response-examples")
     cats = DEMOGRAPHICS + ["campaign_type"]
     numeric = ["pre_revenue", "pre_baskets", "pre_lines", "pre_days", "recent_revenue", "recent_baskets", "pre_recency"]
     idx = [f"{c}_idx" for c in cats]

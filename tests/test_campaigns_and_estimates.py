@@ -60,6 +60,7 @@ def test_segments_part_frequent_from_rare_shoppers(spark):
     "report, scans",
     [
         (models.household_segments, 3),
+        (models.coupon_response_model, 2),
         (predictions.household_lapse_risk, 2),
         (predictions.product_recommendations, 2),
     ],
