@@ -11,6 +11,7 @@ from basketry.functions.cleaning import UNKNOWN
 from basketry.plans.build import published_warehouse
 from basketry.plans.gold import DIM_PRODUCT_DUCKDB_CTE, FACT_SALES_DUCKDB_CTE
 from basketry.plans.warehouse import Warehouse
+from basketry.session import stored
 
 # Weeks of one forecast.
 WEEKS_AHEAD = 4
@@ -84,15 +85,13 @@ def store_demand_forecast(wh: Warehouse, periods: int = 12) -> DataFrame:
     the forecast is the mean of the last four weeks.
     """
     start = F.date_sub(wh.sales.agg(F.max("date_key")).scalar(), 7 * WEEKS_AHEAD - 1)
-    daily = wh.sales.where(F.col("date_key") < start).groupBy("store_id", "product_id", "date_key").agg(
-        F.sum("sales_value").alias("revenue")
-    )
+    past = wh.sales.where(F.col("date_key") < start).select("store_id", "product_id", "date_key", "sales_value")
     age = F.floor((F.datediff(start, "date_key") - 1) / 7).cast("int")
-    weekly = daily.join(wh.dim_product.select("product_id", "department"), "product_id").groupBy(
+    weekly = past.join(wh.dim_product.select("product_id", "department"), "product_id").groupBy(
         "store_id", "department", age.alias("age")
-    ).agg(F.sum("revenue").cast("double").alias("revenue")).checkpoint()
+    ).agg(F.sum("sales_value").cast("double").alias("revenue")).checkpoint()
     today = _signals(weekly, range(1))
-    examples = _signals(weekly, range(1, periods + 1))
+    examples = stored(_signals(weekly, range(1, periods + 1)), "demand-examples")
     forecast = F.col("month")
     if not examples.isEmpty():
         assembled = VectorAssembler(inputCols=SIGNALS, outputCol="features").transform(examples)

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from basketry.plans import campaigns, estimates, models, predictions
+from basketry.plans import campaigns, demand, estimates, models, predictions
 from tests.conftest import DEFAULT_ROWS, tiny_warehouse
 
 LINE = DEFAULT_ROWS["transaction_data"][0]
@@ -59,10 +59,8 @@ def test_segments_part_frequent_from_rare_shoppers(spark):
 @pytest.mark.parametrize(
     "report, scans",
     [
-        (models.household_segments, 3),
-        (models.coupon_response_model, 2),
-        (predictions.household_lapse_risk, 2),
-        (predictions.product_recommendations, 2),
+        (models.household_segments, 3), (models.coupon_response_model, 2), (predictions.household_lapse_risk, 2),
+        (predictions.product_recommendations, 2), (demand.store_demand_forecast, 2),
     ],
 )
 def test_learned_reports_read_the_sales_a_few_times_only(spark, tmp_path, report, scans):
