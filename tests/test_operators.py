@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from basketry.operators import itemsets
+from basketry.operators import checks, itemsets
 from basketry.operators.itemsets import frequent_itemsets
 from basketry.operators.keys import number_stored_rows
 from basketry.operators.ordering import rank_by, running_total
@@ -141,3 +141,11 @@ def test_pairs_are_added_up_in_parts(spark, monkeypatch):
     want = Counter(pair for b in baskets for pair in combinations([i for i in b if i != "h"], 2))
     got = {(r.a, r.b): r.baskets for r in itemsets.frequent_pairs(df, list("gfedcba"), 60).collect()}
     assert got == {pair: n for pair, n in want.items() if n >= 60}
+
+
+def test_repeated_surrogate_ids_are_counted(spark):
+    ids = [*range(1, 100_001), 7, 7, 70_000, None, None]
+    df = spark.createDataFrame([(i,) for i in ids], "id bigint")
+    for check in (checks.primary_key_violations, checks.surrogate_key_violations):
+        assert tuple(check(df, "t", "id").first()) == ("t", "id", 2, 2)
+    assert checks.id_blocks(df, "id").count() == 1563
