@@ -72,14 +72,14 @@ def commodity_repurchase_cycle(wh: Warehouse) -> DataFrame:
     brings at most one row per possible gap to its task, however often it is bought.
     """
     commodities = wh.dim_product.where(F.col("commodity_desc") != UNKNOWN).select("product_id", "commodity_desc")
-    bought = wh.sales.where(F.col("quantity") > 0).select("household_key", "product_id", "date_key").distinct()
-    days = bought.join(commodities, "product_id").select("household_key", "commodity_desc", "date_key").distinct()
+    bought = wh.sales.where(F.col("quantity") > 0).select("household_key", "product_id", "date_key").join(commodities, "product_id")
     history = Window.partitionBy("household_key", "commodity_desc").orderBy("date_key")
-    steps = days.select(
+    # A further line of the same day follows the day's first line at once, with no gap.
+    steps = bought.select(
         "commodity_desc",
         F.datediff("date_key", F.lag("date_key").over(history)).alias("gap"),
-        (F.row_number().over(history) == 2).alias("second"),
-    )
+        (F.dense_rank().over(history) == 2).alias("second"),
+    ).where("gap IS NULL OR gap > 0")
     lengths = steps.groupBy("commodity_desc", "gap").agg(F.count(F.lit(1)).alias("n"), F.count_if("second").alias("seconds"))
     first = F.col("gap").isNull()
     return lengths.groupBy("commodity_desc").agg(
