@@ -149,3 +149,11 @@ def test_repeated_surrogate_ids_are_counted(spark):
     for check in (checks.primary_key_violations, checks.surrogate_key_violations):
         assert tuple(check(df, "t", "id").first()) == ("t", "id", 2, 2)
     assert checks.id_blocks(df, "id").count() == 1563
+
+
+def test_unique_surrogate_ids_are_not_joined(spark, capsys):
+    df = spark.range(1, 1001)
+    found = checks.surrogate_key_violations(df, "t", "id")
+    assert tuple(found.first()) == ("t", "id", 0, 0)
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
