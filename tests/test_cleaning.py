@@ -92,3 +92,7 @@ def test_product_and_household_text_rules(spark):
         "UNKNOWN", "National", "UNKNOWN", "A  B", "UNKNOWN")
     h = wh.households.first()
     assert (h.age_desc, h.income_desc, h.marital_status_code) == ("35-44", "", None)
+
+
+def test_long_generated_code_is_left_to_the_compiler_in_parts(spark):
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
