@@ -3,7 +3,8 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from basketry.functions.cleaning import day_to_date, fill_blank, negate_positive, round_cents, strict_long, strip_whitespace
+from basketry.functions import cleaning
+from basketry.functions.cleaning import day_to_date, fill_blank, negate_positive, round_cents, strict_double, strict_long, strip_whitespace
 from tests.conftest import tiny_warehouse
 
 
@@ -96,3 +97,20 @@ def test_product_and_household_text_rules(spark):
 
 def test_long_generated_code_is_left_to_the_compiler_in_parts(spark):
     assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
+def test_money_text_is_a_decimal_number(spark):
+    # Made-up values: the parser of doubles alone would take most of the bad ones.
+    good = {"1.5": 1.5, " -2. ": -2.0, "+.5": 0.5, "1e2": 100.0, "007": 7.0}
+    df = spark.createDataFrame([(v,) for v in good], "v string")
+    assert [r[0] for r in df.select(strict_double("v")).collect()] == list(good.values())
+    for bad in ("1d", "0x1p3", "1e999", "9" * 400, "NaN", "-Infinity", "\t1", "1-", ".", "", None):
+        with pytest.raises(Exception, match="finite double"):
+            spark.createDataFrame([(bad,)], "v string").select(strict_double("v")).collect()
+
+
+def test_plain_money_text_skips_the_full_pattern(spark, monkeypatch):
+    # A pattern that no text matches.
+    monkeypatch.setattr(cleaning, "DECIMAL_PATTERN", "(?!)")
+    df = spark.createDataFrame([("-12.50",)], "v string")
+    assert df.select(cleaning.strict_double("v")).first()[0] == -12.5
