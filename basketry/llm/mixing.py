@@ -153,13 +153,13 @@ def _mix_rows(rows: DataFrame, plan: MixPlan) -> DataFrame:
     return result.select("row", "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
-def mixed_documents(docs: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
+def mixed_documents(docs: DataFrame, plan: MixPlan = MixPlan(), in_files: bool = False) -> DataFrame:
     """The documents of the mix, whole: each as often as the mix takes it, with the columns of ``docs``.
 
     A document taken 1.4 times appears once or twice, decided by a hash of its id, so that
-    sources keep their shares.
+    sources keep their shares. ``in_files`` is as in ``with_row_numbers``.
     """
-    held = with_row_numbers(docs)
+    held = with_row_numbers(docs, in_files)
     taken = _mix_rows(held.select("row", "document.doc_id", "document.source", "document.text"), plan).where("taken > 0")
     chance = F.pmod(F.xxhash64("doc_id", "row", F.lit(plan.seed)), F.lit(1 << 20)) / (1 << 20)
     copies = taken.select("row", F.floor(F.col("taken") / F.col("size") + chance).cast("int").alias("copies")).where("copies > 0")

@@ -312,14 +312,15 @@ def removal_digests(docs: DataFrame, plan: RepeatSearch = RepeatSearch()) -> Dat
     return _with_repeats(rows, plan, finish, schema)
 
 
-def remove_repeats(docs: DataFrame, plan: RepeatSearch = RepeatSearch()) -> DataFrame:
+def remove_repeats(docs: DataFrame, plan: RepeatSearch = RepeatSearch(), in_files: bool = False) -> DataFrame:
     """The documents without their repeated passages, with all columns and ``n_chars`` brought up to date.
 
     A character that loses a part of its bytes goes as a whole. Documents of which nothing
-    but white space is left go, unless they were blank before.
+    but white space is left go, unless they were blank before. ``in_files`` is as in
+    ``with_row_numbers``.
     """
     names = docs.columns
-    held = with_row_numbers(docs).select("row", "document.doc_id", "document.text", F.col("document").dropFields("text").alias("document"))
+    held = with_row_numbers(docs, in_files).select("row", "document.doc_id", "document.text", F.col("document").dropFields("text").alias("document"))
 
     def finish(rows: pa.Table, kept: list[bytes], removed: list[int], runs: list[int]) -> pa.Table:
         texts = [k.decode("utf-8", "ignore") if r else t.as_py() for k, r, t in zip(kept, removed, rows.column("text"))]

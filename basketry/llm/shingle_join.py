@@ -304,11 +304,11 @@ def _link_rows(rows: DataFrame, plan: ShingleJoin) -> DataFrame:
     return alone.select(columns).union(linked.select(columns))
 
 
-def keep_one_of_each(docs: DataFrame, plan: ShingleJoin = ShingleJoin()) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, plan: ShingleJoin = ShingleJoin(), in_files: bool = False) -> DataFrame:
     """The documents with one left of each component, the first with the smallest id, with all columns.
 
-    Blank documents stay.
+    Blank documents stay. ``in_files`` is as in ``with_row_numbers``.
     """
-    held = with_row_numbers(docs)
+    held = with_row_numbers(docs, in_files)
     kept = _link_rows(held.select("row", "document.doc_id", "document.text"), plan).where("row = first_row").select("row")
     return held.join(kept, "row").select("document.*")

@@ -2,7 +2,8 @@
 
 Poor documents go, one of each group of near-duplicates stays, passages that stood earlier
 go, sources are mixed to their weights, and the texts are encoded. Each stage takes the
-session, the documents that its predecessor kept and the folder of all tables.
+session, the documents that its predecessor kept, as read from their files, and the folder
+of all tables.
 """
 
 from __future__ import annotations
@@ -22,17 +23,17 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return shingle_join.keep_one_of_each(docs)
+    return shingle_join.keep_one_of_each(docs, in_files=True)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that stand earlier in the corpus."""
-    return repeats.remove_repeats(docs)
+    return repeats.remove_repeats(docs, in_files=True)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    return mixing.mixed_documents(docs)
+    return mixing.mixed_documents(docs, in_files=True)
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
