@@ -13,6 +13,7 @@ from basketry.plans import build, gold, measures, quality
 from basketry.plans.incremental import ForeignKeyViolation, merge_upload, upsert_households
 from basketry.plans.validation import assert_valid
 from basketry.plans.warehouse import Warehouse
+from basketry.session import configure
 from basketry.sources.bronze import bronze_tables
 from basketry.sources.feeds import FEED_COLUMNS, read_feed
 from basketry.sources.store import LayerStore
@@ -166,3 +167,13 @@ def test_uploads_keep_the_layout_and_write_only_their_month(spark, tmp_path):
     assert float(build.single_day_revenue(store).first()[0]) == 3.0
     months = [p.name for p in (tmp_path / "gold" / "uploaded_sales").glob("delivery=*/*=*")]
     assert months == ["year_month=2012-10"] * 2
+
+
+def test_partitioned_writes_do_not_sort_their_rows(spark, tmp_path):
+    configure(spark)
+    spark.sql(f"CREATE TABLE parted_lines (line LONG, month LONG) USING parquet PARTITIONED BY (month) LOCATION '{tmp_path}'")
+    try:
+        plan = spark.sql("EXPLAIN INSERT INTO parted_lines SELECT id, id % 3 FROM range(9)").first()[0]
+    finally:
+        spark.sql("DROP TABLE parted_lines")
+    assert "WriteFiles" in plan and "Sort" not in plan
