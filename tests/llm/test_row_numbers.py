@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from functools import partial
-from pathlib import Path
 
 import pytest
 
 from basketry.llm.mixing import mixed_documents
 from basketry.llm.repeats import remove_repeats, removal_digests
 from basketry.llm.shingle_join import keep_one_of_each
-from basketry.session import checkpoint_root
 
 IN_FILES = [partial(job, in_files=True) for job in (remove_repeats, keep_one_of_each, mixed_documents)]
 
@@ -34,11 +32,10 @@ def test_rows_match_after_the_cores_change(spark, tmp_path, job):
 
 
 @pytest.mark.parametrize("job", IN_FILES)
-def test_a_written_table_is_not_written_once_more(spark, tmp_path, job):
+def test_a_written_table_is_not_written_once_more(spark, tmp_path, monkeypatch, job):
     rows = [(i, " ".join(f"word{i}x{k}" for k in range(30)), "ab"[i % 2]) for i in range(20)]
     spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3).write.parquet(str(tmp_path / "d"))
-    shared = Path(checkpoint_root(spark).removeprefix("file:"))
-    copies = lambda: set(shared.glob("corpus-rows-*"))
-    before = copies()
+    copied = []
+    monkeypatch.setattr("basketry.llm.storage.stored", lambda df, name: copied.append(name) or df)
     assert job(spark.read.parquet(str(tmp_path / "d"))).count() > 0
-    assert copies() == before
+    assert not copied
