@@ -114,12 +114,13 @@ def redeemed_coupon_purchases(wh: Warehouse) -> DataFrame:
 
     One row per coupon, campaign, household and day, with zeros where nothing was bought.
     The sales are first cut to households and days with a redemption and summed per basket
-    and product, so a repeated redemption never counts a line twice.
+    and product, so a repeated redemption never counts a line twice. Days with a redemption
+    are few beside the sales: they are sent to the sales, which are not exchanged for them.
     """
     day = ["household_key", "date_key"]
     redemption = ["campaign", "coupon_upc", *day]
     redeemed = wh.redemptions.groupBy(*redemption).agg(F.count(F.lit(1)).alias("redemptions"))
-    bought = wh.sales.join(redeemed.select(*day).distinct(), day, "left_semi").groupBy(*day, "basket_id", "product_id").agg(
+    bought = wh.sales.join(F.broadcast(redeemed.select(*day).distinct()), day, "left_semi").groupBy(*day, "basket_id", "product_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("sales_value").alias("revenue"), F.sum("coupon_disc").alias("discount")
     )
     covered = wh.coupon_products.select("campaign", "coupon_upc", "product_id").distinct().withColumn("covered", F.lit(True))

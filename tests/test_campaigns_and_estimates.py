@@ -86,3 +86,13 @@ def test_learned_reports_read_the_sales_a_few_times_only(spark, tmp_path, report
     assert report(wh).count() > 0
     # One more reading finds the last day of the sales.
     assert len(list(tmp_path.iterdir())) <= scans + 1
+
+
+def test_sales_are_not_exchanged_to_find_the_days_of_redemptions(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        report = campaigns.redeemed_coupon_purchases(tiny_warehouse(spark))
+        plan = report._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert [line.split()[0] for line in plan.replace("+-", "").replace(":-", "").replace(":", "").splitlines() if "LeftSemi, BuildRight" in line] == ["BroadcastHashJoin"]
