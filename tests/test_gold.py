@@ -3,6 +3,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from basketry.operators.conform import cents_to_decimal
 from basketry.operators.keys import with_row_ids
 from basketry.plans import gold
 from tests.conftest import DEFAULT_ROWS, tiny_warehouse
@@ -45,6 +46,14 @@ def test_coupon_of_uncatalogued_product_is_in_dim_coupon_not_in_bridge(spark):
     assert {r.coupon_upc for r in wh.bridge_coupon_product.collect()} == {5000}
 
 
+def test_whole_cents_give_the_same_decimals_as_a_cast(spark):
+    amounts = [0.0, 0.01, -0.29, 1.1, 4.35, 1234567.89, -9999999999.99, 9999999999.99, 1e10, -1e300, None]
+    df = spark.createDataFrame([(a,) for a in amounts], "v double")
+    rows = df.select(cents_to_decimal(F.rint(F.col("v") * 100), 12).alias("quick"), F.col("v").try_cast("decimal(12,2)").alias("cast"))
+    assert dict(rows.dtypes) == {"quick": "decimal(12,2)", "cast": "decimal(12,2)"}
+    assert all(r.quick == r["cast"] for r in rows.collect())
+
+
 def test_conform_fails_on_overflow(spark):
     with pytest.raises(Exception):
         tiny_warehouse(spark, transaction_data=[dict(LINE, SALES_VALUE="1e10")]).sales.collect()
