@@ -1,9 +1,10 @@
 """Profiles of raw text tables: shape, missing values, distinct values, numeric summaries,
 duplicates and frequent text values.
 
-``TableProfile`` infers column types in one aggregate pass. Profiles that need the values
-themselves share one table of (column, value, count): each task counts the values of all
-columns while it reads its rows once, and only counted values are exchanged. None gathers a
+Each task counts the values of all columns while it reads its rows once. ``TableProfile``
+infers column types from these counts, so a value is parsed once a task and not in each row.
+Profiles that need the values themselves share one table of (column, value, count), for
+which only counted values are exchanged. None gathers a
 column into one task: exact quartiles use the frequency-table method of
 ``exact_quantiles`` and top values per column use a two-stage top-k.
 """
@@ -15,7 +16,7 @@ from functools import cached_property
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.cleaning import is_blank_unicode
@@ -33,11 +34,11 @@ TOPK_BUCKETS = 64
 MOST_HELD = 1 << 20
 
 
-def value_counts(df: DataFrame, most_held: int = MOST_HELD) -> DataFrame:
-    """``column_name, value, n``: how often each value stands in each column of text, nulls included.
+def task_value_counts(df: DataFrame, most_held: int = MOST_HELD) -> DataFrame:
+    """``column_name, value, n``: the values of each column of text as each task counts them, nulls included.
 
-    A task holds about ``most_held`` counted values at most; those that it passes on early are
-    added up after the exchange like those of other tasks.
+    A value comes once from each task that meets it, or more often: a task holds about
+    ``most_held`` counted values at most and passes them on before it holds more.
     """
     names = df.columns
 
@@ -71,8 +72,12 @@ def value_counts(df: DataFrame, most_held: int = MOST_HELD) -> DataFrame:
         for i, counted in merged():
             yield from passed_on(i, counted)
 
-    counted = df.mapInArrow(count, "column_name string, value string, n long")
-    return counted.groupBy("column_name", "value").agg(F.sum("n").alias("n"))
+    return df.mapInArrow(count, "column_name string, value string, n long")
+
+
+def value_counts(df: DataFrame, most_held: int = MOST_HELD) -> DataFrame:
+    """``column_name, value, n``: how often each value stands in each column of text, nulls included."""
+    return task_value_counts(df, most_held).groupBy("column_name", "value").agg(F.sum("n").alias("n"))
 
 
 class TableProfile:
@@ -84,21 +89,41 @@ class TableProfile:
     def __init__(self, df: DataFrame, table: str, missing: Sequence[str] = ()):
         # A token reads as null, so every profile treats it as missing.
         self.df = df.select(*[F.when(present(c, missing) | (F.col(f"`{c}`") == ""), F.col(f"`{c}`")).alias(c) for c in df.columns]) if missing else df
-        df = self.df
         self.table = table
         self.columns = list(df.columns)
-        counts = df.agg(*inference_counts(self.columns)).first()
-        self.rows = int(counts["__rows"])
-        self.present = {c: int(counts[f"p{i}"]) for i, c in enumerate(self.columns)}
-        self.types = {
-            c: decide_type(int(counts[f"p{i}"]), int(counts[f"i{i}"]), int(counts[f"d{i}"]))
-            for i, c in enumerate(self.columns)
-        }
 
     @cached_property
+    def _all_counted(self) -> DataFrame:
+        return stored(value_counts(self.df), "values")
+
+    @property
     def counted(self) -> DataFrame:
         """Present values of each column with their counts, written once for all profiles."""
-        return stored(value_counts(self.df), "values").where(present("value"))
+        return self._all_counted.where(present("value"))
+
+    @cached_property
+    def _inferred(self) -> dict[str, Row]:
+        """Per column: how many values there are, are present and look like numbers."""
+        # The stored counts serve if a profile has written them; else nothing is exchanged but sums.
+        counts = self._all_counted if "_all_counted" in self.__dict__ else task_value_counts(self.df)
+        found = counts.groupBy("column_name").agg(*inference_counts("value", "n")).collect()
+        return {r["column_name"]: r for r in found}
+
+    def _count(self, column: str, what: str) -> int:
+        # A table without rows has no counted values.
+        return int(self._inferred[column][what]) if column in self._inferred else 0
+
+    @property
+    def rows(self) -> int:
+        return self._count(self.columns[0], "rows")
+
+    @property
+    def present(self) -> dict[str, int]:
+        return {c: self._count(c, "present") for c in self.columns}
+
+    @property
+    def types(self) -> dict[str, str]:
+        return {c: decide_type(*[self._count(c, what) for what in ("present", "integers", "decimals")]) for c in self.columns}
 
     def _number(self) -> Column:
         """The counted value as a number, in numeric columns."""
@@ -140,12 +165,13 @@ class TableProfile:
         if approximate:
             out = self._long(self.df.agg(*[F.approx_count_distinct(parsed(c, self.types[c]), rsd) for c in self.columns]), "n_distinct_est")
             return out.select("table_name", "column_name", F.col("n_distinct_est").cast("double").alias("n_distinct_est"))
+        counted = self.counted  # written first, so that the types are inferred from it
         whole = [c for c in self.columns if self.types[c] == "bigint"]
         # Adding zero makes the two zeros of floating point one.
         same = F.when(F.col("column_name").isin(whole), F.col("value").try_cast("bigint").cast("string")).otherwise(
             F.coalesce((self._number() + F.lit(0.0)).cast("string"), "value")
         )
-        found = self.counted.groupBy("column_name").agg(F.count_distinct(same).alias("n"))
+        found = counted.groupBy("column_name").agg(F.count_distinct(same).alias("n"))
         every = self.spark.createDataFrame([(c,) for c in self.columns], "column_name string")
         return every.join(found, "column_name", "left").select(
             F.lit(self.table).alias("table_name"), "column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_distinct")
@@ -153,9 +179,10 @@ class TableProfile:
 
     def numeric(self) -> DataFrame | None:
         """Count, mean, sample deviation, min, exact interpolated quartiles and max per numeric column."""
+        counted = self.counted  # written first, so that the types are inferred from it
         if not self.numeric_columns():
             return None
-        numbers = self.counted.select("column_name", self._number().alias("v"), "n").where("v is not null")
+        numbers = counted.select("column_name", self._number().alias("v"), "n").where("v is not null")
         stats = numbers.groupBy("column_name").agg(
             F.sum("n").alias("count"), (F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias("mean"), F.min("v").alias("min"), F.max("v").alias("max")
         )

@@ -103,6 +103,26 @@ def test_profiles_count_values_without_copying_rows(spark):
     assert [numbers["c"].mean, numbers["c"].std, numbers["c"].p50] == pytest.approx([c.mean(), c.std(ddof=1), np.median(c)])
 
 
+def test_numeric_profile_reads_the_table_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def passed(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.createDataFrame([(str(i), f"{i}.5") for i in range(40)], "a string, b string")
+    numbers = TableProfile(rows.mapInArrow(passed, rows.schema), "t").numeric().collect()
+    assert {r.column_name: (r["count"], r.min) for r in numbers} == {"a": (40, 0.0), "b": (40, 0.5)}
+    assert read.value == 40
+
+
+def test_profile_of_a_table_without_rows(spark):
+    empty = TableProfile(spark.createDataFrame([], "a string, b string"), "t")
+    assert [(r.column_name, r.data_type, r.non_null, r.rows) for r in empty.shape().collect()] == [("a", "string", 0, 0), ("b", "string", 0, 0)]
+    assert empty.numeric() is None and empty.approx_quartiles() is None
+
+
 def test_tokens_count_as_missing_only_when_asked_for(spark):
     df = spark.createDataFrame([("1", "NA"), ("NA", "x"), ("", None)], "a string, b string")
     plain, asked = TableProfile(df, "t"), TableProfile(df, "t", missing=["NA"])
