@@ -205,14 +205,16 @@ class TableProfile:
         cols = self.numeric_columns()
         if not cols:
             return None
+        # Parsed in a step of their own, as each of the aggregates would parse them again.
+        numbers = self.df.select(*[parsed(c, "double").alias(f"v{i}") for i, c in enumerate(cols)])
         summaries = []
-        for c in cols:
-            v = parsed(c, "double")
+        for i, c in enumerate(cols):
+            v = F.col(f"v{i}")
             qs = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy)
             summaries.append(F.struct(
                 F.lit(c).alias("column_name"), F.count(v).alias("count"), F.min(v).alias("min"), qs.alias("qs"), F.max(v).alias("max")
             ))
-        stats = self.df.agg(F.array(*summaries).alias("all")).select(F.inline("all"))
+        stats = numbers.agg(F.array(*summaries).alias("all")).select(F.inline("all"))
         return stats.select(
             F.lit(self.table).alias("table_name"), "column_name", F.col("count").cast("bigint"), "min",
             F.col("qs")[0].alias("p25_est"), F.col("qs")[1].alias("p50_est"), F.col("qs")[2].alias("p75_est"), "max",

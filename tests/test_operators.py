@@ -123,6 +123,13 @@ def test_profile_of_a_table_without_rows(spark):
     assert empty.numeric() is None and empty.approx_quartiles() is None
 
 
+def test_approximate_quartiles_parse_each_value_once(spark):
+    profile = TableProfile(spark.createDataFrame([(str(i),) for i in range(101)], "a string"), "t")
+    quartiles = profile.approx_quartiles()
+    assert [tuple(r)[2:] for r in quartiles.collect()] == [(101, 0.0, 25.0, 50.0, 75.0, 100.0)]
+    assert quartiles._jdf.queryExecution().optimizedPlan().toString().count("cast(a") == 1
+
+
 def test_tokens_count_as_missing_only_when_asked_for(spark):
     df = spark.createDataFrame([("1", "NA"), ("NA", "x"), ("", None)], "a string, b string")
     plain, asked = TableProfile(df, "t"), TableProfile(df, "t", missing=["NA"])
